@@ -89,12 +89,18 @@ def files_table(file_store: DataFrame, file_log: DataFrame) -> DataFrame:
     """Saved file records unioned with fetched ones, one row per (notice key,
     url). The saved row with the smallest ``line_no`` wins, with its inspection
     flag; otherwise the record of the latest response by (run_id, request_seq)."""
+    return files_table_from_records(file_store, file_records(file_log))
+
+
+def files_table_from_records(file_store: DataFrame, fresh_records: DataFrame) -> DataFrame:
+    """:func:`files_table` over already unnested file records (with
+    ``run_id, request_seq, pos``)."""
     saved = file_store.select(
         *FILE_IDENTITY, "titulo", F.lit("saved").alias("source"), parse_flag(FILE_FLAG).alias(FILE_FLAG),
         F.struct(F.lit(0).alias("s"), F.col("line_no").alias("a"), F.lit(0).cast("bigint").alias("b"),
                  F.lit(0).alias("c")).alias("_ord"),
     )
-    fresh = file_records(file_log).select(
+    fresh = fresh_records.select(
         *FILE_IDENTITY, "titulo", F.lit("fetched").alias("source"), F.lit(False).alias(FILE_FLAG),
         F.struct(F.lit(1).alias("s"), (-F.col("run_id")).alias("a"), (-F.col("request_seq")).alias("b"),
                  F.col("pos").alias("c")).alias("_ord"),
