@@ -10,10 +10,10 @@ classified as (
     select *,
         case when http_status is null or http_status <> 200 or body is null then 'failed'
              when not json_valid(body) then 'malformed'
-             when stage = 'search' and not (json_type(body) = 'OBJECT' and json_type(body, '$.items') = 'ARRAY')
+             when stage = 'search' and not (json_type(body) = 'OBJECT' and coalesce(json_type(body, '$.items'), '') = 'ARRAY')
                   then 'unexpected_shape'
              when stage <> 'search' and not (json_type(body) = 'ARRAY'
-                  or (json_type(body) = 'OBJECT' and json_type(body, '$.items') = 'ARRAY')) then 'unexpected_shape'
+                  or (json_type(body) = 'OBJECT' and coalesce(json_type(body, '$.items'), '') = 'ARRAY')) then 'unexpected_shape'
         end as reason
     from once
 )

@@ -10,7 +10,7 @@ checked as (
             case when orgao_cnpj is null or orgao_cnpj = '' then 'orgao_cnpj' end,
             case when ano is null or ano = '' then 'ano' end,
             case when numero_sequencial is null or numero_sequencial = '' then 'numero_sequencial' end
-        ], x -> x is not null) as missing
+        ], lambda x: x is not null) as missing
     from kept
 )
 select line_no, numero_controle_pncp, missing from checked where len(missing) > 0
