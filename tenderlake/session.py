@@ -51,12 +51,16 @@ def prepare(spark: SparkSession) -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and stream checkpoints.
 
-    This is the cluster's ``spark.checkpoint.dir``. Only when the session has
-    none (a local session) is a fresh folder created and registered.
+    This is the cluster's ``spark.checkpoint.dir``, a folder every executor
+    can reach. A local-mode session without one gets a fresh folder of its
+    own; any other session without one is refused, because a folder on one
+    machine's disk is not visible to the executors of a cluster.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     key = id(spark.sparkContext)
     if key not in _OWN_WORK_ROOT:
         folder = tempfile.mkdtemp(prefix="tenderlake-")
