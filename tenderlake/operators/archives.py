@@ -60,6 +60,7 @@ def _7z_names(content: bytes) -> list[str]:
 
 
 _READERS = {"zip": _zip_names, "rar": _rar_names, "7zip": _7z_names}
+KINDS = tuple(_READERS)
 
 
 def list_members(kind: str | None, content: bytes | None, max_bytes: int = DEFAULT_MAX_BYTES) -> tuple[str, list[str] | None]:
@@ -135,13 +136,15 @@ def latest_listing(listing: DataFrame, kinds: tuple[str, ...] = ("zip",)) -> Dat
     )
 
 
-def apply_inspection(files: DataFrame, listing: DataFrame, flag: str = FILE_FLAG) -> DataFrame:
+def apply_inspection(files: DataFrame, listing: DataFrame, flag: str = FILE_FLAG,
+                     kinds: tuple[str, ...] = ("zip",)) -> DataFrame:
     """Write listings back into file rows: members appended to the title for
     ``ok`` and the flag set for every inspected status; other rows unchanged.
+    Only listings of the given archive kinds are applied.
 
     ``files`` must hold ``flag`` as a boolean.
     """
-    latest = latest_listing(listing)
+    latest = latest_listing(listing, kinds)
     joined = files.join(latest, on=[NOTICE_KEY, "url"], how="left")
     ok = F.col("status") == "ok"
     return (
