@@ -100,6 +100,11 @@ class RecordedTransport:
         return int(status), body
 
 
+def no_sleep(seconds: float) -> None:
+    """Record planned waits without waiting, for replays and tests."""
+    return None
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
