@@ -172,7 +172,7 @@ def _json_batches(transport, policy, threads, sleep, seed, keep):
 
 
 def _guard_speculation(spark: SparkSession) -> None:
-    if spark.conf.get("spark.speculation", "false").lower() == "true":
+    if spark.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
         raise RuntimeError("turn spark.speculation off for fetch stages: speculative copies would "
                            "exceed the connection limit and fetch rows twice")
 

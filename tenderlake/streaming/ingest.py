@@ -74,16 +74,17 @@ def run_stream(source: DataFrame, handle: Callable[[DataFrame, int], None], run:
     """Process everything available now, then return.
 
     With ``stop_after_batches`` the job stops with :class:`StopRequested`
-    after handling that many new micro-batches, as an interrupted run would;
-    starting again from the same ``run`` resumes from the checkpoint.
+    once that many new micro-batches were handled and committed, when the
+    next one arrives, as an interrupted run would; starting again from the
+    same ``run`` resumes from the checkpoint with that next batch.
     """
     seen = {"n": 0}
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if stop_after_batches is not None and seen["n"] >= stop_after_batches:
+            raise StopRequested(f"stopped before batch {batch_id}")
         handle(batch, batch_id)
         seen["n"] += 1
-        if stop_after_batches is not None and seen["n"] >= stop_after_batches:
-            raise StopRequested(f"stopped after batch {batch_id}")
 
     query = (
         source.writeStream.foreachBatch(on_batch)
