@@ -110,7 +110,7 @@ def listing_rows(downloads: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES) -> Da
 
 def archive_member_listing(downloads: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
     """One listing per ``download_id``; repeats are removed after listing."""
-    return listing_rows(downloads, max_bytes).dropDuplicates(["download_id"])
+    return listing_rows(downloads, max_bytes).distinct()
 
 
 def zip_member_rows(listing: DataFrame) -> DataFrame:

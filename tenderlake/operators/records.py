@@ -34,7 +34,7 @@ def search_hits(log: DataFrame, fields: tuple[str, ...] = ("title", "situacao_no
         *[J.text("rec", f).alias(f) for f in fields],
         *[J.number("rec", f).alias(f) for f in numbers],
     )
-    return hits.dropDuplicates(["request_id", "pos"])
+    return hits.distinct()
 
 
 def unnest_search_hits(log: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def unnest_item_responses(log: DataFrame) -> DataFrame:
         *[J.text("rec", f).alias(f) for f in ITEM_FIELDS],
     )
     return (
-        rows.dropDuplicates([*PARENT_KEYS, "_payload"])
+        rows.distinct()
         .drop("_payload")
         .withColumn("resultados_verificados", F.lit(False))
     )
@@ -80,7 +80,7 @@ def result_rows(log: DataFrame) -> DataFrame:
         J.number("rec", "valorTotalHomologado").alias("valorTotalHomologado"),
         J.text("rec", "situacaoCompraItemResultadoNome").alias("situacao"),
     )
-    return rows.dropDuplicates(["request_id", "pos"])
+    return rows.distinct()
 
 
 RESULT_COLUMNS = ["numero_controle_pncp", "numero_item", *RESULT_TEXT_FIELDS, "valorTotalHomologado", "situacao"]
@@ -106,7 +106,7 @@ def file_records(log: DataFrame) -> DataFrame:
         *[J.text("rec", f).alias(f) for f in FILE_FIELDS],
         J.boolean("rec", "statusAtivo").alias("statusAtivo"),
     )
-    return rows.dropDuplicates(["request_id", "pos"])
+    return rows.distinct()
 
 
 def unnest_file_responses(log: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def nested_fields_as_json(log: DataFrame, fields: tuple[str, ...] = ("orgao_subr
     for f in fields:
         cond = F.col(f).isNotNull()
         present = cond if present is None else present | cond
-    return rows.where(present).dropDuplicates(["request_id", "pos"])
+    return rows.where(present).distinct()
 
 
 def search_hit_fields_long(log: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def search_hit_fields_long(log: DataFrame) -> DataFrame:
         "request_id", F.col("pos").cast("int").alias("pos"),
         F.explode(J.text_map("rec")).alias("field", "value"),
     )
-    return long.dropDuplicates(["request_id", "pos", "field"])
+    return long.distinct()
 
 
 def payload_field_inventory(logs: dict[str, DataFrame]) -> DataFrame:
@@ -156,7 +156,7 @@ def payload_field_inventory(logs: dict[str, DataFrame]) -> DataFrame:
             F.explode(F.try_variant_get("rec", "$", "map<string,variant>")).alias("field", "v"),
         )
         frames.append(entries.select("stage", "request_id", "pos", "field", J.json_type(F.col("v")).alias("t")))
-    once = union_all(frames).dropDuplicates(["stage", "request_id", "pos", "field"])
+    once = union_all(frames).distinct()
     return once.groupBy("stage", "field").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("t") != "null", F.lit(1))).alias("non_null"),
@@ -174,7 +174,7 @@ def parent_key_conflicts(log: DataFrame) -> DataFrame:
     rows = recs.select("request_id", "pos", pairs).select("request_id", "pos", "c.*")
     return rows.where(
         F.col("payload_value").isNotNull() & ~F.col("parent_value").eqNullSafe(F.col("payload_value"))
-    ).dropDuplicates(["request_id", "pos", "field"])
+    ).distinct()
 
 
 def widen_records(records: DataFrame, rec_col: str = "rec", keep: list[str] | None = None,

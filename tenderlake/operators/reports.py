@@ -174,7 +174,7 @@ def search_coverage_by_run(search_log: DataFrame, hits: DataFrame, notice_store:
     """Per run: requests, failed ones, hits, distinct notices, first-seen notices."""
     failed = F.col("http_status").isNull() | (F.col("http_status") != 200) | F.col("body").isNull()
     requests = (
-        search_log.select("run_id", "request_id", failed.alias("_failed")).dropDuplicates(["request_id"])
+        search_log.select("run_id", "request_id", failed.alias("_failed")).distinct()
         .groupBy("run_id").agg(F.count(F.lit(1)).alias("requests"), F.count(F.when(F.col("_failed"), F.lit(1))).alias("failed"))
     )
     keyed = hits.select("run_id", NOTICE_KEY)
@@ -197,7 +197,7 @@ def approx_distinct_notices_by_run(search_log: DataFrame, rsd: float = 0.02) ->
     """HyperLogLog++ estimate of distinct notices per (run, document type)."""
     recs = response_records(search_log, "search").select(
         "run_id", "tipo_documento", "request_id", "pos", J.key_text("rec", NOTICE_KEY).alias(NOTICE_KEY)
-    ).dropDuplicates(["request_id", "pos"])
+    ).distinct()
     return recs.groupBy("run_id", "tipo_documento").agg(
         F.approx_count_distinct(NOTICE_KEY, rsd).cast("bigint").alias("approx_notices"),
         F.count(F.lit(1)).alias("hits"),

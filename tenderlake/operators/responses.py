@@ -64,8 +64,11 @@ def response_records(log: DataFrame, stage: str) -> DataFrame:
 
     Keeps the log's columns except the body, adds ``pos`` (position in the
     records array, counting non-object elements too) and ``rec`` (the record
-    as a variant). Copies of a request are still present; remove them on the
-    projected columns with ``(request_id, pos)``.
+    as a variant). Copies of a request are still present. Recorded copies of a
+    request are equal rows, so ``distinct()`` over projected columns that
+    include ``request_id`` and ``pos`` removes them with a hash aggregation
+    (a subset ``dropDuplicates`` would aggregate text with ``first`` and fall
+    back to sorting).
     """
     ok = log.where((F.col("http_status") == 200) & F.col("body").isNotNull())
     keep = [c for c in ok.columns if c != "body"]
@@ -102,7 +105,7 @@ def classify_responses(logs: dict[str, DataFrame]) -> DataFrame:
                 "status", "n_records", "done",
             )
         )
-    return union_all(frames).dropDuplicates(["stage", "request_id"])
+    return union_all(frames).distinct()
 
 
 def fetch_outcomes(logs: dict[str, DataFrame]) -> DataFrame:
@@ -113,7 +116,7 @@ def fetch_outcomes(logs: dict[str, DataFrame]) -> DataFrame:
         )
         for stage, log in logs.items()
     ]
-    once = union_all(frames).dropDuplicates(["stage", "request_id"])
+    once = union_all(frames).distinct()
     return once.groupBy("stage", "status").agg(
         F.count(F.lit(1)).alias("requests"),
         F.coalesce(F.sum("attempts"), F.lit(0)).cast("bigint").alias("attempts"),
@@ -131,14 +134,14 @@ def split_responses(logs: dict[str, DataFrame], prefix_chars: int = 200) -> tupl
     good, bad = [], []
     for stage, log in logs.items():
         classified = with_status(log, stage).withColumn("stage", F.lit(stage))
-        good.append(classified.where(F.col("done")).dropDuplicates(["request_id"]))
+        good.append(classified.where(F.col("done")).distinct())
         bad.append(
             classified.where(~F.col("done")).select(
                 "stage", "request_id", "run_id", "http_status", F.col("status").alias("reason"),
                 F.substring("body", 1, prefix_chars).alias("body_prefix"),
             )
         )
-    return union_all(good), union_all(bad).dropDuplicates(["stage", "request_id"])
+    return union_all(good), union_all(bad).distinct()
 
 
 def latest_response_per_url(logs: dict[str, DataFrame]) -> DataFrame:
@@ -151,7 +154,7 @@ def latest_response_per_url(logs: dict[str, DataFrame]) -> DataFrame:
         )
         for stage, log in logs.items()
     ]
-    once = union_all(frames).dropDuplicates(["stage", "request_id"])
+    once = union_all(frames).distinct()
     order = F.struct("run_id", "request_seq", "request_id")
     latest = F.max_by(F.struct("request_id", "status"), order)
     return (

@@ -244,7 +244,7 @@ def merge_search(state: HarvestState, search_log: DataFrame) -> HarvestState:
     """Insert notices found by search whose key is not stored yet (a null key
     matches a null key); stored notices keep their values and flags. Among
     fetched copies of one key the earliest fetched wins."""
-    recs = response_records(search_log, "search").dropDuplicates(["request_id", "pos"])
+    recs = response_records(search_log, "search")
     keyed = set(PARENT_KEYS)
     hits = recs.select(
         fetched_ord().alias(ORD),
@@ -275,7 +275,7 @@ def _mark(parents: DataFrame, done: DataFrame, keys: list[str], flag: str) -> Da
 
 
 def _children(responses: DataFrame, stage: str) -> DataFrame:
-    return response_records(responses, stage).dropDuplicates(["request_id", "pos"])
+    return response_records(responses, stage)
 
 
 def expand(state: HarvestState, stage: str, responses: DataFrame) -> HarvestState:
@@ -332,7 +332,7 @@ def inspect_archives(state: HarvestState, downloads: DataFrame) -> HarvestState:
     appended to the title and the file marked inspected, also when the
     download failed or the archive is corrupt. Unsupported formats stay
     pending."""
-    listing = A.listing_rows(downloads).dropDuplicates(["download_id"])
+    listing = A.listing_rows(downloads).distinct()
     files = A.apply_inspection(state.files, listing, kinds=A.KINDS)
     return replace(state, files=persist(files.select(*state.files.columns), "files"))
 

@@ -263,7 +263,7 @@ def archive_batch(run: StreamRun) -> Callable[[DataFrame, int], None]:
 
 
 def finish_archive_listing(spark: SparkSession, run: StreamRun) -> DataFrame:
-    listing = read_parts(spark, run.part("listing"), A.LISTING_SCHEMA).dropDuplicates(["download_id"])
+    listing = read_parts(spark, run.part("listing"), A.LISTING_SCHEMA).distinct()
     out = listing.select("download_id", NOTICE_KEY, "url", "archive_kind", "status", "members")
     out.write.mode("overwrite").parquet(run.part("listing_table"))
     return spark.read.parquet(run.part("listing_table"))
