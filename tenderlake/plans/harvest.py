@@ -36,7 +36,7 @@ from tenderlake.functions.text import archive_kind
 from tenderlake.operators import archives as A
 from tenderlake.operators.merge import first_per_group
 from tenderlake.operators.records import response_records
-from tenderlake.operators.responses import valid_responses
+from tenderlake.operators.responses import failed_request
 from tenderlake.operators.stores import FILE_FLAG, ITEM_FLAG, NOTICE_FLAGS, keep_last
 from tenderlake.session import new_location
 from tenderlake.sources import fetch as FX
@@ -274,22 +274,44 @@ def _mark(parents: DataFrame, done: DataFrame, keys: list[str], flag: str) -> Da
         *parents.columns)
 
 
-def _children(responses: DataFrame, stage: str) -> DataFrame:
-    return response_records(responses, stage)
+def parse_responses(responses: DataFrame, stage: str) -> DataFrame:
+    """Every response body parsed once, written and read back.
+
+    One row per element of each completed response's records (``rec`` set
+    for object elements, null for others) and one row with a null ``rec`` for
+    every response without records; ``done`` marks completed responses
+    (``ok`` or ``empty``). Children and done parents are both read from this
+    table, so the bodies are not parsed a second time.
+    """
+    keys = LOG_PARENT[stage]
+    ordering = ["request_id", "run_id", "request_seq"]
+    parsed = responses.select(*keys, *ordering, failed_request().alias("_failed"), J.parse("body").alias("_v"))
+    recs = J.records("_v", stage)
+    usable = ~F.col("_failed") & F.col("_v").isNotNull() & recs.isNotNull()
+    rows = parsed.select(*keys, *ordering, usable.alias("done"),
+                         F.posexplode_outer(F.when(usable, recs)).alias("pos", "rec"))
+    rows = rows.withColumn("rec", F.when(J.is_object("rec"), F.col("rec")))
+    return persist(rows, f"parsed_{stage}")
 
 
 def expand(state: HarvestState, stage: str, responses: DataFrame) -> HarvestState:
     """Apply a child stage's responses: add the children and set the stage
-    flag on parents with a completed response.
+    flag on parents with a completed response."""
+    return apply_parsed(state, stage, parse_responses(responses, stage))
+
+
+def apply_parsed(state: HarvestState, stage: str, parsed: DataFrame) -> HarvestState:
+    """:func:`expand` over responses already parsed by :func:`parse_responses`.
 
     Children are stamped with their parent's keys, which replace payload
     fields of the same name; award results also keep the item number. Rows
-    already present are not added again (payload compared as text), and a
-    saved row always beats a fetched one.
+    already present are not added again (payload compared as text; recorded
+    copies of a response collapse the same way), and a saved row always
+    beats a fetched one.
     """
-    recs = _children(responses, stage)
+    recs = parsed.where(F.col("rec").isNotNull())
     keys = LOG_PARENT[stage]
-    done = valid_responses(responses, stage).select(*keys)
+    done = parsed.where("done").select(*keys)
     flag = STAGE_FLAGS[stage]
     if stage == "items":
         fresh = recs.select(*[F.col(k) if k in PARENT_KEYS else J.text("rec", k).alias(k) for k in ITEM_FIELDS],
@@ -340,17 +362,17 @@ def inspect_archives(state: HarvestState, downloads: DataFrame) -> HarvestState:
 def run_stage(state: HarvestState, stage: str, source) -> tuple[HarvestState, StageOutcome]:
     """Request a stage's pending parents from ``source`` and apply the answers."""
     if stage == "archives":
-        parents = persist(archive_candidates(state), "parents_archives")
+        parents = archive_candidates(state)
         before = state.files.where(F.col(FILE_FLAG)).select(NOTICE_KEY, "url")
         new_state = inspect_archives(state, source.downloads(parents))
         after = new_state.files.where(F.col(FILE_FLAG)).select(NOTICE_KEY, "url")
         done = after.join(before, [NOTICE_KEY, "url"], "left_anti")
         return new_state, StageOutcome(stage, parents, done, _row_delta(new_state.files, state.files))
-    parents = persist(pending_parents(state, stage), f"parents_{stage}")
-    responses = source.responses(stage, parents)
+    parents = pending_parents(state, stage)
+    parsed = parse_responses(source.responses(stage, parents), stage)
     table = {"items": "items", "files": "files", "results": "results"}[stage]
-    new_state = expand(state, stage, responses)
-    done = valid_responses(responses, stage).select(*LOG_PARENT[stage]).distinct()
+    new_state = apply_parsed(state, stage, parsed)
+    done = parsed.where("done").select(*LOG_PARENT[stage]).distinct()
     return new_state, StageOutcome(stage, parents, done, _row_delta(getattr(new_state, table), getattr(state, table)))
 
 

@@ -76,13 +76,14 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def _write_plan(spark: SparkSession, run: ResumableRun, stage: str, state: H.HarvestState, slice_rows: int) -> int:
+def _write_plan(spark: SparkSession, run: ResumableRun, stage: str, state: H.HarvestState, slice_rows: int,
+                max_slices: int) -> int:
     plan = run.path("plan", stage)
     sizes = run.path("plan_size", stage)
     if _complete(spark, plan) and _complete(spark, sizes):
         return spark.read.parquet(sizes).first()["slices"]
     parents = H.persist(H.pending_parents(state, stage), f"pending_{stage}")
-    n = max(1, math.ceil(parents.count() / slice_rows))
+    n = max(1, min(max_slices, math.ceil(parents.count() / slice_rows)))
     keys = parent_key(stage)
     # All rows of one slice go to one task, and partitionBy gives each slice
     # its own folder, so every plan file holds exactly one slice.
@@ -167,9 +168,12 @@ def _read_state(spark: SparkSession, run: ResumableRun, stage: str) -> H.Harvest
 
 
 def sliced_expansion(spark: SparkSession, state: H.HarvestState, logs: dict[str, DataFrame],
-                     run: ResumableRun, slice_rows: int = 500,
-                     stop_after_slices: int | None = None) -> H.HarvestState:
-    """Expand items, results and files over recorded ``logs`` in slices.
+                     run: ResumableRun, slice_rows: int = 500, stop_after_slices: int | None = None,
+                     max_slices: int = 16) -> H.HarvestState:
+    """Expand items, results and files over recorded ``logs`` in slices of
+    about ``slice_rows`` parents, at most ``max_slices`` per stage, so the
+    number of micro-batches stays bounded however many parents are pending
+    (larger inputs get larger slices).
 
     ``stop_after_slices`` stops the run (with :class:`StopAfterSlices`) once
     that many slices were handled in this call, as an interruption would;
@@ -181,7 +185,7 @@ def sliced_expansion(spark: SparkSession, state: H.HarvestState, logs: dict[str,
         if done is not None:
             state = done
             continue
-        n = _write_plan(spark, run, stage, state, slice_rows)
+        n = _write_plan(spark, run, stage, state, slice_rows, max_slices)
         _run_slices(spark, run, stage, state, logs[stage], n, budget)
         responses = _saved_responses(spark, run, stage, logs[stage])
         state = _write_state(spark, run, stage, H.expand(state, stage, responses))
@@ -189,7 +193,7 @@ def sliced_expansion(spark: SparkSession, state: H.HarvestState, logs: dict[str,
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str, run: ResumableRun | None = None, slice_rows: int = 500,
-                      stop_after_slices: int | None = None) -> DataFrame:
+                      stop_after_slices: int | None = None, max_slices: int = 16) -> DataFrame:
     """Expand the saved state over the recorded child responses in slices of
     ``slice_rows`` parents, saving after each slice; returns the row counts
     and pending rows of the four tables. Start again with the same ``run``
@@ -197,5 +201,5 @@ def resume_after_stop(spark: SparkSession, data_dir: str, run: ResumableRun | No
     run = run or ResumableRun.create(spark)
     source = H.recorded_source(spark, data_dir)
     state = H.load_saved_state(spark, data_dir)
-    final = sliced_expansion(spark, state, source.logs, run, slice_rows, stop_after_slices)
+    final = sliced_expansion(spark, state, source.logs, run, slice_rows, stop_after_slices, max_slices)
     return H.summary(final)
