@@ -90,7 +90,11 @@ def list_members(kind: str | None, content: bytes | None, max_bytes: int = DEFAU
 def _listing_batches(max_bytes: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            results = [list_members(k, c, max_bytes) for k, c in zip(pdf["archive_kind"], pdf["content"])]
+            results = [
+                ("too_large", None) if c is None and n == n and n is not None and n > max_bytes
+                else list_members(k, c, max_bytes)
+                for k, c, n in zip(pdf["archive_kind"], pdf["content"], pdf["bytes"])
+            ]
             out = pdf.drop(columns=["content"])
             out["status"] = [r[0] for r in results]
             out["members"] = [r[1] for r in results]
@@ -100,10 +104,15 @@ def _listing_batches(max_bytes: int):
 
 
 def listing_rows(downloads: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
-    """One listing per download row (copies still present)."""
+    """One listing per download row (copies still present).
+
+    Bytes over ``max_bytes`` are dropped on the JVM side, so they never
+    travel to the Python worker; such rows list as ``too_large``."""
+    size = F.length("content").cast("bigint")
     prepared = downloads.select(
         "download_id", "run_id", NOTICE_KEY, "url", "titulo", "fetched_at",
-        archive_kind("titulo").alias("archive_kind"), F.length("content").cast("bigint").alias("bytes"), "content",
+        archive_kind("titulo").alias("archive_kind"), size.alias("bytes"),
+        F.when(size <= F.lit(max_bytes), F.col("content")).alias("content"),
     )
     return prepared.mapInPandas(_listing_batches(max_bytes), LISTING_SCHEMA)
 
