@@ -80,6 +80,12 @@ def fetched_ord(newest_first: bool = False) -> Column:
     return _ord(1, F.col("run_id"), F.col("request_seq"), F.col("pos"))
 
 
+def missing_as_null(name: str) -> Column:
+    """An empty key is as missing as a null one (and a tab-separated file
+    cannot tell them apart), so both merge as null."""
+    return F.nullif(F.col(name), F.lit(""))
+
+
 def _text_columns(df: DataFrame, fields: tuple[str, ...]) -> list[Column]:
     """The fields as text columns; fields the table lacks are null."""
     return [(F.col(f).cast("string") if f in df.columns else F.lit(None).cast("string")).alias(f) for f in fields]
@@ -113,8 +119,9 @@ def load_state(notice_store: DataFrame, item_store: DataFrame, file_store: DataF
     one in each case. Flags are read as booleans, a missing flag is false.
     """
     spark = notice_store.sparkSession
-    last = keep_last(notice_store.select("line_no", *_text_columns(notice_store, NOTICE_FIELDS),
-                                         *_text_columns(notice_store, NOTICE_FLAGS)), NOTICE_KEY)
+    text = notice_store.select("line_no", *_text_columns(notice_store, NOTICE_FIELDS),
+                               *_text_columns(notice_store, NOTICE_FLAGS))
+    last = keep_last(text.withColumn(NOTICE_KEY, missing_as_null(NOTICE_KEY)), NOTICE_KEY)
     notices = last.select(*NOTICE_FIELDS, *[parse_flag(f).alias(f) for f in NOTICE_FLAGS], saved_ord().alias(ORD))
     items = item_store.select(*_text_columns(item_store, ITEM_FIELDS), parse_flag(
         item_store[ITEM_FLAG] if ITEM_FLAG in item_store.columns else F.lit(None)).alias(ITEM_FLAG),
@@ -250,6 +257,7 @@ def merge_search(state: HarvestState, search_log: DataFrame) -> HarvestState:
         fetched_ord().alias(ORD),
         *[(J.key_text("rec", f) if f in keyed else J.text("rec", f)).alias(f) for f in NOTICE_FIELDS],
     )
+    hits = hits.withColumn(NOTICE_KEY, missing_as_null(NOTICE_KEY))
     first = first_per_group(hits, [NOTICE_KEY], F.col(ORD), [f for f in NOTICE_FIELDS if f != NOTICE_KEY] + [ORD])
     stored_keys = state.notices.select(F.col(NOTICE_KEY).alias("_k"))
     new = first.join(stored_keys, first[NOTICE_KEY].eqNullSafe(stored_keys["_k"]), "left_anti")
@@ -471,6 +479,18 @@ def harvest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary(state)
 
 
+def state_from_saved(spark: SparkSession, saved: SavedRun) -> HarvestState:
+    """Working state for the next run from a run saved by :func:`save_state`:
+    the TSV tables numbered in file order, then loaded like saved state."""
+    results = tsv.read_batches(spark, saved.results)
+    if results is not None:
+        results = results.drop("batch").select(*_text_columns(results, RESULT_FIELDS),
+                                               _ord(0, F.lit(0), F.lit(0), F.lit(0)).alias(ORD))
+    return load_state(tsv.tsv_scan(spark, saved.notices, line_no="line_no"),
+                      tsv.tsv_scan(spark, saved.items, line_no="line_no"),
+                      tsv.tsv_scan(spark, saved.files, line_no="line_no"), results)
+
+
 def reload_saved(spark: SparkSession, saved: SavedRun) -> HarvestState:
     """A saved run read back from its TSV files as working state."""
     results = tsv.read_batches(spark, saved.results).drop("batch")

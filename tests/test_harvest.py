@@ -36,6 +36,20 @@ def test_second_run_over_the_same_source_adds_nothing(spark, small):
     assert {n: df.count() for n, df in back.tables().items()} == {n: df.count() for n, df in first.tables().items()}
 
 
+def test_next_run_from_saved_tsv_adds_nothing(spark, small):
+    source = H.recorded_source(spark, small)
+    first, saved = H.harvest(H.load_saved_state(spark, small), source, 1, tempfile.mkdtemp(prefix="h1-") + "/run")
+    loaded = H.state_from_saved(spark, saved)
+    # Tab-separated text cannot tell an empty value from a null one.
+    assert blank_as_null(table_rows(loaded)) == blank_as_null(table_rows(first))
+    second, _ = H.harvest(loaded, source, 2, tempfile.mkdtemp(prefix="h2-") + "/run")
+    assert table_rows(second) == table_rows(loaded)
+
+
+def blank_as_null(tables):
+    return {n: sorted((tuple(None if v == "" else v for v in r) for r in rs), key=repr) for n, rs in tables.items()}
+
+
 def test_stages_do_not_depend_on_partitioning(spark, small):
     source = H.recorded_source(spark, small)
     outputs = []
