@@ -205,7 +205,8 @@ def approx_distinct_notices_by_run(search_log: DataFrame, rsd: float = 0.02) ->
 
 
 def _cents(c):
-    return F.round(c.cast("decimal(38,6)"), 2)
+    """A value rounded to the cent; null when it does not fit a decimal."""
+    return F.round(c.try_cast("decimal(38,6)"), 2)
 
 
 def upstream_edit_report(notice_store: DataFrame, hits: DataFrame) -> DataFrame:

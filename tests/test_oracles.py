@@ -1,5 +1,6 @@
 """Each job with a reference query in SQL gives the same rows as DuckDB."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -25,3 +26,17 @@ def test_matches_reference_sql(spark, sf001, name):
     assert len(got) == len(want)
     mismatched = [(g, w) for g, w in zip(got, want) if g != w]
     assert not mismatched, mismatched[:3]
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_matches_reference_sql_on_odd_rows(spark, name):
+    from tests.conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    df = job(name)(spark, odd)
+    columns = df.columns
+    got = rows_of_spark(df, columns)
+    want = rows_of_duck(duck(odd), (SQL_DIR / f"{name}.sql").read_text(), columns)
+    assert len(got) == len(want)
+    mismatched = [(g, w) for g, w in zip(got, want) if g != w]
+    assert not mismatched, mismatched[:3]
