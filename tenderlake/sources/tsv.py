@@ -59,21 +59,24 @@ def tsv_scan(spark: SparkSession, path: str, columns: list[str] | None = None, l
     return df
 
 
-def tsv_snapshot(df: DataFrame, path: str, single_file: bool = False) -> str:
+def tsv_snapshot(df: DataFrame, path: str) -> str:
     """Write ``df`` as headed TSV to a folder that must not exist yet.
 
     Booleans are written as ``True``/``False``. A new folder per snapshot
-    means the table being read is never the one being replaced.
+    means the table being read is never the one being replaced. Each task
+    writes its own part file; readers take the folder as one table.
     """
-    out = df.select([
+    as_text(df).write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
+    return path
+
+
+def as_text(df: DataFrame) -> DataFrame:
+    """Every column as text, booleans as ``True``/``False``."""
+    return df.select([
         F.when(F.col(f.name), F.lit("True")).when(~F.col(f.name), F.lit("False")).alias(f.name)
         if f.dataType.typeName() == "boolean" else F.col(f.name).cast("string").alias(f.name)
         for f in df.schema.fields
     ])
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
-    return path
 
 
 def tsv_append(df: DataFrame, base: str, batch_id: int | str) -> str:
@@ -84,8 +87,7 @@ def tsv_append(df: DataFrame, base: str, batch_id: int | str) -> str:
 
 
 def tsv_snapshot_overwrite(df: DataFrame, path: str) -> None:
-    out = df.select([F.col(c).cast("string") for c in df.columns])
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    as_text(df).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_batches(spark: SparkSession, base: str) -> DataFrame | None:
