@@ -34,6 +34,7 @@ from tenderlake.functions.flags import parse_flag
 from tenderlake.functions.keys import NOTICE_KEY, PARENT_KEYS, child_url, complete
 from tenderlake.functions.text import archive_kind
 from tenderlake.operators import archives as A
+from tenderlake.operators.lookup import keyed_join, rows_with_keys
 from tenderlake.operators.merge import first_per_group
 from tenderlake.operators.records import response_records
 from tenderlake.operators.responses import failed_request
@@ -166,13 +167,12 @@ class RecordedSource:
         log = self.logs[stage]
         keys = [NOTICE_KEY, "numero_item"] if stage == "results" else [NOTICE_KEY]
         wanted = parents.select(*[F.col(k if k != "numero_item" else "numeroItem").alias(k) for k in keys])
-        return log.join(wanted.distinct(), keys, "left_semi")
+        return rows_with_keys(log, wanted, keys)
 
     def downloads(self, candidates: DataFrame) -> DataFrame:
         if self.downloads_log is None:
             raise ValueError("no recorded downloads")
-        return self.downloads_log.join(candidates.select(NOTICE_KEY, "url").distinct(), [NOTICE_KEY, "url"],
-                                       "left_semi")
+        return rows_with_keys(self.downloads_log, candidates, [NOTICE_KEY, "url"])
 
 
 def recorded_source(spark: SparkSession, data_dir: str) -> RecordedSource:
@@ -277,7 +277,7 @@ def pending_parents(state: HarvestState, stage: str) -> DataFrame:
 
 def _mark(parents: DataFrame, done: DataFrame, keys: list[str], flag: str) -> DataFrame:
     hit = done.select(*keys).distinct().withColumn("_hit", F.lit(True))
-    joined = parents.join(hit, keys, "left")
+    joined = keyed_join(parents, hit, keys, "left")
     return joined.withColumn(flag, F.col(flag) | F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit").select(
         *parents.columns)
 

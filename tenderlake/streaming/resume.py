@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from tenderlake.functions.keys import NOTICE_KEY
+from tenderlake.operators.lookup import rows_with_keys
 from tenderlake.plans import harvest as H
 from tenderlake.session import new_location
 from tenderlake.sources.tsv import path_exists
@@ -109,8 +110,8 @@ def _slice_handler(spark: SparkSession, stage: str, log_path: str, out: StreamRu
         # At most maxFilesPerTrigger slice numbers: one per plan file.
         slices = [r[SLICE] for r in batch.select(SLICE).distinct().collect()]
         part = spark.read.parquet(log_path).where(F.col(SLICE).isin(slices)).drop(SLICE)
-        wanted = batch.select(*[F.col(k).alias(lk) for k, lk in zip(keys, lkeys)]).distinct()
-        responses = part.join(F.broadcast(wanted), lkeys, "left_semi")
+        wanted = batch.select(*[F.col(k).alias(lk) for k, lk in zip(keys, lkeys)])
+        responses = rows_with_keys(part, wanted, lkeys)
         responses.write.mode("overwrite").parquet(f"{out.output}/batch_id={batch_id}")
 
     return handle
