@@ -163,3 +163,39 @@ def latest_response_per_url(logs: dict[str, DataFrame]) -> DataFrame:
         .select("stage", "url", F.col("_l.request_id").alias("request_id"), F.col("_l.status").alias("status"),
                 "responses", "ever_done")
     )
+
+
+def run_month_end(run_id: Column) -> Column:
+    """The first instant (UTC) after the month a ``yyyymm`` run id names."""
+    start = F.make_timestamp(F.floor(run_id / 100).cast("int"), (run_id % 100).cast("int"), F.lit(1), F.lit(0),
+                             F.lit(0), F.lit(0), F.lit("UTC"))
+    return start + F.expr("INTERVAL 1 MONTH")
+
+
+def late_responses_by_run(logs: dict[str, DataFrame]) -> DataFrame:
+    """Per (stage, run): requests, those recorded after the run's month
+    ended, and the largest delay in days. Late recordings would be credited
+    to the wrong run when a run is replayed."""
+    frames = [log.select(F.lit(stage).alias("stage"), "request_id", "run_id", "fetched_at")
+              for stage, log in logs.items()]
+    once = union_all(frames).distinct()
+    end = run_month_end(F.col("run_id"))
+    late = F.col("fetched_at") >= end
+    delay = (F.unix_timestamp("fetched_at") - F.unix_timestamp(end)) / 86400.0
+    return once.groupBy("stage", "run_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(late, F.lit(1))).alias("late"),
+        F.max(F.when(late, delay)).alias("max_days_late"),
+    )
+
+
+def retry_profile(logs: dict[str, DataFrame]) -> DataFrame:
+    """Per (stage, attempts): requests and how many of them still failed,
+    to choose the retry limit and backoff of the fetch stages."""
+    frames = [log.select(F.lit(stage).alias("stage"), "request_id", "attempts", failed_request().alias("_failed"))
+              for stage, log in logs.items()]
+    once = union_all(frames).distinct()
+    return once.groupBy("stage", "attempts").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(F.col("_failed"), F.lit(1))).alias("failed"),
+    )

@@ -64,6 +64,14 @@ def latest_response_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.latest_response_per_url(_logs(spark, data_dir))
 
 
+def late_responses_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.late_responses_by_run(_logs(spark, data_dir))
+
+
+def retry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.retry_profile(_logs(spark, data_dir))
+
+
 # Search pages and notices
 
 
