@@ -92,6 +92,68 @@ def _text_columns(df: DataFrame, fields: tuple[str, ...]) -> list[Column]:
     return [(F.col(f).cast("string") if f in df.columns else F.lit(None).cast("string")).alias(f) for f in fields]
 
 
+CONTROL = ("line_no", ORD, *NOTICE_FLAGS, ITEM_FLAG, FILE_FLAG)
+# At most this many distinct payload field names per table; only the names
+# reach the driver.
+MAX_FIELDS = 1000
+
+
+def data_columns(df: DataFrame) -> list[str]:
+    """Payload columns of a table: everything but order and flags."""
+    return [c for c in df.columns if c not in CONTROL]
+
+
+def saved_fields(store: DataFrame, base: tuple[str, ...]) -> list[str]:
+    """The base fields, then any other saved payload column in saved order
+    (flags of other tables, such as a stray results flag on files, are not
+    payload)."""
+    return [*base, *[c for c in store.columns if c not in base and c not in CONTROL and c != "batch"]]
+
+
+def record_fields(recs: DataFrame, max_fields: int = MAX_FIELDS) -> list[str]:
+    """Sorted distinct top-level field names of the object records in
+    ``rec``, found with a distributed distinct."""
+    names = (recs.select(F.explode(F.map_keys(J.text_map("rec"))).alias("k")).distinct()
+             .limit(max_fields + 1).collect())
+    if len(names) > max_fields:
+        raise ValueError(f"more than {max_fields} distinct record fields")
+    return sorted(r.k for r in names)
+
+
+def columns_for(columns: list[str], keys: list[str]) -> list[tuple[str, str]]:
+    """(payload key, column) for each key: the column of exactly that name
+    when there is one, else a new column. Dots and backticks become
+    underscores, and a name equal to another column apart from letter case
+    gets a numeric suffix, since Spark resolves names without case."""
+    exact = set(columns)
+    taken = {c.lower() for c in columns}
+    out = []
+    for key in keys:
+        name = key.replace(".", "_").replace("`", "_")
+        if name in exact:
+            out.append((key, name))
+            continue
+        alias, n = name, 1
+        while alias.lower() in taken:
+            n += 1
+            alias = f"{name}_{n}"
+        taken.add(alias.lower())
+        exact.add(alias)
+        out.append((key, alias))
+    return out
+
+
+def widened(state_table: DataFrame, recs: DataFrame, base: tuple[str, ...],
+            stamped: tuple[str, ...]) -> tuple[list[tuple[str, str]], list[str]]:
+    """Payload keys of fresh records mapped to columns, leaving out the
+    ``stamped`` columns that come from the response row, and the table's
+    payload columns after adding the new ones."""
+    cols = data_columns(state_table)
+    keys = [k for k in sorted(set(base) | set(record_fields(recs))) if k not in stamped]
+    pairs = columns_for(cols, keys)
+    return pairs, cols + [c for _, c in pairs if c not in cols] + [c for c in stamped if c not in cols]
+
+
 @dataclass(frozen=True)
 class HarvestState:
     notices: DataFrame
@@ -120,24 +182,27 @@ def load_state(notice_store: DataFrame, item_store: DataFrame, file_store: DataF
     one in each case. Flags are read as booleans, a missing flag is false.
     """
     spark = notice_store.sparkSession
-    text = notice_store.select("line_no", *_text_columns(notice_store, NOTICE_FIELDS),
+    n_fields = saved_fields(notice_store, NOTICE_FIELDS)
+    text = notice_store.select("line_no", *_text_columns(notice_store, n_fields),
                                *_text_columns(notice_store, NOTICE_FLAGS))
     last = keep_last(text.withColumn(NOTICE_KEY, missing_as_null(NOTICE_KEY)), NOTICE_KEY)
-    notices = last.select(*NOTICE_FIELDS, *[parse_flag(f).alias(f) for f in NOTICE_FLAGS], saved_ord().alias(ORD))
-    items = item_store.select(*_text_columns(item_store, ITEM_FIELDS), parse_flag(
+    notices = last.select(*n_fields, *[parse_flag(f).alias(f) for f in NOTICE_FLAGS], saved_ord().alias(ORD))
+    i_fields = saved_fields(item_store, ITEM_FIELDS)
+    items = item_store.select(*_text_columns(item_store, i_fields), parse_flag(
         item_store[ITEM_FLAG] if ITEM_FLAG in item_store.columns else F.lit(None)).alias(ITEM_FLAG),
         saved_ord().alias(ORD))
-    items = first_per_group(items, list(ITEM_FIELDS), F.col(ORD), [ITEM_FLAG, ORD])
-    files = file_store.select(*_text_columns(file_store, FILE_FIELDS), parse_flag(
+    items = first_per_group(items, list(ITEM_FIELDS), F.col(ORD), [*i_fields[len(ITEM_FIELDS):], ITEM_FLAG, ORD])
+    f_fields = saved_fields(file_store, FILE_FIELDS)
+    files = file_store.select(*_text_columns(file_store, f_fields), parse_flag(
         file_store[FILE_FLAG] if FILE_FLAG in file_store.columns else F.lit(None)).alias(FILE_FLAG),
         saved_ord().alias(ORD))
     files = first_per_group(files, [NOTICE_KEY, "url"], F.col(ORD),
-                            [f for f in FILE_FIELDS if f not in (NOTICE_KEY, "url")] + [FILE_FLAG, ORD])
+                            [f for f in f_fields if f not in (NOTICE_KEY, "url")] + [FILE_FLAG, ORD])
     if results is None:
         schema = ", ".join(f"`{f}` string" for f in RESULT_FIELDS)
         results = spark.createDataFrame([], schema).withColumn(ORD, _ord(0, F.lit(0), F.lit(0), F.lit(0)))
-    return HarvestState(notices, items.select(*ITEM_FIELDS, ITEM_FLAG, ORD), results,
-                        files.select(*FILE_FIELDS, FILE_FLAG, ORD))
+    return HarvestState(notices, items.select(*i_fields, ITEM_FLAG, ORD), results,
+                        files.select(*f_fields, FILE_FLAG, ORD))
 
 
 def load_saved_state(spark: SparkSession, data_dir: str) -> HarvestState:
@@ -251,18 +316,22 @@ def merge_search(state: HarvestState, search_log: DataFrame) -> HarvestState:
     """Insert notices found by search whose key is not stored yet (a null key
     matches a null key); stored notices keep their values and flags. Among
     fetched copies of one key the earliest fetched wins."""
-    recs = response_records(search_log, "search")
+    recs = persist(response_records(search_log, "search").select("run_id", "request_seq", "pos", "rec"),
+                   "parsed_search")
     keyed = set(PARENT_KEYS)
+    pairs, columns = widened(state.notices, recs, NOTICE_FIELDS, ())
     hits = recs.select(
         fetched_ord().alias(ORD),
-        *[(J.key_text("rec", f) if f in keyed else J.text("rec", f)).alias(f) for f in NOTICE_FIELDS],
+        *[(J.key_text("rec", k) if k in keyed else J.text("rec", k)).alias(c) for k, c in pairs],
     )
     hits = hits.withColumn(NOTICE_KEY, missing_as_null(NOTICE_KEY))
-    first = first_per_group(hits, [NOTICE_KEY], F.col(ORD), [f for f in NOTICE_FIELDS if f != NOTICE_KEY] + [ORD])
+    fresh_cols = [c for _, c in pairs]
+    first = first_per_group(hits, [NOTICE_KEY], F.col(ORD), [c for c in fresh_cols if c != NOTICE_KEY] + [ORD])
     stored_keys = state.notices.select(F.col(NOTICE_KEY).alias("_k"))
     new = first.join(stored_keys, first[NOTICE_KEY].eqNullSafe(stored_keys["_k"]), "left_anti")
-    new = new.select(*NOTICE_FIELDS, *[F.lit(False).alias(f) for f in NOTICE_FLAGS], ORD)
-    return replace(state, notices=persist(state.notices.unionByName(new), "notices"))
+    new = new.select(*fresh_cols, *[F.lit(False).alias(f) for f in NOTICE_FLAGS], ORD)
+    merged = state.notices.unionByName(new, allowMissingColumns=True)
+    return replace(state, notices=persist(merged.select(*columns, *NOTICE_FLAGS, ORD), "notices"))
 
 
 def pending_parents(state: HarvestState, stage: str) -> DataFrame:
@@ -322,31 +391,35 @@ def apply_parsed(state: HarvestState, stage: str, parsed: DataFrame) -> HarvestS
     done = parsed.where("done").select(*keys)
     flag = STAGE_FLAGS[stage]
     if stage == "items":
-        fresh = recs.select(*[F.col(k) if k in PARENT_KEYS else J.text("rec", k).alias(k) for k in ITEM_FIELDS],
+        pairs, columns = widened(state.items, recs, ITEM_FIELDS, PARENT_KEYS)
+        fresh = recs.select(*PARENT_KEYS, *[J.text("rec", k).alias(c) for k, c in pairs],
                             F.lit(False).alias(ITEM_FLAG), fetched_ord().alias(ORD))
-        both = state.items.unionByName(fresh)
-        items = first_per_group(both, list(ITEM_FIELDS), F.col(ORD), [ITEM_FLAG, ORD])
+        both = state.items.unionByName(fresh, allowMissingColumns=True)
+        values = [c for c in columns if c not in ITEM_FIELDS] + [ITEM_FLAG, ORD]
+        items = first_per_group(both, list(ITEM_FIELDS), F.col(ORD), values)
         notices = _mark(state.notices, done, [NOTICE_KEY], flag)
-        return replace(state, items=persist(items.select(*state.items.columns), "items"),
+        return replace(state, items=persist(items.select(*columns, ITEM_FLAG, ORD), "items"),
                        notices=persist(notices, "notices"))
     if stage == "files":
-        fresh = recs.select(*[F.col(k) if k in PARENT_KEYS else J.text("rec", k).alias(k) for k in FILE_FIELDS],
+        pairs, columns = widened(state.files, recs, FILE_FIELDS, PARENT_KEYS)
+        fresh = recs.select(*PARENT_KEYS, *[J.text("rec", k).alias(c) for k, c in pairs],
                             F.lit(False).alias(FILE_FLAG), fetched_ord(newest_first=True).alias(ORD))
-        both = state.files.unionByName(fresh)
-        values = [f for f in FILE_FIELDS if f not in (NOTICE_KEY, "url")] + [FILE_FLAG, ORD]
+        both = state.files.unionByName(fresh, allowMissingColumns=True)
+        values = [c for c in columns if c not in (NOTICE_KEY, "url")] + [FILE_FLAG, ORD]
         files = first_per_group(both, [NOTICE_KEY, "url"], F.col(ORD), values)
         notices = _mark(state.notices, done, [NOTICE_KEY], flag)
-        return replace(state, files=persist(files.select(*state.files.columns), "files"),
+        return replace(state, files=persist(files.select(*columns, FILE_FLAG, ORD), "files"),
                        notices=persist(notices, "notices"))
     if stage == "results":
         stamped = (NOTICE_KEY, "numero_item")
-        fresh = recs.select(*[F.col(k) if k in stamped else J.text("rec", k).alias(k) for k in RESULT_FIELDS],
-                            fetched_ord().alias(ORD))
-        both = state.results.unionByName(fresh)
-        results = first_per_group(both, list(RESULT_FIELDS), F.col(ORD), [ORD])
+        pairs, columns = widened(state.results, recs, RESULT_FIELDS, stamped)
+        fresh = recs.select(*stamped, *[J.text("rec", k).alias(c) for k, c in pairs], fetched_ord().alias(ORD))
+        both = state.results.unionByName(fresh, allowMissingColumns=True)
+        values = [c for c in columns if c not in RESULT_FIELDS] + [ORD]
+        results = first_per_group(both, list(RESULT_FIELDS), F.col(ORD), values)
         done_items = done.select(NOTICE_KEY, F.col("numero_item").alias("numeroItem"))
         items = _mark(state.items, done_items, [NOTICE_KEY, "numeroItem"], flag)
-        return replace(state, results=persist(results.select(*state.results.columns), "results"),
+        return replace(state, results=persist(results.select(*columns, ORD), "results"),
                        items=persist(items, "items"))
     raise ValueError(f"unknown stage {stage!r}")
 
@@ -484,8 +557,8 @@ def state_from_saved(spark: SparkSession, saved: SavedRun) -> HarvestState:
     the TSV tables numbered in file order, then loaded like saved state."""
     results = tsv.read_batches(spark, saved.results)
     if results is not None:
-        results = results.drop("batch").select(*_text_columns(results, RESULT_FIELDS),
-                                               _ord(0, F.lit(0), F.lit(0), F.lit(0)).alias(ORD))
+        results = results.select(*_text_columns(results, saved_fields(results, RESULT_FIELDS)),
+                                 _ord(0, F.lit(0), F.lit(0), F.lit(0)).alias(ORD))
     return load_state(tsv.tsv_scan(spark, saved.notices, line_no="line_no"),
                       tsv.tsv_scan(spark, saved.items, line_no="line_no"),
                       tsv.tsv_scan(spark, saved.files, line_no="line_no"), results)

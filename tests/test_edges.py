@@ -170,3 +170,11 @@ def test_items_table_prefers_saved_rows_and_their_flag(spark):
     fresh = M.fetched_items(log(spark, [(1, 200, body, "k")]))
     got = {r.numeroItem: (r.source, r.resultados_verificados) for r in M.items_table(store, fresh).collect()}
     assert got == {"1": ("saved", True), "2": ("fetched", False)}
+
+
+def test_new_payload_keys_get_columns_named_apart():
+    from tenderlake.plans.harvest import columns_for
+
+    got = columns_for(["titulo", "url"], ["titulo", "Titulo", "a.b", "novo", "TITULO"])
+    assert got == [("titulo", "titulo"), ("Titulo", "Titulo_2"), ("a.b", "a_b"), ("novo", "novo"),
+                   ("TITULO", "TITULO_3")]

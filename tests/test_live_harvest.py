@@ -32,7 +32,7 @@ def zip_bytes(names):
 def notice(seq):
     return {"numero_controle_pncp": f"11222333000144-1-{seq:06d}/2025", "orgao_cnpj": "11222333000144",
             "ano": 2025, "numero_sequencial": seq, "title": f"Aquisição {seq}", "situacao_nome": "Divulgada",
-            "valor_global": 10.5 * seq}
+            "valor_global": 10.5 * seq, "esfera_nome": "Municipal", "orgao_subrogado": {"b": 1, "a": [2, None]}}
 
 
 def world():
@@ -90,6 +90,7 @@ def test_live_run_from_empty_state(spark):
     assert (n2.detalhes_baixados, n2.documentos_baixados) == (False, False)
     assert (n3.detalhes_baixados, n3.documentos_baixados) == (True, True)
     assert n1.ano == "2025" and n1.numero_sequencial == "1"
+    assert n1.esfera_nome == "Municipal" and n1.orgao_subrogado == '{"a":[2,null],"b":1}'
 
     items = {r.numeroItem: r for r in state.items.collect()}
     assert set(items) == {"1", "2"}
