@@ -98,12 +98,3 @@ def read_batches(spark: SparkSession, base: str) -> DataFrame | None:
         return None
     frames = [spark.read.options(**READ_OPTIONS).csv(p).withColumn("batch", F.lit(p.rsplit("=", 1)[-1])) for p in folders]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def append_parquet_batch(df: DataFrame, base: str, batch_col: str, batch_id) -> str:
-    """Write one batch as Parquet into ``base/<batch_col>=<id>``, replacing
-    that folder on replay; read all batches back with
-    ``spark.read.option('mergeSchema', 'true').parquet(base)``."""
-    path = f"{base.rstrip('/')}/{batch_col}={batch_id}"
-    df.drop(batch_col).write.mode("overwrite").parquet(path)
-    return path

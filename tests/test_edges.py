@@ -3,10 +3,9 @@ odd rows: null and empty keys, flags saved as text, drifting payloads."""
 
 import json
 
-from pyspark.sql import functions as F
 
 from tenderlake.functions import json as J
-from tenderlake.functions.flags import ensure_flags, parse_flag
+from tenderlake.functions.flags import ensure_flags, normalize_flags, parse_flag
 from tenderlake.functions.keys import child_url, complete, missing_fields
 from tenderlake.functions.text import archive_kind, title_extension
 from tenderlake.operators import merge as M
@@ -178,3 +177,22 @@ def test_new_payload_keys_get_columns_named_apart():
     got = columns_for(["titulo", "url"], ["titulo", "Titulo", "a.b", "novo", "TITULO"])
     assert got == [("titulo", "titulo"), ("Titulo", "Titulo_2"), ("a.b", "a_b"), ("novo", "novo"),
                    ("TITULO", "TITULO_3")]
+
+
+def test_normalize_flags_reads_text_and_adds_missing(spark):
+    df = spark.createDataFrame([("a", "True"), ("b", "nan")], "k string, detalhes_baixados string")
+    out = normalize_flags(df, ["detalhes_baixados", "documentos_baixados"])
+    assert {r.k: (r.detalhes_baixados, r.documentos_baixados) for r in out.collect()} == {
+        "a": (True, False), "b": (False, False)}
+
+
+def test_distinct_records_ignores_listed_columns_and_nulls_are_equal(spark):
+    df = spark.createDataFrame([("k", None, 1), ("k", None, 2), ("k", "x", 3)], "a string, b string, ord int")
+    assert M.distinct_records(df, ignore=("ord",)).count() == 2
+
+
+def test_union_distinct_aligns_by_name_and_keeps_stored_row(spark):
+    stored = spark.createDataFrame([("k", "1", "old", 0)], "key string, item string, extra string, ord int")
+    fresh = spark.createDataFrame([("1", "k", 1), ("2", "k", 2)], "item string, key string, ord int")
+    got = {r.item: r.extra for r in M.union_distinct(stored, fresh, ["key", "item"], "ord").collect()}
+    assert got == {"1": "old", "2": None}
