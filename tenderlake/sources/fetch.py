@@ -64,19 +64,35 @@ class RetryPolicy:
         return self.backoff_base * 2 ** (attempt - 1) + rng.random() * self.jitter
 
 
+class ResponseTooLarge(IOError):
+    """A response body longer than the transport accepts."""
+
+
 class HttpTransport:
-    """Plain HTTP GET with ``urllib``; error statuses return their body."""
+    """Plain HTTP GET with ``urllib``; error statuses return their body.
 
-    def __init__(self, user_agent: str = "tenderlake", accept: str = "application/json"):
+    Bodies longer than ``max_bytes`` raise :class:`ResponseTooLarge`, which
+    counts as a failed attempt, so one oversized answer cannot exhaust a
+    worker's memory."""
+
+    def __init__(self, user_agent: str = "tenderlake", accept: str = "application/json",
+                 max_bytes: int = 64 << 20):
         self.headers = {"User-Agent": user_agent, "Accept": accept}
+        self.max_bytes = max_bytes
+
+    def _read(self, stream) -> bytes:
+        body = stream.read(self.max_bytes + 1)
+        if len(body) > self.max_bytes:
+            raise ResponseTooLarge(f"body over {self.max_bytes} bytes")
+        return body
 
     def __call__(self, request: dict, timeout: float) -> tuple[int | None, bytes | None]:
         req = urllib.request.Request(request["url"], headers=self.headers)
         try:
             with urllib.request.urlopen(req, timeout=timeout) as resp:
-                return resp.status, resp.read()
+                return resp.status, self._read(resp)
         except urllib.error.HTTPError as err:
-            return err.code, err.read()
+            return err.code, self._read(err)
 
 
 class RecordedTransport:
@@ -236,7 +252,7 @@ def fetch_binary(requests: DataFrame, transport: Callable | None = None, timeout
     fetched_at``. A failure affects only its own row. Output batches hold
     ``rows_per_batch`` rows because each row may carry up to ``max_bytes``."""
     _guard_speculation(requests.sparkSession)
-    transport = transport or HttpTransport(accept="*/*")
+    transport = transport or HttpTransport(accept="*/*", max_bytes=max_bytes)
     keep = requests.columns
     schema = T.StructType(list(requests.schema.fields) + BINARY_OUTCOME)
     placed, threads = _fetch_partitions(requests, max_connections, threads_per_task)

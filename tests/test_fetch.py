@@ -1,6 +1,7 @@
 """Request grid, retries, backoff and transports, with in-process fake
 transports: no test touches the network."""
 
+import io
 import random
 import sys
 
@@ -112,3 +113,10 @@ def test_recorded_transport_replays_recorded_outcomes():
         t({"recorded": True, "recorded_http_status": float("nan"), "recorded_body": None}, 1.0)
     with pytest.raises(ConnectionError):
         t({"recorded": False}, 1.0)
+
+
+def test_http_transport_caps_the_body():
+    t = FX.HttpTransport(max_bytes=4)
+    assert t._read(io.BytesIO(b"1234")) == b"1234"
+    with pytest.raises(FX.ResponseTooLarge):
+        t._read(io.BytesIO(b"12345"))
