@@ -255,8 +255,9 @@ class LiveSource:
 
     def __init__(self, run_id: int, transport=None, policy: FX.RetryPolicy = FX.RetryPolicy(),
                  base_url: str = FX.DEFAULT_BASE_URL, max_connections: int = 10, page_size: int = 20,
-                 search_grid: DataFrame | None = None, download_transport=None):
+                 search_grid: DataFrame | None = None, download_transport=None, max_pages: int = 1):
         self.run_id = run_id
+        self.max_pages = max_pages
         self.transport = transport
         self.download_transport = download_transport
         self.policy = policy
@@ -265,14 +266,14 @@ class LiveSource:
         self.page_size = page_size
         self.grid = search_grid
 
-    def _fetch(self, requests: DataFrame, stage: str) -> DataFrame:
+    def _fetch(self, requests: DataFrame, stage: str, page: int = 1) -> DataFrame:
         fetched = FX.fetch_json(requests, self.transport, self.policy, self.max_connections)
         ids = F.xxhash64(F.lit(stage), F.lit(self.run_id), F.col("url"))
         tagged = fetched.withColumns({
             "request_id": ids, "run_id": F.lit(self.run_id).cast("bigint"),
             "request_seq": F.col("request_seq") if "request_seq" in requests.columns else ids,
         })
-        return FX.record(tagged, f"responses_{stage}")
+        return FX.record(tagged, f"responses_{stage}_{page}")
 
     def search(self) -> DataFrame:
         if self.grid is None:
@@ -280,14 +281,27 @@ class LiveSource:
         return self._fetch(self.grid, "search")
 
     def responses(self, stage: str, parents: DataFrame) -> DataFrame:
+        """Page 1 for every parent; page ``p`` up to ``max_pages`` only for
+        parents whose page ``p - 1`` came back full."""
         if stage == "results":
-            cols = [NOTICE_KEY, "orgao_cnpj", "ano", "numero_sequencial", F.col("numeroItem").alias("numero_item"),
-                    "numeroItem"]
+            wanted = parents.select(*PARENT_KEYS, "numeroItem", F.col("numeroItem").alias("numero_item"))
         else:
-            cols = list(PARENT_KEYS)
-        url = child_url(stage, self.base_url, page_size=self.page_size)
-        requests = parents.select(*cols, url.alias("url")).where(F.col("url").isNotNull())
-        return self._fetch(requests.drop("numeroItem") if stage == "results" else requests, stage)
+            wanted = parents.select(*PARENT_KEYS)
+        keys = LOG_PARENT[stage]
+        pages = []
+        for page in range(1, self.max_pages + 1):
+            url = child_url(stage, self.base_url, page=page, page_size=self.page_size)
+            requests = wanted.select("*", url.alias("url")).where(F.col("url").isNotNull())
+            got = self._fetch(requests.drop("numeroItem"), stage, page)
+            pages.append(got)
+            if page == self.max_pages:
+                break
+            records = J.records(J.parse("body"), stage)
+            full = got.where((F.col("http_status") == 200) & (F.size(records) >= self.page_size)).select(*keys)
+            if full.count() == 0:
+                break
+            wanted = rows_with_keys(wanted, full, keys)
+        return reduce(lambda a, b: a.unionByName(b), pages)
 
     def downloads(self, candidates: DataFrame) -> DataFrame:
         requests = candidates.select(NOTICE_KEY, "url", "titulo").where(F.col("url").isNotNull())

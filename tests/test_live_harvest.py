@@ -125,3 +125,28 @@ def test_second_live_run_requests_only_pending_parents(spark):
     for name, df in first.tables().items():
         assert sorted(map(tuple, df.drop(H.ORD).collect()), key=repr) == sorted(
             map(tuple, getattr(second, name).drop(H.ORD).collect()), key=repr), name
+
+
+class PagedApi(FakeApi):
+    """The same made-up API with pages of two records."""
+
+    def __init__(self):
+        super().__init__()
+        small = "?pagina={}&tamanhoPagina=2"
+        self.pages.update({
+            f"{PREFIX}/1/itens{small.format(1)}": (200, json.dumps([
+                {"numeroItem": 1, "descricao": "Caneta"}, {"numeroItem": 2, "descricao": "Lápis"}]).encode()),
+            f"{PREFIX}/1/itens{small.format(2)}": (200, json.dumps([{"numeroItem": 3, "descricao": "Borracha"}]).encode()),
+            f"{PREFIX}/3/itens{small.format(1)}": (200, b"[]"),
+        })
+
+
+def test_more_pages_only_for_parents_with_a_full_page(spark):
+    grid = FX.search_grid(spark, orders=("data",), doc_types=("edital",), first_page=1, last_page=3, page_size=2,
+                          base_url=BASE)
+    source = H.LiveSource(run_id=202507, transport=PagedApi(), download_transport=PagedApi(), base_url=BASE,
+                          max_connections=4, search_grid=grid, page_size=2, max_pages=3)
+    state = H.merge_search(empty_state(spark), source.search())
+    state, _ = H.run_stage(state, "items", source)
+    items = sorted((r.numero_controle_pncp[-11:], r.numeroItem, r.descricao) for r in state.items.collect())
+    assert items == [("000001/2025", "1", "Caneta"), ("000001/2025", "2", "Lápis"), ("000001/2025", "3", "Borracha")]
