@@ -102,25 +102,31 @@ def _layout_log(spark: SparkSession, run: ResumableRun, stage: str, log: DataFra
     return path
 
 
-def _slice_handler(spark: SparkSession, stage: str, log_path: str, out: StreamRun):
+def _slice_fetcher(spark: SparkSession, run: ResumableRun, stage: str, source, n: int):
+    """A function from one micro-batch of plan rows to that slice's responses.
+
+    Recorded responses are read from the slice's own part of the laid-out
+    log; a live source fetches (and records) the slice's requests."""
     keys = parent_key(stage)
     lkeys = log_key(stage)
+    if not isinstance(source, H.RecordedSource):
+        return lambda batch: source.responses(stage, batch.drop(SLICE))
+    log_path = _layout_log(spark, run, stage, source.logs[stage], n)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def fetch(batch: DataFrame) -> DataFrame:
         # At most maxFilesPerTrigger slice numbers: one per plan file.
         slices = [r[SLICE] for r in batch.select(SLICE).distinct().collect()]
         part = spark.read.parquet(log_path).where(F.col(SLICE).isin(slices)).drop(SLICE)
         wanted = batch.select(*[F.col(k).alias(lk) for k, lk in zip(keys, lkeys)])
-        responses = rows_with_keys(part, wanted, lkeys)
-        responses.write.mode("overwrite").parquet(f"{out.output}/batch_id={batch_id}")
+        return rows_with_keys(part, wanted, lkeys)
 
-    return handle
+    return fetch
 
 
-def _run_slices(spark: SparkSession, run: ResumableRun, stage: str, state: H.HarvestState, log: DataFrame, n: int,
+def _run_slices(spark: SparkSession, run: ResumableRun, stage: str, state: H.HarvestState, source, n: int,
                 budget: dict) -> None:
     plan = run.path("plan", stage)
-    log_path = _layout_log(spark, run, stage, log, n)
+    fetch = _slice_fetcher(spark, run, stage, source, n)
     schema = H.pending_parents(state, stage).schema.add(SLICE, IntegerType())
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(plan)
     out = run.stream(stage)
@@ -128,10 +134,10 @@ def _run_slices(spark: SparkSession, run: ResumableRun, stage: str, state: H.Har
     if limit is not None and limit <= 0:
         raise StopAfterSlices(f"stopped before stage {stage}")
     handled = {"n": 0}
-    inner = _slice_handler(spark, stage, log_path, out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        inner(batch, batch_id)
+        # Replaced as a whole when the batch is replayed after a restart.
+        fetch(batch).write.mode("overwrite").parquet(f"{out.output}/batch_id={batch_id}")
         handled["n"] += 1
 
     try:
@@ -145,10 +151,10 @@ def _run_slices(spark: SparkSession, run: ResumableRun, stage: str, state: H.Har
         budget["left"] = limit - handled["n"]
 
 
-def _saved_responses(spark: SparkSession, run: ResumableRun, stage: str, log: DataFrame) -> DataFrame:
+def _saved_responses(spark: SparkSession, run: ResumableRun, stage: str) -> DataFrame | None:
     folder = run.stream(stage).output
     if not path_exists(spark, folder):
-        return log.limit(0)
+        return None
     return spark.read.parquet(folder).drop("batch_id")
 
 
@@ -168,17 +174,18 @@ def _read_state(spark: SparkSession, run: ResumableRun, stage: str) -> H.Harvest
     return None
 
 
-def sliced_expansion(spark: SparkSession, state: H.HarvestState, logs: dict[str, DataFrame],
-                     run: ResumableRun, slice_rows: int = 500, stop_after_slices: int | None = None,
+def sliced_expansion(spark: SparkSession, state: H.HarvestState, source, run: ResumableRun,
+                     slice_rows: int = 500, stop_after_slices: int | None = None,
                      max_slices: int = 16) -> H.HarvestState:
-    """Expand items, results and files over recorded ``logs`` in slices of
-    about ``slice_rows`` parents, at most ``max_slices`` per stage, so the
-    number of micro-batches stays bounded however many parents are pending
-    (larger inputs get larger slices).
+    """Expand items, results and files in slices of about ``slice_rows``
+    parents, at most ``max_slices`` per stage, so the number of micro-batches
+    stays bounded however many parents are pending (larger inputs get larger
+    slices). ``source`` is a :class:`~tenderlake.plans.harvest.RecordedSource`
+    or a :class:`~tenderlake.plans.harvest.LiveSource`.
 
     ``stop_after_slices`` stops the run (with :class:`StopAfterSlices`) once
     that many slices were handled in this call, as an interruption would;
-    calling again with the same ``run`` resumes.
+    calling again with the same ``run`` and state resumes.
     """
     budget = {"left": stop_after_slices}
     for stage in STAGES:
@@ -187,9 +194,11 @@ def sliced_expansion(spark: SparkSession, state: H.HarvestState, logs: dict[str,
             state = done
             continue
         n = _write_plan(spark, run, stage, state, slice_rows, max_slices)
-        _run_slices(spark, run, stage, state, logs[stage], n, budget)
-        responses = _saved_responses(spark, run, stage, logs[stage])
-        state = _write_state(spark, run, stage, H.expand(state, stage, responses))
+        _run_slices(spark, run, stage, state, source, n, budget)
+        responses = _saved_responses(spark, run, stage)
+        if responses is not None:
+            state = H.expand(state, stage, responses)
+        state = _write_state(spark, run, stage, state)
     return state
 
 
@@ -202,5 +211,5 @@ def resume_after_stop(spark: SparkSession, data_dir: str, run: ResumableRun | No
     run = run or ResumableRun.create(spark)
     source = H.recorded_source(spark, data_dir)
     state = H.load_saved_state(spark, data_dir)
-    final = sliced_expansion(spark, state, source.logs, run, slice_rows, stop_after_slices, max_slices)
+    final = sliced_expansion(spark, state, source, run, slice_rows, stop_after_slices, max_slices)
     return H.summary(final)

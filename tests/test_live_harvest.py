@@ -150,3 +150,26 @@ def test_more_pages_only_for_parents_with_a_full_page(spark):
     state, _ = H.run_stage(state, "items", source)
     items = sorted((r.numero_controle_pncp[-11:], r.numeroItem, r.descricao) for r in state.items.collect())
     assert items == [("000001/2025", "1", "Caneta"), ("000001/2025", "2", "Lápis"), ("000001/2025", "3", "Borracha")]
+
+
+def test_live_sliced_run_resumes_after_stops(spark):
+    from tenderlake.streaming import resume as RS
+
+    grid = FX.search_grid(spark, orders=("data",), doc_types=("edital",), first_page=1, last_page=3, page_size=2,
+                          base_url=BASE)
+    source = H.LiveSource(run_id=202507, transport=FakeApi(), download_transport=FakeApi(), base_url=BASE,
+                          max_connections=4, search_grid=grid)
+    start = H.merge_search(empty_state(spark), source.search())
+    whole = RS.sliced_expansion(spark, start, source, RS.ResumableRun.create(spark), slice_rows=1)
+    run, stops = RS.ResumableRun.create(spark), 0
+    while True:
+        try:
+            resumed = RS.sliced_expansion(spark, start, source, run, slice_rows=1, stop_after_slices=1)
+            break
+        except RS.StopAfterSlices:
+            stops += 1
+            assert stops < 50
+    assert stops >= 3
+    for name, df in whole.tables().items():
+        assert sorted(map(tuple, df.drop(H.ORD).collect()), key=repr) == sorted(
+            map(tuple, getattr(resumed, name).drop(H.ORD).collect()), key=repr), name
