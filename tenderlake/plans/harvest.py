@@ -591,16 +591,15 @@ def reload_saved(spark: SparkSession, saved: SavedRun) -> HarvestState:
     )
 
 
-def harvest_until_no_pending(spark: SparkSession, data_dir: str, max_rounds: int = 10) -> DataFrame:
-    """Repeat rounds over the recorded child responses, each expanding what
-    the one before added, until a round completes no parent and adds no row:
-    then nothing is pending or only failures and unanswered requests remain.
-
-    Returns one row per round and stage: parents requested, parents completed,
-    rows added and parents still pending afterwards.
+def rounds_until_no_pending(spark: SparkSession, state: HarvestState, source,
+                            max_rounds: int = 10) -> tuple[HarvestState, DataFrame]:
+    """Repeat rounds over ``source``, each expanding what the one before
+    added, until a round completes no parent and adds no row: then nothing
+    is pending or only failures and unanswered requests remain.
+
+    Returns the final state and one row per round and stage: parents
+    requested, parents completed, rows added and parents still pending.
     """
-    source = recorded_source(spark, data_dir)
-    state = load_saved_state(spark, data_dir)
     report = new_location(spark, "rounds")
     for round_no in range(1, max_rounds + 1):
         rows = []
@@ -613,4 +612,13 @@ def harvest_until_no_pending(spark: SparkSession, data_dir: str, max_rounds: int
             F.sum(F.col("completed") + F.col("added"))).first()[0]
         if not changed:
             break
-    return spark.read.parquet(report).select("round", "stage", "requested", "completed", "added", "still_pending")
+    figures = spark.read.parquet(report).select("round", "stage", "requested", "completed", "added", "still_pending")
+    return state, figures
+
+
+def harvest_until_no_pending(spark: SparkSession, data_dir: str, max_rounds: int = 10) -> DataFrame:
+    """Rounds over the saved state and the recorded child responses until
+    nothing more can be done (:func:`rounds_until_no_pending`)."""
+    _, figures = rounds_until_no_pending(spark, load_saved_state(spark, data_dir), recorded_source(spark, data_dir),
+                                         max_rounds)
+    return figures
