@@ -59,6 +59,16 @@ def tsv_scan(spark: SparkSession, path: str, columns: list[str] | None = None, l
     return df
 
 
+def tsv_to_parquet(spark: SparkSession, path: str, out: str, line_no: str = "line_no") -> DataFrame:
+    """Convert a saved TSV table to Parquet once, numbering its rows in file
+    order first, and return the Parquet table.
+
+    A quoted multi-line file is read by one task whatever its size, so large
+    imports should be converted once and read as Parquet from then on."""
+    tsv_scan(spark, path, line_no=line_no).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def tsv_snapshot(df: DataFrame, path: str) -> str:
     """Write ``df`` as headed TSV to a folder that must not exist yet.
 

@@ -45,3 +45,14 @@ def test_batches_align_by_name_and_replay_once(spark):
     tsv.tsv_append(spark.createDataFrame([("2", "k2", "x")], "b string, a string, c string"), base, 2)
     rows = sorted((r.a, r.b, r.c) for r in tsv.read_batches(spark, base).collect())
     assert rows == [("k", "1", None), ("k2", "2", "x")]
+
+
+def test_conversion_to_parquet_numbers_rows_in_file_order(spark):
+    folder = tempfile.mkdtemp(prefix="tsv-")
+    source = folder + "/saved.tsv"
+    with open(source, "w", encoding="utf-8") as f:
+        f.write('k\tv\n"a"\t"1"\n"b"\t"two\nlines"\n"c"\t""\n')
+    table = tsv.tsv_to_parquet(spark, source, folder + "/saved.parquet")
+    rows = table.orderBy("line_no").collect()
+    assert [(r.k, r.v) for r in rows] == [("a", "1"), ("b", "two\nlines"), ("c", None)]
+    assert [r.line_no for r in rows] == sorted(r.line_no for r in rows)
