@@ -36,6 +36,8 @@ from pyspark.sql import types as T
 
 from tenderlake.session import new_location
 
+# Host of the public procurement portal whose API paths the request builders
+# use (``/api/search/`` and ``/api/pncp/v1/orgaos/...``).
 DEFAULT_BASE_URL = "https://pncp.gov.br"
 
 # The shipped search settings: three sort orders, two document types, pages
