@@ -16,17 +16,18 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
 def keyed_join(big: DataFrame, keys: DataFrame, on: list[str], how: str,
-               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``big.join(keys, on, how)``, broadcasting ``keys`` only when counting
-    it shows at most ``max_broadcast_rows`` rows. ``keys`` should be cheap to
-    compute twice (read from a written table) or already small."""
-    if keys.count() <= max_broadcast_rows:
+               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
+    """``big.join(keys, on, how)``, broadcasting ``keys`` only when it has at
+    most ``max_broadcast_rows`` rows: ``rows`` when the caller knows an upper
+    bound, else counted. ``keys`` should be cheap to compute twice (read from
+    a written table) or already small."""
+    if (rows if rows is not None else keys.count()) <= max_broadcast_rows:
         keys = F.broadcast(keys)
     return big.join(keys, on, how)
 
 
 def rows_with_keys(big: DataFrame, keys: DataFrame, on: list[str],
-                   max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                   max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
     """Rows of ``big`` whose ``on`` values appear in ``keys`` (a semi join
-    against the distinct keys)."""
-    return keyed_join(big, keys.select(*on).distinct(), on, "left_semi", max_broadcast_rows)
+    against the distinct keys); ``rows`` bounds the number of keys if known."""
+    return keyed_join(big, keys.select(*on).distinct(), on, "left_semi", max_broadcast_rows, rows)

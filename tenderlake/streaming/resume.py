@@ -78,20 +78,24 @@ def _complete(spark: SparkSession, path: str) -> bool:
 
 
 def _write_plan(spark: SparkSession, run: ResumableRun, stage: str, state: H.HarvestState, slice_rows: int,
-                max_slices: int) -> int:
+                max_slices: int) -> tuple[int, dict[int, int]]:
+    """Write the stage's plan once; returns the number of slices and the
+    rows of each (at most ``max_slices`` small figures)."""
     plan = run.path("plan", stage)
     sizes = run.path("plan_size", stage)
-    if _complete(spark, plan) and _complete(spark, sizes):
-        return spark.read.parquet(sizes).first()["slices"]
-    parents = H.persist(H.pending_parents(state, stage), f"pending_{stage}")
-    n = max(1, min(max_slices, math.ceil(parents.count() / slice_rows)))
-    keys = parent_key(stage)
-    # All rows of one slice go to one task, and partitionBy gives each slice
-    # its own folder, so every plan file holds exactly one slice.
-    (parents.withColumn(SLICE, slice_of(keys, n)).repartition(n, SLICE)
-     .write.mode("overwrite").partitionBy(SLICE).parquet(plan))
-    spark.range(1).select(F.lit(n).alias("slices")).write.mode("overwrite").parquet(sizes)
-    return n
+    if not (_complete(spark, plan) and _complete(spark, sizes)):
+        parents = H.persist(H.pending_parents(state, stage), f"pending_{stage}")
+        n = max(1, min(max_slices, math.ceil(parents.count() / slice_rows)))
+        sliced = H.persist(parents.withColumn(SLICE, slice_of(parent_key(stage), n)), f"sliced_{stage}")
+        # All rows of one slice go to one task, and partitionBy gives each
+        # slice its own folder, so every plan file holds exactly one slice.
+        sliced.repartition(n, SLICE).write.mode("overwrite").partitionBy(SLICE).parquet(plan)
+        counts = sliced.groupBy(SLICE).agg(F.count(F.lit(1)).alias("rows")).withColumn("slices", F.lit(n))
+        counts.unionByName(spark.range(1).select(F.lit(-1).alias(SLICE), F.lit(0).cast("bigint").alias("rows"),
+                                                 F.lit(n).alias("slices"))) \
+            .coalesce(1).write.mode("overwrite").parquet(sizes)
+    figures = spark.read.parquet(sizes).collect()
+    return figures[0]["slices"], {r[SLICE]: r["rows"] for r in figures}
 
 
 def _layout_log(spark: SparkSession, run: ResumableRun, stage: str, log: DataFrame, n: int) -> str:
@@ -102,7 +106,7 @@ def _layout_log(spark: SparkSession, run: ResumableRun, stage: str, log: DataFra
     return path
 
 
-def _slice_fetcher(spark: SparkSession, run: ResumableRun, stage: str, source, n: int):
+def _slice_fetcher(spark: SparkSession, run: ResumableRun, stage: str, source, n: int, sizes: dict[int, int]):
     """A function from one micro-batch of plan rows to that slice's responses.
 
     Recorded responses are read from the slice's own part of the laid-out
@@ -118,15 +122,15 @@ def _slice_fetcher(spark: SparkSession, run: ResumableRun, stage: str, source, n
         slices = [r[SLICE] for r in batch.select(SLICE).distinct().collect()]
         part = spark.read.parquet(log_path).where(F.col(SLICE).isin(slices)).drop(SLICE)
         wanted = batch.select(*[F.col(k).alias(lk) for k, lk in zip(keys, lkeys)])
-        return rows_with_keys(part, wanted, lkeys)
+        return rows_with_keys(part, wanted, lkeys, rows=sum(sizes.get(k, 0) for k in slices))
 
     return fetch
 
 
-def _run_slices(spark: SparkSession, run: ResumableRun, stage: str, state: H.HarvestState, source, n: int,
-                budget: dict) -> None:
+def _run_slices(spark: SparkSession, run: ResumableRun, stage: str, state: H.HarvestState, source,
+                plan_figures: tuple[int, dict[int, int]], budget: dict) -> None:
     plan = run.path("plan", stage)
-    fetch = _slice_fetcher(spark, run, stage, source, n)
+    fetch = _slice_fetcher(spark, run, stage, source, *plan_figures)
     schema = H.pending_parents(state, stage).schema.add(SLICE, IntegerType())
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(plan)
     out = run.stream(stage)
@@ -193,8 +197,8 @@ def sliced_expansion(spark: SparkSession, state: H.HarvestState, source, run: Re
         if done is not None:
             state = done
             continue
-        n = _write_plan(spark, run, stage, state, slice_rows, max_slices)
-        _run_slices(spark, run, stage, state, source, n, budget)
+        figures = _write_plan(spark, run, stage, state, slice_rows, max_slices)
+        _run_slices(spark, run, stage, state, source, figures, budget)
         responses = _saved_responses(spark, run, stage)
         if responses is not None:
             state = H.expand(state, stage, responses)
