@@ -162,29 +162,48 @@ def _saved_responses(spark: SparkSession, run: ResumableRun, stage: str) -> Data
     return spark.read.parquet(folder).drop("batch_id")
 
 
-def _write_state(spark: SparkSession, run: ResumableRun, stage: str, state: H.HarvestState) -> H.HarvestState:
-    tables = {}
+# The tables each stage changes; the others stay where they were written.
+CHANGED = {"items": ("notices", "items"), "results": ("items", "results"), "files": ("notices", "files")}
+
+
+def _write_state(spark: SparkSession, run: ResumableRun, stage: str, state: H.HarvestState,
+                 manifest: dict[str, str] | None) -> tuple[H.HarvestState, dict[str, str]]:
+    """Save the tables the stage changed (all four the first time) and a
+    manifest of where each table lives; the manifest, written last, marks
+    the stage as done."""
+    written = dict(manifest or {})
     for name, df in state.tables().items():
-        path = run.path("state", stage, name)
-        df.write.mode("overwrite").parquet(path)
-        tables[name] = spark.read.parquet(path)
-    return H.HarvestState(**tables)
+        if manifest is None or name in CHANGED[stage]:
+            path = run.path("state", stage, name)
+            df.write.mode("overwrite").parquet(path)
+            written[name] = path
+    rows = [(name, written[name]) for name in TABLES]
+    spark.createDataFrame(rows, "table_name string, path string").coalesce(1).write.mode("overwrite").parquet(
+        run.path("state", stage, "manifest"))
+    return _tables(spark, written), written
+
 
+def _tables(spark: SparkSession, paths: dict[str, str]) -> H.HarvestState:
+    return H.HarvestState(**{name: spark.read.parquet(paths[name]) for name in TABLES})
 
-def _read_state(spark: SparkSession, run: ResumableRun, stage: str) -> H.HarvestState | None:
-    paths = {name: run.path("state", stage, name) for name in TABLES}
-    if all(_complete(spark, p) for p in paths.values()):
-        return H.HarvestState(**{name: spark.read.parquet(p) for name, p in paths.items()})
-    return None
+
+def _read_state(spark: SparkSession, run: ResumableRun, stage: str) -> dict[str, str] | None:
+    """The manifest of a finished stage (four small rows), if there is one."""
+    path = run.path("state", stage, "manifest")
+    if not _complete(spark, path):
+        return None
+    return {r.table_name: r.path for r in spark.read.parquet(path).collect()}
 
 
 def sliced_expansion(spark: SparkSession, state: H.HarvestState, source, run: ResumableRun,
-                     slice_rows: int = 500, stop_after_slices: int | None = None,
+                     slice_rows: int = 2000, stop_after_slices: int | None = None,
                      max_slices: int = 16) -> H.HarvestState:
     """Expand items, results and files in slices of about ``slice_rows``
     parents, at most ``max_slices`` per stage, so the number of micro-batches
     stays bounded however many parents are pending (larger inputs get larger
-    slices). ``source`` is a :class:`~tenderlake.plans.harvest.RecordedSource`
+    slices). Each micro-batch has a fixed scheduling cost, so slices are
+    larger by default than the 500 rows the original tool saved after;
+    ``slice_rows=500`` gives that interval. ``source`` is a :class:`~tenderlake.plans.harvest.RecordedSource`
     or a :class:`~tenderlake.plans.harvest.LiveSource`.
 
     ``stop_after_slices`` stops the run (with :class:`StopAfterSlices`) once
@@ -192,21 +211,23 @@ def sliced_expansion(spark: SparkSession, state: H.HarvestState, source, run: Re
     calling again with the same ``run`` and state resumes.
     """
     budget = {"left": stop_after_slices}
+    manifest = None
     for stage in STAGES:
         done = _read_state(spark, run, stage)
         if done is not None:
-            state = done
+            manifest = done
+            state = _tables(spark, manifest)
             continue
         figures = _write_plan(spark, run, stage, state, slice_rows, max_slices)
         _run_slices(spark, run, stage, state, source, figures, budget)
         responses = _saved_responses(spark, run, stage)
         if responses is not None:
             state = H.expand(state, stage, responses)
-        state = _write_state(spark, run, stage, state)
+        state, manifest = _write_state(spark, run, stage, state, manifest)
     return state
 
 
-def resume_after_stop(spark: SparkSession, data_dir: str, run: ResumableRun | None = None, slice_rows: int = 500,
+def resume_after_stop(spark: SparkSession, data_dir: str, run: ResumableRun | None = None, slice_rows: int = 2000,
                       stop_after_slices: int | None = None, max_slices: int = 16) -> DataFrame:
     """Expand the saved state over the recorded child responses in slices of
     ``slice_rows`` parents, saving after each slice; returns the row counts
