@@ -391,7 +391,8 @@ def expand(state: HarvestState, stage: str, responses: DataFrame) -> HarvestStat
     return apply_parsed(state, stage, parse_responses(responses, stage))
 
 
-def apply_parsed(state: HarvestState, stage: str, parsed: DataFrame) -> HarvestState:
+def apply_parsed(state: HarvestState, stage: str, parsed: DataFrame,
+                 deferred: dict[str, DataFrame] | None = None) -> HarvestState:
     """:func:`expand` over responses already parsed by :func:`parse_responses`.
 
     Children are stamped with their parent's keys, which replace payload
@@ -399,6 +400,11 @@ def apply_parsed(state: HarvestState, stage: str, parsed: DataFrame) -> HarvestS
     already present are not added again (payload compared as text; recorded
     copies of a response collapse the same way), and a saved row always
     beats a fetched one.
+
+    With ``deferred``, the notice flag of the items and files stages is not
+    set here: the done keys are kept under the flag's name, and
+    :func:`apply_deferred` later sets all such flags in one rewrite of the
+    notice table.
     """
     recs = parsed.where(F.col("rec").isNotNull())
     keys = LOG_PARENT[stage]
@@ -410,20 +416,18 @@ def apply_parsed(state: HarvestState, stage: str, parsed: DataFrame) -> HarvestS
                             F.lit(False).alias(ITEM_FLAG), fetched_ord().alias(ORD))
         both = state.items.unionByName(fresh, allowMissingColumns=True)
         values = [c for c in columns if c not in ITEM_FIELDS] + [ITEM_FLAG, ORD]
-        items = first_per_group(both, list(ITEM_FIELDS), F.col(ORD), values)
-        notices = _mark(state.notices, done, [NOTICE_KEY], flag)
-        return replace(state, items=persist(items.select(*columns, ITEM_FLAG, ORD), "items"),
-                       notices=persist(notices, "notices"))
+        items = persist(first_per_group(both, list(ITEM_FIELDS), F.col(ORD), values).select(
+            *columns, ITEM_FLAG, ORD), "items")
+        return _with_notice_flag(replace(state, items=items), done, flag, deferred)
     if stage == "files":
         pairs, columns = widened(state.files, recs, FILE_FIELDS, PARENT_KEYS)
         fresh = recs.select(*PARENT_KEYS, *[J.text("rec", k).alias(c) for k, c in pairs],
                             F.lit(False).alias(FILE_FLAG), fetched_ord(newest_first=True).alias(ORD))
         both = state.files.unionByName(fresh, allowMissingColumns=True)
         values = [c for c in columns if c not in (NOTICE_KEY, "url")] + [FILE_FLAG, ORD]
-        files = first_per_group(both, [NOTICE_KEY, "url"], F.col(ORD), values)
-        notices = _mark(state.notices, done, [NOTICE_KEY], flag)
-        return replace(state, files=persist(files.select(*columns, FILE_FLAG, ORD), "files"),
-                       notices=persist(notices, "notices"))
+        files = persist(first_per_group(both, [NOTICE_KEY, "url"], F.col(ORD), values).select(
+            *columns, FILE_FLAG, ORD), "files")
+        return _with_notice_flag(replace(state, files=files), done, flag, deferred)
     if stage == "results":
         stamped = (NOTICE_KEY, "numero_item")
         pairs, columns = widened(state.results, recs, RESULT_FIELDS, stamped)
@@ -438,6 +442,25 @@ def apply_parsed(state: HarvestState, stage: str, parsed: DataFrame) -> HarvestS
     raise ValueError(f"unknown stage {stage!r}")
 
 
+def _with_notice_flag(state: HarvestState, done: DataFrame, flag: str,
+                      deferred: dict[str, DataFrame] | None) -> HarvestState:
+    if deferred is not None:
+        deferred[flag] = done
+        return state
+    return replace(state, notices=persist(_mark(state.notices, done, [NOTICE_KEY], flag), "notices"))
+
+
+def apply_deferred(state: HarvestState, deferred: dict[str, DataFrame]) -> HarvestState:
+    """Set every deferred notice flag in one rewrite of the notice table."""
+    if not deferred:
+        return state
+    notices = state.notices
+    for flag, done in deferred.items():
+        notices = _mark(notices, done, [NOTICE_KEY], flag)
+    deferred.clear()
+    return replace(state, notices=persist(notices, "notices"))
+
+
 def archive_candidates(state: HarvestState) -> DataFrame:
     """File rows whose title names an archive and that were not inspected."""
     return state.files.where(archive_kind("titulo").isNotNull() & ~F.col(FILE_FLAG)).select(NOTICE_KEY, "url",
@@ -454,8 +477,10 @@ def inspect_archives(state: HarvestState, downloads: DataFrame) -> HarvestState:
     return replace(state, files=persist(files.select(*state.files.columns), "files"))
 
 
-def run_stage(state: HarvestState, stage: str, source) -> tuple[HarvestState, StageOutcome]:
-    """Request a stage's pending parents from ``source`` and apply the answers."""
+def run_stage(state: HarvestState, stage: str, source,
+              deferred: dict[str, DataFrame] | None = None) -> tuple[HarvestState, StageOutcome]:
+    """Request a stage's pending parents from ``source`` and apply the answers
+    (notice flags kept in ``deferred`` when given, see :func:`apply_parsed`)."""
     if stage == "archives":
         parents = archive_candidates(state)
         before = state.files.where(F.col(FILE_FLAG)).select(NOTICE_KEY, "url")
@@ -466,7 +491,7 @@ def run_stage(state: HarvestState, stage: str, source) -> tuple[HarvestState, St
     parents = pending_parents(state, stage)
     parsed = parse_responses(source.responses(stage, parents), stage)
     table = {"items": "items", "files": "files", "results": "results"}[stage]
-    new_state = apply_parsed(state, stage, parsed)
+    new_state = apply_parsed(state, stage, parsed, deferred)
     done = parsed.where("done").select(*LOG_PARENT[stage]).distinct()
     return new_state, StageOutcome(stage, parents, done, _row_delta(getattr(new_state, table), getattr(state, table)))
 
@@ -548,8 +573,12 @@ def harvest(state: HarvestState, source, run_id: int, folder: str, search: bool
     it was saved."""
     if search:
         state = merge_search(state, source.search())
+    # Results read only the items' flags and files only the file-list flag,
+    # so both notice flags can be set together after the three stages.
+    deferred: dict[str, DataFrame] = {}
     for stage in CHILD_STAGES:
-        state, _ = run_stage(state, stage, source)
+        state, _ = run_stage(state, stage, source, deferred)
+    state = apply_deferred(state, deferred)
     if archives:
         state, _ = run_stage(state, "archives", source)
     return state, save_state(state, folder, run_id)
