@@ -124,7 +124,9 @@ def no_sleep(seconds: float) -> None:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """The current instant, zone-aware, so it is stored correctly whatever
+    the session time zone."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def fetch_one(request: dict, transport: Callable, policy: RetryPolicy, sleep: Callable[[float], None],

@@ -120,3 +120,17 @@ def test_http_transport_caps_the_body():
     assert t._read(io.BytesIO(b"1234")) == b"1234"
     with pytest.raises(FX.ResponseTooLarge):
         t._read(io.BytesIO(b"12345"))
+
+
+def test_fetch_time_is_the_current_instant_in_any_session_zone(spark):
+    import datetime as dt
+
+    requests = spark.createDataFrame([("a",)], "url string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        got = FX.fetch_json(requests, Scripted({"a": [(200, b"[]")]})).selectExpr(
+            "unix_timestamp(fetched_at) as t").first().t
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert abs(got - dt.datetime.now(dt.timezone.utc).timestamp()) < 120
