@@ -163,26 +163,36 @@ def _saved_responses(spark: SparkSession, run: ResumableRun, stage: str) -> Data
 
 
 # The tables each stage changes; the others stay where they were written.
-CHANGED = {"items": ("notices", "items"), "results": ("items", "results"), "files": ("notices", "files")}
+# Notice flags are deferred to the last stage, so the wide notice table is
+# rewritten once per run.
+CHANGED = {"items": ("items",), "results": ("items", "results"), "files": ("notices", "files")}
+DONE_PREFIX = "done:"
 
 
 def _write_state(spark: SparkSession, run: ResumableRun, stage: str, state: H.HarvestState,
-                 manifest: dict[str, str] | None) -> tuple[H.HarvestState, dict[str, str]]:
-    """Save the tables the stage changed (all four the first time) and a
-    manifest of where each table lives; the manifest, written last, marks
-    the stage as done."""
-    written = dict(manifest or {})
+                 manifest: dict[str, str] | None, deferred: dict[str, DataFrame]) -> tuple[H.HarvestState, dict[str, str]]:
+    """Save the tables the stage changed (all four the first time), the done
+    keys of deferred notice flags, and a manifest of where each lives; the
+    manifest, written last, marks the stage as done."""
+    written = {k: v for k, v in (manifest or {}).items() if not k.startswith(DONE_PREFIX)}
     for name, df in state.tables().items():
         if manifest is None or name in CHANGED[stage]:
             path = run.path("state", stage, name)
             df.write.mode("overwrite").parquet(path)
             written[name] = path
-    rows = [(name, written[name]) for name in TABLES]
-    spark.createDataFrame(rows, "table_name string, path string").coalesce(1).write.mode("overwrite").parquet(
-        run.path("state", stage, "manifest"))
+    for flag, done in deferred.items():
+        path = run.path("state", stage, f"done_{flag}")
+        done.write.mode("overwrite").parquet(path)
+        written[DONE_PREFIX + flag] = path
+    spark.createDataFrame(sorted(written.items()), "table_name string, path string").coalesce(1).write.mode(
+        "overwrite").parquet(run.path("state", stage, "manifest"))
     return _tables(spark, written), written
 
 
+def _deferred(spark: SparkSession, manifest: dict[str, str]) -> dict[str, DataFrame]:
+    return {k[len(DONE_PREFIX):]: spark.read.parquet(v) for k, v in manifest.items() if k.startswith(DONE_PREFIX)}
+
+
 def _tables(spark: SparkSession, paths: dict[str, str]) -> H.HarvestState:
     return H.HarvestState(**{name: spark.read.parquet(paths[name]) for name in TABLES})
 
@@ -211,19 +221,21 @@ def sliced_expansion(spark: SparkSession, state: H.HarvestState, source, run: Re
     calling again with the same ``run`` and state resumes.
     """
     budget = {"left": stop_after_slices}
-    manifest = None
+    manifest, deferred = None, {}
     for stage in STAGES:
         done = _read_state(spark, run, stage)
         if done is not None:
             manifest = done
-            state = _tables(spark, manifest)
+            state, deferred = _tables(spark, manifest), _deferred(spark, manifest)
             continue
         figures = _write_plan(spark, run, stage, state, slice_rows, max_slices)
         _run_slices(spark, run, stage, state, source, figures, budget)
         responses = _saved_responses(spark, run, stage)
         if responses is not None:
-            state = H.expand(state, stage, responses)
-        state, manifest = _write_state(spark, run, stage, state, manifest)
+            state = H.apply_parsed(state, stage, H.parse_responses(responses, stage), deferred)
+        if stage == STAGES[-1]:
+            state = H.apply_deferred(state, deferred)
+        state, manifest = _write_state(spark, run, stage, state, manifest, deferred)
     return state
 
 
