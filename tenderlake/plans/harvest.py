@@ -631,11 +631,15 @@ def rounds_until_no_pending(spark: SparkSession, state: HarvestState, source,
     """
     report = new_location(spark, "rounds")
     for round_no in range(1, max_rounds + 1):
-        rows = []
-        for stage in (*CHILD_STAGES, "archives"):
-            state, outcome = run_stage(state, stage, source)
-            rows.append(outcome_row(round_no, outcome, state))
-        figures = reduce(lambda a, b: a.unionByName(b), rows)
+        outcomes, deferred = [], {}
+        for stage in CHILD_STAGES:
+            state, outcome = run_stage(state, stage, source, deferred)
+            outcomes.append(outcome)
+        state = apply_deferred(state, deferred)
+        state, outcome = run_stage(state, "archives", source)
+        outcomes.append(outcome)
+        # Parents still pending are counted once the round is over.
+        figures = reduce(lambda a, b: a.unionByName(b), [outcome_row(round_no, o, state) for o in outcomes])
         figures.write.parquet(f"{report}/round={round_no}")
         changed = spark.read.parquet(f"{report}/round={round_no}").agg(
             F.sum(F.col("completed") + F.col("added"))).first()[0]
