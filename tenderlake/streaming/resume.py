@@ -14,8 +14,9 @@ all saved responses with the same ordered merges as the one-pass harvest, so
 the final tables do not depend on where the run stopped or how often.
 
 With recorded responses, the response log is laid out once by the same slice
-hash (``partitionBy('slice')``), so a micro-batch reads only its own slice's
-part of the log instead of scanning the whole log for every slice.
+hash (``partitionBy('slice')``, without a shuffle), so a micro-batch reads
+only its own slice's part of the log instead of scanning the whole log for
+every slice.
 """
 
 from __future__ import annotations
@@ -99,9 +100,12 @@ def _write_plan(spark: SparkSession, run: ResumableRun, stage: str, state: H.Har
 
 
 def _layout_log(spark: SparkSession, run: ResumableRun, stage: str, log: DataFrame, n: int) -> str:
+    """The response log written once by slice. Each task writes its own rows
+    into the slice folders, so nothing is shuffled and a key holding a large
+    share of the log does not land in one task."""
     path = run.path("log", stage)
     if not _complete(spark, path):
-        (log.withColumn(SLICE, slice_of(log_key(stage), n)).repartition(n, SLICE)
+        (log.withColumn(SLICE, slice_of(log_key(stage), n))
          .write.mode("overwrite").partitionBy(SLICE).parquet(path))
     return path
 
