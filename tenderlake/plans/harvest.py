@@ -18,7 +18,12 @@ running twice.
 A parent is marked done only when one of its own responses completed
 (``ok`` or ``empty``): failed, malformed and never-answered requests stay
 pending for the next run, and parents with an incomplete key are never
-requested.
+requested. Within a run both notice flags are set together after the child
+stages, so the wide notice table is rewritten once.
+
+Tables hold the known fields of each record kind plus every other payload
+field seen so far (new fields become new columns, older rows hold null
+there); rows are identified by the known fields only.
 """
 
 from __future__ import annotations
