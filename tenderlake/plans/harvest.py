@@ -541,15 +541,22 @@ class SavedRun:
     results: str
 
 
-def save_state(state: HarvestState, folder: str, batch_id: int | str) -> SavedRun:
+def save_state(state: HarvestState, folder: str, batch_id: int | str, results_base: str | None = None) -> SavedRun:
     """Save notices, items and files as headed TSV snapshots (flags as
-    ``True``/``False``) and the results as this run's batch of the results
-    table, each in a folder of its own."""
-    paths = SavedRun(folder, f"{folder}/notices", f"{folder}/items", f"{folder}/files", f"{folder}/results")
+    ``True``/``False``), each in a folder of its own.
+
+    Without ``results_base`` the whole results table is saved in the run's
+    folder. With it, the results table is append-only across runs: only the
+    results fetched in this run are added there as batch ``batch_id``
+    (replaced if the same batch is saved again), and the table is the union
+    of all batches by column name."""
+    results = results_base or f"{folder}/results"
+    paths = SavedRun(folder, f"{folder}/notices", f"{folder}/items", f"{folder}/files", results)
     tsv.tsv_snapshot(state.notices.drop(ORD), paths.notices)
     tsv.tsv_snapshot(state.items.drop(ORD), paths.items)
     tsv.tsv_snapshot(state.files.drop(ORD), paths.files)
-    tsv.tsv_append(state.results.drop(ORD), paths.results, batch_id)
+    rows = state.results if results_base is None else state.results.where(F.col(f"{ORD}.s") == 1)
+    tsv.tsv_append(rows.drop(ORD), paths.results, batch_id)
     return paths
 
 
@@ -573,9 +580,9 @@ CHILD_STAGES = ("items", "results", "files")
 
 
 def harvest(state: HarvestState, source, run_id: int, folder: str, search: bool = True,
-            archives: bool = True) -> tuple[HarvestState, SavedRun]:
+            archives: bool = True, results_base: str | None = None) -> tuple[HarvestState, SavedRun]:
     """One incremental run over ``source``; returns the final state and where
-    it was saved."""
+    it was saved (see :func:`save_state` for ``results_base``)."""
     if search:
         state = merge_search(state, source.search())
     # Results read only the items' flags and files only the file-list flag,
@@ -586,7 +593,7 @@ def harvest(state: HarvestState, source, run_id: int, folder: str, search: bool
     state = apply_deferred(state, deferred)
     if archives:
         state, _ = run_stage(state, "archives", source)
-    return state, save_state(state, folder, run_id)
+    return state, save_state(state, folder, run_id, results_base)
 
 
 def harvest_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -173,3 +173,25 @@ def test_live_sliced_run_resumes_after_stops(spark):
     for name, df in whole.tables().items():
         assert sorted(map(tuple, df.drop(H.ORD).collect()), key=repr) == sorted(
             map(tuple, getattr(resumed, name).drop(H.ORD).collect()), key=repr), name
+
+
+def test_results_appended_across_runs_once_per_batch(spark):
+    grid = FX.search_grid(spark, orders=("data",), doc_types=("edital",), first_page=1, last_page=3, page_size=2,
+                          base_url=BASE)
+
+    def source(run_id):
+        return H.LiveSource(run_id=run_id, transport=FakeApi(), download_transport=FakeApi(), base_url=BASE,
+                            max_connections=4, search_grid=grid)
+
+    shared = tempfile.mkdtemp(prefix="results-") + "/results"
+    first, saved = H.harvest(empty_state(spark), source(202507), 202507, tempfile.mkdtemp(prefix="r1-") + "/run",
+                             results_base=shared)
+    loaded = H.state_from_saved(spark, saved)
+    assert loaded.results.count() == 1
+    second, _ = H.harvest(loaded, source(202508), 202508, tempfile.mkdtemp(prefix="r2-") + "/run",
+                          results_base=shared)
+    # The second run fetched no new results, so its batch is empty and the
+    # shared table still holds the one result once.
+    assert H.state_from_saved(spark, saved).results.count() == 1
+    H.save_state(second, tempfile.mkdtemp(prefix="r3-") + "/run", 202508, results_base=shared)
+    assert H.state_from_saved(spark, saved).results.count() == 1
