@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions import json as J
 from tenderlake.functions.text import archive_kind, fold_text, title_extension
-from tenderlake.functions.keys import NOTICE_KEY
+from tenderlake.functions.keys import NOTICE_KEY, PARENT_KEYS
 from tenderlake.operators.merge import first_per_group
 from tenderlake.operators.records import file_records, stamped_records
 from tenderlake.operators.responses import response_records, valid_responses
@@ -101,21 +101,30 @@ def item_counts_per_notice(item_log: DataFrame) -> DataFrame:
     )
 
 
-def new_notices_with_item_counts(notice_store: DataFrame, hits: DataFrame, items: DataFrame,
-                                 item_log: DataFrame) -> DataFrame:
-    """Notices found by search and absent from the store, with their item
-    count (distinct item rows) and whether any item response completed.
+def item_figures_per_notice(item_log: DataFrame) -> DataFrame:
+    """Per notice key, from one parse of the item responses: ``items``, the
+    distinct item records (equal keys and payload text count once), and
+    ``has_response``, whether any response completed (an empty one too)."""
+    ok = item_log.where((F.col("http_status") == 200) & F.col("body").isNotNull())
+    parsed = ok.select(*PARENT_KEYS, J.parse("body").alias("_v"))
+    recs = J.records("_v", "items")
+    usable = F.col("_v").isNotNull() & recs.isNotNull()
+    rows = parsed.select(*PARENT_KEYS, usable.alias("done"), F.explode_outer(F.when(usable, recs)).alias("rec"))
+    payload = J.payload_identity("rec", exclude=PARENT_KEYS)
+    item = F.when(J.is_object("rec"), F.struct("orgao_cnpj", "ano", "numero_sequencial", payload.alias("p")))
+    return rows.groupBy(NOTICE_KEY).agg(
+        F.count_distinct(item).alias("items"), F.max("done").alias("has_response"))
+
 
-    ``items`` is the distinct item table of :func:`unnest_item_responses`."""
+def new_notices_with_item_counts(notice_store: DataFrame, hits: DataFrame, item_log: DataFrame) -> DataFrame:
+    """Notices found by search and absent from the store, with their item
+    count (distinct item rows) and whether any item response completed."""
     stored = notice_store.select(NOTICE_KEY).where(F.col(NOTICE_KEY).isNotNull()).distinct()
     new = hits.select(NOTICE_KEY).where(F.col(NOTICE_KEY).isNotNull()).distinct().join(stored, NOTICE_KEY, "left_anti")
-    counts = items.groupBy(NOTICE_KEY).agg(F.count(F.lit(1)).alias("items"))
-    answered = valid_responses(item_log, "items").select(NOTICE_KEY).distinct().withColumn("has_response", F.lit(True))
-    return (
-        new.join(counts, NOTICE_KEY, "left").join(answered, NOTICE_KEY, "left")
-        .select(NOTICE_KEY, F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
-                F.coalesce("has_response", F.lit(False)).alias("has_response"))
-    )
+    figures = item_figures_per_notice(item_log)
+    return new.join(figures, NOTICE_KEY, "left").select(
+        NOTICE_KEY, F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
+        F.coalesce("has_response", F.lit(False)).alias("has_response"))
 
 
 def items_without_results(item_log: DataFrame, result_log: DataFrame) -> DataFrame:

@@ -113,10 +113,9 @@ def merge_search_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_notices_with_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    item_log = _table(spark, data_dir, "item_responses")
     return X.new_notices_with_item_counts(
         _table(spark, data_dir, "notice_store"), R.search_hits(_table(spark, data_dir, "search_responses")),
-        R.unnest_item_responses(item_log), item_log)
+        _table(spark, data_dir, "item_responses"))
 
 
 def upstream_edit_report(spark: SparkSession, data_dir: str) -> DataFrame:
