@@ -84,21 +84,20 @@ def top_agencies_by_items(item_log: DataFrame, k: int = 10) -> DataFrame:
 
 
 def item_counts_per_notice(item_log: DataFrame) -> DataFrame:
-    """Distinct items per notice and whether a first page came back full."""
-    valid = valid_responses(item_log, "items")
-    pages = valid.groupBy(NOTICE_KEY).agg(
-        F.max("n_records").alias("records"),
-        F.max(F.col("n_records") >= F.col("tamanho_pagina")).alias("page_full"),
-    )
-    recs = stamped_records(item_log, "items")
-    items = (
-        recs.select(NOTICE_KEY, J.text("rec", "numeroItem").alias("numeroItem"))
-        .groupBy(NOTICE_KEY).agg(F.countDistinct("numeroItem").alias("items"))
-    )
-    return pages.join(items, NOTICE_KEY, "left").select(
-        NOTICE_KEY, F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
-        F.col("records").cast("bigint").alias("records"), F.coalesce("page_full", F.lit(False)).alias("page_full"),
-    )
+    """Distinct items per notice and whether a first page came back full,
+    from one parse of the item responses and one aggregation per notice."""
+    ok = item_log.where((F.col("http_status") == 200) & F.col("body").isNotNull())
+    parsed = ok.select(NOTICE_KEY, "tamanho_pagina", J.parse("body").alias("_v"))
+    usable = parsed.select(NOTICE_KEY, "tamanho_pagina", J.records("_v", "items").alias("_recs")).where(
+        F.col("_recs").isNotNull())
+    rows = usable.select(
+        NOTICE_KEY, F.size("_recs").alias("n"), (F.size("_recs") >= F.col("tamanho_pagina")).alias("full"),
+        F.explode_outer("_recs").alias("rec"))
+    number = F.when(J.is_object("rec"), J.text("rec", "numeroItem"))
+    return rows.groupBy(NOTICE_KEY).agg(
+        F.count_distinct(number).alias("items"), F.max("n").cast("bigint").alias("records"),
+        F.coalesce(F.max("full"), F.lit(False)).alias("page_full"),
+    ).select(NOTICE_KEY, F.col("items").cast("bigint").alias("items"), "records", "page_full")
 
 
 def item_figures_per_notice(item_log: DataFrame) -> DataFrame:
