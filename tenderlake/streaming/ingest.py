@@ -111,6 +111,7 @@ HIT_SCHEMA = ("numero_controle_pncp string, run_id bigint, request_seq bigint, p
 
 
 def search_merge_batch(run: StreamRun) -> Callable[[DataFrame, int], None]:
+    """Per micro-batch: the earliest hit of each notice key in the batch."""
     values = ["run_id", "request_seq", "pos", "orgao_cnpj", "ano", "numero_sequencial", "situacao_nome"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -122,6 +123,7 @@ def search_merge_batch(run: StreamRun) -> Callable[[DataFrame, int], None]:
 
 
 def finish_search_merge(spark: SparkSession, notice_store: DataFrame, run: StreamRun) -> DataFrame:
+    """Merge the earliest hits of all batches into the saved notices."""
     hits = read_parts(spark, run.part("hits"), HIT_SCHEMA)
     merged = M.merge_search_into_store(S.notices(notice_store), hits)
     path = run.part("notices")
@@ -147,6 +149,7 @@ DONE_SCHEMA = "numero_controle_pncp string"
 
 
 def item_batch(run: StreamRun) -> Callable[[DataFrame, int], None]:
+    """Per micro-batch: fetched item rows and the notices whose item request completed."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         write_batch(M.fetched_items(batch).distinct(), run.part("items"), batch_id)
@@ -157,6 +160,7 @@ def item_batch(run: StreamRun) -> Callable[[DataFrame, int], None]:
 
 
 def finish_item_ingest(spark: SparkSession, item_store: DataFrame, notice_store: DataFrame, run: StreamRun) -> DataFrame:
+    """Build the item table and the notices' items flag from all batch outputs."""
     fresh = read_parts(spark, run.part("items"), ITEM_SCHEMA)
     done = read_parts(spark, run.part("done"), DONE_SCHEMA).distinct().withColumn("_done", F.lit(True))
     notices = S.notices(notice_store).select(NOTICE_KEY, "detalhes_baixados")
@@ -185,6 +189,7 @@ PAIR_SCHEMA = "numero_controle_pncp string, numeroItem string"
 
 
 def result_batch(run: StreamRun) -> Callable[[DataFrame, int], None]:
+    """Per micro-batch: award results and the items whose result request completed."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         write_batch(R.unnest_result_responses(batch), run.part("results"), batch_id)
@@ -196,6 +201,7 @@ def result_batch(run: StreamRun) -> Callable[[DataFrame, int], None]:
 
 
 def finish_result_ingest(spark: SparkSession, item_store: DataFrame, run: StreamRun) -> DataFrame:
+    """Build the results table and the items' results flag from all batch outputs."""
     results = read_parts(spark, run.part("results"), RESULT_SCHEMA).distinct()
     done = read_parts(spark, run.part("done"), PAIR_SCHEMA).distinct().withColumn("_done", F.lit(True))
     items = S.saved_items(item_store).select(NOTICE_KEY, "numeroItem", S.ITEM_FLAG)
@@ -223,6 +229,7 @@ FILE_SCHEMA = ("request_id bigint, run_id bigint, request_seq bigint, pos int, n
 
 
 def file_batch(run: StreamRun) -> Callable[[DataFrame, int], None]:
+    """Per micro-batch: fetched file records and the notices whose file request completed."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         write_batch(R.file_records(batch), run.part("files"), batch_id)
@@ -233,6 +240,7 @@ def file_batch(run: StreamRun) -> Callable[[DataFrame, int], None]:
 
 
 def finish_file_ingest(spark: SparkSession, file_store: DataFrame, notice_store: DataFrame, run: StreamRun) -> DataFrame:
+    """Build the file table and the notices' file-list flag from all batch outputs."""
     fresh = read_parts(spark, run.part("files"), FILE_SCHEMA)
     done = read_parts(spark, run.part("done"), DONE_SCHEMA).distinct().withColumn("_done", F.lit(True))
     notices = S.notices(notice_store).select(NOTICE_KEY, "documentos_baixados")
@@ -256,6 +264,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, run: StreamRun | None
 # Archive listing
 
 def archive_batch(run: StreamRun) -> Callable[[DataFrame, int], None]:
+    """Per micro-batch: the listing of each download, made next to its bytes."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(A.listing_rows(batch), run.part("listing"), batch_id)
 
@@ -263,6 +272,7 @@ def archive_batch(run: StreamRun) -> Callable[[DataFrame, int], None]:
 
 
 def finish_archive_listing(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """One listing per download from all batch outputs."""
     listing = read_parts(spark, run.part("listing"), A.LISTING_SCHEMA).distinct()
     out = listing.select("download_id", NOTICE_KEY, "url", "archive_kind", "status", "members")
     out.write.mode("overwrite").parquet(run.part("listing_table"))

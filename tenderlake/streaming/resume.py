@@ -41,14 +41,17 @@ TABLES = ("notices", "items", "results", "files")
 
 
 def parent_key(stage: str) -> list[str]:
+    """Key columns of a stage's parents in the state tables."""
     return [NOTICE_KEY, "numeroItem"] if stage == "results" else [NOTICE_KEY]
 
 
 def log_key(stage: str) -> list[str]:
+    """The same key columns as named in the stage's response log."""
     return [NOTICE_KEY, "numero_item"] if stage == "results" else [NOTICE_KEY]
 
 
 def slice_of(cols: list[str], n: int):
+    """Slice number of a row: a hash of its key, modulo ``n``."""
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(n)).cast("int")
 
 
