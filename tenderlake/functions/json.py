@@ -36,6 +36,7 @@ def field(v: Column | str, name: str) -> Column:
 
 
 def is_object(v: Column | str) -> Column:
+    """True when the variant value is a JSON object."""
     return F.try_variant_get(_col(v), "$", "struct<>").isNotNull()
 
 
@@ -55,6 +56,7 @@ def child_records(v: Column | str) -> Column:
 
 
 def records(v: Column | str, stage: str) -> Column:
+    """The records array of a response body for a stage (search or child)."""
     return search_records(v) if stage == "search" else child_records(v)
 
 
@@ -106,6 +108,7 @@ def boolean(v: Column | str, name: str) -> Column:
 
 
 def is_true(v: Column | str, name: str) -> Column:
+    """True only when the field holds JSON ``true``."""
     return F.coalesce(boolean(v, name), F.lit(False))
 
 

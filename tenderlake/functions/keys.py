@@ -25,6 +25,7 @@ def missing_fields(names: tuple[str, ...] | list[str]) -> Column:
 
 
 def complete(names: tuple[str, ...] | list[str]) -> Column:
+    """True when none of the named columns is null or empty."""
     cond = F.lit(True)
     for n in names:
         cond = cond & ~is_missing(n)
@@ -32,6 +33,7 @@ def complete(names: tuple[str, ...] | list[str]) -> Column:
 
 
 def purchase_path(base_url: str = "") -> Column:
+    """Address of a notice (purchase) from its agency, year and sequence number."""
     return F.concat(
         F.lit(base_url + API_PREFIX), F.col("orgao_cnpj"), F.lit("/compras/"),
         F.col("ano"), F.lit("/"), F.col("numero_sequencial"),

@@ -164,11 +164,13 @@ def apply_inspection(files: DataFrame, listing: DataFrame, flag: str = FILE_FLAG
 
 
 def enrich_file_titles(file_store: DataFrame, listing: DataFrame) -> DataFrame:
+    """Saved file rows after writing the latest ZIP listings back: title and flag per ``line_no``."""
     files = file_store.select("line_no", NOTICE_KEY, "url", "titulo", parse_flag(FILE_FLAG).alias(FILE_FLAG))
     return apply_inspection(files, listing).select("line_no", "titulo", FILE_FLAG)
 
 
 def archive_outcomes(listing: DataFrame) -> DataFrame:
+    """Downloads, member names and bytes per archive kind and listing status."""
     return listing.groupBy("archive_kind", "status").agg(
         F.count(F.lit(1)).alias("downloads"),
         F.coalesce(F.sum(F.when(F.col("status") == "ok", F.size("members"))), F.lit(0)).cast("bigint").alias("members"),

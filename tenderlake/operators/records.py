@@ -38,6 +38,7 @@ def search_hits(log: DataFrame, fields: tuple[str, ...] = ("title", "situacao_no
 
 
 def unnest_search_hits(log: DataFrame) -> DataFrame:
+    """Search hits with their order columns, keys, title, value, status and document type."""
     cols = ["request_id", "run_id", "request_seq", "pos", *PARENT_KEYS, "title", "valor_global",
             "situacao_nome", "document_type"]
     return search_hits(log).select(*cols)

@@ -169,6 +169,7 @@ def notice_award_rollup(item_log: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def pending_backlog_by_agency(notice_store: DataFrame) -> DataFrame:
+    """Per agency: kept notices and those still waiting for items or file lists."""
     kept = notices(notice_store).where(F.col(NOTICE_KEY).isNotNull())
     items_flag, files_flag = NOTICE_FLAGS
     return kept.groupBy("orgao_cnpj").agg(

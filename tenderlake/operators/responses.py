@@ -21,10 +21,12 @@ PENDING_STATUSES = ("failed", "malformed")
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Union by column name; columns missing on one side are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def failed_request() -> Column:
+    """True for a request without HTTP 200 or without a body."""
     return F.col("http_status").isNull() | (F.col("http_status") != 200) | F.col("body").isNull()
 
 

@@ -36,6 +36,7 @@ def notices(store: DataFrame) -> DataFrame:
 
 
 def load_notice_store(store: DataFrame) -> DataFrame:
+    """Saved notices, last copy per key, with the main columns and both flags as booleans."""
     cols = [NOTICE_KEY, "orgao_cnpj", "ano", "numero_sequencial", "title", "situacao_nome", "valor_global",
             "line_no", *NOTICE_FLAGS]
     return notices(store).select(*cols)

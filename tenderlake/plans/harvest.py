@@ -77,10 +77,12 @@ def _ord(s: int, a: Column, b: Column, c: Column) -> Column:
 
 
 def saved_ord() -> Column:
+    """Order of a saved row: before every fetched row, in file order."""
     return _ord(0, F.col("line_no"), F.lit(0), F.lit(0))
 
 
 def fetched_ord(newest_first: bool = False) -> Column:
+    """Order of a fetched row: by run, request and position (newest run first if asked)."""
     if newest_first:
         return _ord(1, -F.col("run_id"), -F.col("request_seq"), F.col("pos"))
     return _ord(1, F.col("run_id"), F.col("request_seq"), F.col("pos"))
@@ -161,6 +163,8 @@ def widened(state_table: DataFrame, recs: DataFrame, base: tuple[str, ...],
 
 @dataclass(frozen=True)
 class HarvestState:
+    """The four working tables of a harvest, flags as booleans, with ``_ord``."""
+
     notices: DataFrame
     items: DataFrame
     results: DataFrame
@@ -211,6 +215,7 @@ def load_state(notice_store: DataFrame, item_store: DataFrame, file_store: DataF
 
 
 def load_saved_state(spark: SparkSession, data_dir: str) -> HarvestState:
+    """Working state from the saved tables in a data folder."""
     return load_state(read_table(spark, data_dir, "notice_store"), read_table(spark, data_dir, "item_store"),
                       read_table(spark, data_dir, "file_store"))
 
@@ -246,6 +251,7 @@ class RecordedSource:
 
 
 def recorded_source(spark: SparkSession, data_dir: str) -> RecordedSource:
+    """A source answering from the recorded response logs and downloads of a data folder."""
     logs = {stage: read_table(spark, data_dir, name) for stage, name in LOG_TABLES.items()}
     return RecordedSource(logs, read_table(spark, data_dir, "archive_downloads"))
 
@@ -534,6 +540,8 @@ def outcome_row(round_no: int, outcome: StageOutcome, state: HarvestState) -> Da
 
 @dataclass(frozen=True)
 class SavedRun:
+    """Where a run saved its tables: one TSV folder per table."""
+
     folder: str
     notices: str
     items: str

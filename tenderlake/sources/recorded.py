@@ -26,6 +26,7 @@ LOG_TABLES = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a named table in a data folder: ``<name>.parquet`` when present, else ``<name>``."""
     base = data_dir.rstrip("/")
     candidate = f"{base}/{name}.parquet"
     if "://" in base or os.path.exists(candidate):

@@ -30,11 +30,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system (local, HDFS or object store)."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The sub-folders of a path, sorted; none when the path is absent."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -97,6 +99,7 @@ def tsv_append(df: DataFrame, base: str, batch_id: int | str) -> str:
 
 
 def tsv_snapshot_overwrite(df: DataFrame, path: str) -> None:
+    """Write ``df`` as headed TSV, replacing the folder (used for replayable batches)."""
     as_text(df).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
