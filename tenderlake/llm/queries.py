@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm import phrase_index, quality_model
+from tenderlake.llm import phrase_index, quality_model, token_files
 from tenderlake.sources.recorded import read_table
 
 
@@ -34,3 +36,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
         phrase_index.contaminated().alias("contaminated"),
     )
+
+
+def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document, write the ids to compressed files, and read back what they hold."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_files.summary(spark, token_files.write(read_table(spark, data_dir, "documents"), tokenizer, end_id=2))
