@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm import phrase_index, quality_model, token_files
+from tenderlake.llm import line_dedup, mixing, phrase_index, quality_model, token_files
 from tenderlake.sources.recorded import read_table
 
+#: Batches in which the files of a table are added to the line store.
+LINE_BATCHES = 5
+#: Weights of the sources in code point order, repeating.
+MIX_WEIGHTS = (3, 1, 2)
+
 
 def _fold(parts: int) -> Column:
     """A fixed part number of each document, from the checksum of its id."""
@@ -42,3 +48,21 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, write the ids to compressed files, and read back what they hold."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_files.summary(spark, token_files.write(read_table(spark, data_dir, "documents"), tokenizer, end_id=2))
+
+
+def common_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop lines that ten documents or more share; the table's files arrive in batches."""
+    documents = read_table(spark, data_dir, "documents")
+    files = sorted(map(unquote, documents.inputFiles()))
+    size = -(-len(files) // LINE_BATCHES)
+    batches = (spark.read.schema(documents.schema).parquet(*files[k : k + size]) for k in range(0, len(files), size))
+    kept = line_dedup.deduplicate(batches, least_documents=10)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources by weights 3, 1, 2 and so on takes from each document."""
+    weight = F.element_at(F.array(*map(F.lit, MIX_WEIGHTS)), F.col("rank") % len(MIX_WEIGHTS) + 1)
+    scheduled = mixing.schedule(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"), weight)
+    taken = mixing.words_taken(0) + mixing.words_taken(1)
+    return scheduled.select("row.doc_id", "size", "source_size", "target", taken.alias("taken"))
