@@ -22,7 +22,7 @@ from tenderlake.llm import tokens
 from tenderlake.llm.batches import map_batches, written
 
 #: Bytes of text whose postings make one row of the index; a longer document is a row of its own.
-SHARD_BYTES = 1 << 21
+SHARD_BYTES = 1 << 20
 #: Words of test phrases that are searched for in one pass over the index.
 BLOCK_WORDS = 1_000_000
 

@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm import line_dedup, mixing, phrase_index, quality_model, token_files
+from tenderlake.llm import line_dedup, mixing, near_dedup, phrase_index, quality_model, token_files
 from tenderlake.sources.recorded import read_table
 
 #: Batches in which the files of a table are added to the line store.
@@ -66,3 +66,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     scheduled = mixing.schedule(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"), weight)
     taken = mixing.words_taken(0) + mixing.words_taken(1)
     return scheduled.select("row.doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose sets of five-word shingles are alike by 75 per cent or more."""
+    return near_dedup.group(read_table(spark, data_dir, "documents"), similarity_percent=75, words=5)
