@@ -218,12 +218,18 @@ def group(documents: DataFrame, similarity_percent: int = 75, words: int = 5) ->
     likely = connected(map_batches(by_group(leaves), _alike(similarity_percent / 100), "a bigint, b bigint"))
     likely = written(likely.unionAll(likely.select("component", "component").distinct()).select(F.col("member").alias("set"), "component").join(sets.select("set", "sample", "n_shingles"), "set"), "candidates")
 
-    # Then the texts of each group meet once; those of large groups meet in the leaves.
+    # Then the texts of each group meet once. Those of a large group meet in the
+    # leaves, and in blocks that share a quarter of a node's sets as hubs: a set
+    # that its paths have led away from most others still meets many of them.
     sizes = likely.groupBy("component").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("all"))
     small = (F.col("sets") <= NODE_SETS) & (F.col("all") <= NODE_SHINGLES) | (F.col("sets") == 2)
     sized = likely.join(sizes, "component")
     meetings = sized.where(small).select(F.col("component").alias("meeting"), "set", "sample")
     meetings = meetings.unionAll(leaves.select(F.col("node").alias("meeting"), "set").join(sized.where(~small).select("set", "sample"), "set").select("meeting", "set", "sample"))
+    blocks = F.greatest(F.ceil(F.col("sets") * 4 / (NODE_SETS * 3)), F.ceil(F.col("all") / NODE_SHINGLES)).cast("bigint")
+    hub = F.pmod(F.xxhash64("set", F.lit("hub")), F.ceil(F.col("sets") * 4 / NODE_SETS).cast("bigint")) == 0
+    block = F.explode(F.when(hub, F.sequence(F.lit(0).cast("bigint"), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("set"), blocks))))
+    meetings = meetings.unionAll(sized.where(~small).select("component", "set", "sample", block.alias("block")).select(F.xxhash64("component", "block").alias("meeting"), "set", "sample"))
     wanted = meetings.select("meeting", "set", F.col("sample.doc_id").alias("sample_id"), F.col("sample.text_key").alias("sample_key"))
     met = wanted.join(texts, (wanted["sample_key"] == texts["text_key"]) & wanted["sample_id"].eqNullSafe(texts["doc_id"])).select("meeting", "set", "text")
     links = connected(map_batches(by_group(met), _confirmed(similarity_percent, words), "a bigint, b bigint"))
