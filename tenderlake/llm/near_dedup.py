@@ -148,35 +148,43 @@ def _confirmed(similarity_percent: int, words: int):
     return run
 
 
+def _in_blocks(large: DataFrame, name: str) -> DataFrame:
+    """Cut groups of sets into blocks that all hold the same hubs, a quarter of a node's sets.
+
+    ``large`` has the group's hash in the column ``name``, which then names the
+    block, and its numbers of ``sets`` and of ``all`` their shingles. The work
+    grows with the size of a group, not with its square.
+    """
+    blocks = F.greatest(F.ceil(F.col("sets") * 4 / (NODE_SETS * 3)), F.ceil(F.col("all") / NODE_SHINGLES)).cast("bigint")
+    hub = F.pmod(F.xxhash64("set", F.lit("hub")), F.ceil(F.col("sets") * 4 / NODE_SETS).cast("bigint")) == 0
+    block = F.when(hub, F.sequence(F.lit(0).cast("bigint"), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("set"), blocks)))
+    return large.withColumn("block", F.explode(block)).withColumn(name, F.xxhash64(name, "block"))
+
+
 def _nodes(sets: DataFrame) -> DataFrame:
     """Leaves of all trees with two sets or more: ``node``, ``set``, ``minwise``.
 
     The root of each tree takes a minwise token of its own. A node that is too
     large branches by the token that its path selects, and by a second one in a
     third of all nodes, so that a pair at the threshold has one common child on
-    average. From level to level twice as many tokens make one step. What is
-    still too large after all tokens has nearly equal sets; it is cut into
-    blocks that share the node's first set.
+    average. From level to level twice as many tokens make one step. Paths of
+    many steps lose sets, so the sets of each large child of a root also meet in
+    blocks with shared hubs. What no token can split has met its hubs there.
     """
     roots = sets.select("set", "n_shingles", F.posexplode(F.slice("minwise", 1, TREES)).alias("tree", "token"))
     rows = roots.select(F.xxhash64("tree", "token").alias("node"), "set", "n_shingles")
     leaves, step = None, 1
     while True:
-        sizes = rows.groupBy("node").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("all"), F.min("set").alias("first")).where("sets > 1")
+        sizes = rows.groupBy("node").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("all")).where("sets > 1")
         met = rows.join(sizes, "node")
         rows = written(met if leaves is not None else met.join(sets.select("set", "minwise"), "set"), "nodes")
         small = (F.col("sets") <= NODE_SETS) & (F.col("all") <= NODE_SHINGLES) | (F.col("sets") == 2)
         leaf, large = rows.where(small).select("node", "set", "minwise"), rows.where(~small)
         leaves = leaf if leaves is None else leaves.unionAll(leaf)
-        if large.isEmpty():
+        if large.isEmpty() or step > SIGNATURE:
             return leaves
-        if step >= SIGNATURE:
-            blocks = F.greatest(F.ceil(F.col("sets") / (NODE_SETS - 1)), F.ceil(F.col("all") / NODE_SHINGLES)).cast("bigint")
-            own = F.array(F.pmod(F.xxhash64("set"), blocks))
-            within = F.when(F.col("set") == F.col("first"), F.sequence(F.lit(0).cast("bigint"), blocks - 1)).otherwise(own)
-            cut = large.withColumn("block", F.explode(within))
-            return leaves.unionAll(cut.select(F.xxhash64("node", "block").alias("node"), "set", "minwise"))
-
+        if step == 1:
+            leaves = leaves.unionAll(_in_blocks(large, "node").select("node", "set", "minwise"))
         def chosen(branch: int, step: int = step) -> Column:
             places = (F.pmod(F.hash("node", F.lit(branch), F.lit(k)), F.lit(SIGNATURE)) for k in range(step))
             return F.array(*(F.get("minwise", place) for place in places))
@@ -226,10 +234,7 @@ def group(documents: DataFrame, similarity_percent: int = 75, words: int = 5) ->
     sized = likely.join(sizes, "component")
     meetings = sized.where(small).select(F.col("component").alias("meeting"), "set", "sample")
     meetings = meetings.unionAll(leaves.select(F.col("node").alias("meeting"), "set").join(sized.where(~small).select("set", "sample"), "set").select("meeting", "set", "sample"))
-    blocks = F.greatest(F.ceil(F.col("sets") * 4 / (NODE_SETS * 3)), F.ceil(F.col("all") / NODE_SHINGLES)).cast("bigint")
-    hub = F.pmod(F.xxhash64("set", F.lit("hub")), F.ceil(F.col("sets") * 4 / NODE_SETS).cast("bigint")) == 0
-    block = F.explode(F.when(hub, F.sequence(F.lit(0).cast("bigint"), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("set"), blocks))))
-    meetings = meetings.unionAll(sized.where(~small).select("component", "set", "sample", block.alias("block")).select(F.xxhash64("component", "block").alias("meeting"), "set", "sample"))
+    meetings = meetings.unionAll(_in_blocks(sized.where(~small), "component").select(F.col("component").alias("meeting"), "set", "sample"))
     wanted = meetings.select("meeting", "set", F.col("sample.doc_id").alias("sample_id"), F.col("sample.text_key").alias("sample_key"))
     met = wanted.join(texts, (wanted["sample_key"] == texts["text_key"]) & wanted["sample_id"].eqNullSafe(texts["doc_id"])).select("meeting", "set", "text")
     links = connected(map_batches(by_group(met), _confirmed(similarity_percent, words), "a bigint, b bigint"))
