@@ -48,6 +48,17 @@ class WordEncoder:
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[str]) -> list[list[int]]:
+        """Ids of words of ASCII letters, encoded many to a text, which is quicker than one by one."""
+        found: list[list[int]] = []
+        for low in range(0, len(words), 500):
+            some = words[low : low + 500]
+            whole = self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0]
+            ends = np.cumsum(np.bincount(np.array(whole.word_ids, np.int64), minlength=len(some))).tolist()
+            ids = whole.ids
+            found += [ids[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+        return found
+
     def _forget(self) -> None:
         self.parts: dict[str, list[int]] = {"": []}
         # None stands for the end of a text.
@@ -61,7 +72,10 @@ class WordEncoder:
             stem = word.rstrip(STOPS)
             split.append((stem.lower(), word[len(stem) :]) if stem.isascii() and stem.isalpha() else (word, ""))
         new = list({part for pair in split for part in pair} - self.parts.keys())
-        self.parts.update(zip(new, self._ids(new), strict=True))
+        plain = [part for part in new if part.isascii() and part.isalpha()]
+        other = [part for part in new if not (part.isascii() and part.isalpha())]
+        self.parts.update(zip(plain, self._word_ids(plain), strict=True))
+        self.parts.update(zip(other, self._ids(other), strict=True))
         ids = [self.parts[stem] + self.parts[stops] for stem, stops in split]
         self.number.update(zip(words, range(len(self.number), len(self.number) + len(words)), strict=True))
         self.at = np.concatenate([self.at, np.cumsum([len(x) for x in ids]) + self.at[-1]])
