@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterable, Iterator
@@ -41,6 +42,10 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.size = max(self.tokenizer.get_vocab_size(), end_id + 1)
         self.end_id = end_id
+        # Ids that end a word, in vocabularies that mark them.
+        mark = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        self.last = np.zeros(self.size, bool)
+        self.last[[i for token, i in self.tokenizer.get_vocab().items() if mark and token.endswith(mark)]] = True
         whole, parts = self._ids(["Some wOrds,  and\n(one) more!?"])[0], self._ids(["some", "words", ",", "and", "(one)", "more", "!?"])
         self.by_word = whole == sum(parts, [])
         self._forget()
@@ -50,12 +55,14 @@ class WordEncoder:
 
     def _word_ids(self, words: list[str]) -> list[list[int]]:
         """Ids of words of ASCII letters, encoded many to a text, which is quicker than one by one."""
+        if not self.last.any():
+            return self._ids(words)
         found: list[list[int]] = []
         for low in range(0, len(words), 500):
             some = words[low : low + 500]
             whole = self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0]
-            ends = np.cumsum(np.bincount(np.array(whole.word_ids, np.int64), minlength=len(some))).tolist()
             ids = whole.ids
+            ends = (np.flatnonzero(self.last[ids]) + 1).tolist()
             found += [ids[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
         return found
 
