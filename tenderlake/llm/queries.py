@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm import line_dedup, mixing, near_dedup, phrase_index, quality_model, token_files
+from tenderlake.llm import html_text, language_tags, line_dedup, mixing, near_dedup, phrase_index, quality_model, quality_rules, token_files, toxicity
 from tenderlake.sources.recorded import read_table
 
 #: Batches in which the files of a table are added to the line store.
@@ -60,10 +60,14 @@ def common_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def source_weight() -> Column:
+    """Weight of each source by its place in code point order."""
+    return F.element_at(F.array(*map(F.lit, MIX_WEIGHTS)), F.col("rank") % len(MIX_WEIGHTS) + 1)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all sources by weights 3, 1, 2 and so on takes from each document."""
-    weight = F.element_at(F.array(*map(F.lit, MIX_WEIGHTS)), F.col("rank") % len(MIX_WEIGHTS) + 1)
-    scheduled = mixing.schedule(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"), weight)
+    scheduled = mixing.schedule(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"), source_weight())
     taken = mixing.words_taken(0) + mixing.words_taken(1)
     return scheduled.select("row.doc_id", "size", "source_size", "target", taken.alias("taken"))
 
@@ -71,3 +75,30 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose sets of five-word shingles are alike by 75 per cent or more."""
     return near_dedup.group(read_table(spark, data_dir, "documents"), similarity_percent=75, words=5)
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts behind the quality rules and the verdict on every document."""
+    judged = quality_rules.judge(read_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "good")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labels; part 0 of 5 is held out."""
+    documents = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(_fold(5) != 0)
+    scored = toxicity.score(documents, toxicity.train(documents, labels))
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main language of every document, learnt from four fifths of the documents; part 0 of 5 is held out."""
+    documents = read_table(spark, data_dir, "documents")
+    tagged = language_tags.tag_documents(documents, language_tags.train(documents.where(_fold(5) != 0)))
+    return tagged.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read_table(spark, data_dir, "pages")
+    return html_text.page_texts(pages, html_text.train(pages)).withColumn("n_chars", F.length("text").cast("bigint"))

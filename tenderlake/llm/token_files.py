@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +56,7 @@ class WordEncoder:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _word_ids(self, words: list[str]) -> list[list[int]]:
-        """Ids of words of ASCII letters, encoded many to a text, which is quicker than one by one."""
+        """Ids of plain words, encoded many to a text, which is quicker than one by one."""
         if not self.last.any():
             return self._ids(words)
         found: list[list[int]] = []
@@ -63,6 +65,9 @@ class WordEncoder:
             whole = self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0]
             ids = whole.ids
             ends = (np.flatnonzero(self.last[ids]) + 1).tolist()
+            if len(ends) != len(some):
+                found += self._ids(some)
+                continue
             found += [ids[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
         return found
 
@@ -79,14 +84,15 @@ class WordEncoder:
             stem = word.rstrip(STOPS)
             split.append((stem.lower(), word[len(stem) :]) if stem.isascii() and stem.isalpha() else (word, ""))
         new = list({part for pair in split for part in pair} - self.parts.keys())
-        plain = [part for part in new if part.isascii() and part.isalpha()]
-        other = [part for part in new if not (part.isascii() and part.isalpha())]
+        # Letters before U+0130 stay single letters in lower case.
+        plain = [part for part in new if part.isalpha() and max(part) < "\u0130"]
+        other = list(set(new).difference(plain))
         self.parts.update(zip(plain, self._word_ids(plain), strict=True))
         self.parts.update(zip(other, self._ids(other), strict=True))
-        ids = [self.parts[stem] + self.parts[stops] for stem, stops in split]
+        ids = [self.parts[stem] + self.parts[stops] if stops else self.parts[stem] for stem, stops in split]
         self.number.update(zip(words, range(len(self.number), len(self.number) + len(words)), strict=True))
         self.at = np.concatenate([self.at, np.cumsum([len(x) for x in ids]) + self.at[-1]])
-        self.flat = np.concatenate([self.flat, np.array([i for x in ids for i in x], np.uint32)])
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.uint32)])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the offsets of the texts."""
@@ -102,7 +108,10 @@ class WordEncoder:
             ends.append(len(words))
         number = list(map(self.number.get, words))
         if None in number:
+            # The many remembered lists hold no cycles; looking for some takes a third of the time.
+            gc.disable()
             self._learn(list({word for word, known in zip(words, number, strict=True) if known is None}))
+            gc.enable()
             number = list(map(self.number.get, words))
         number = np.array(number)
         begin = self.at[number]
