@@ -1,7 +1,7 @@
 """Removal of lines that many documents share, with a store of line counts that grows by batches.
 
-The store holds runs of line keys with their document counts. A run is bucketed
-and sorted by key, so runs are merged without a shuffle. A new batch first drops
+The store holds runs of line keys with their document counts, each one dealt out
+and sorted by key. A new batch first drops
 the keys already known to be common, then adds a run of its own. When a level
 has ``FAN_IN`` runs they are compacted into one run of the next level, and keys
 that reach the threshold move to the common runs.
@@ -9,7 +9,6 @@ that reach the threshold move to the common runs.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -61,24 +60,20 @@ class LineStore:
 
     def __init__(self, spark: SparkSession, least_documents: int = 10):
         self.spark, self.least = spark, least_documents
-        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[str]] = []
         self.common: list[str] = []
 
     def _save(self, rows: DataFrame, kind: str) -> str:
-        """Write a sorted run and return the name of its table."""
-        name = f"line_{kind}_{uuid.uuid4().hex}"
-        rows.repartition(self.buckets, "key").write.bucketBy(self.buckets, "key").sortBy("key").option("path", new_location(self.spark, name)).saveAsTable(name)
-        return name
-
-    def _union(self, names: list[str]) -> DataFrame:
-        return reduce(DataFrame.unionAll, map(self.spark.table, names))
+        """Write a sorted run and return its folder."""
+        path = new_location(self.spark, f"line-{kind}")
+        rows.repartition("key").sortWithinPartitions("key").write.parquet(path)
+        return path
 
     def add(self, lines: DataFrame) -> None:
         """Count the lines of a batch of documents; a document must not be split over batches."""
         counts = lines.select("doc_id", "text_key", "key").distinct().groupBy("key").agg(F.count("*").alias("documents"))
-        for run in self.common:
-            counts = counts.join(self.spark.table(run), "key", "left_anti")
+        if self.common:
+            counts = counts.join(self.spark.read.parquet(*self.common), "key", "left_anti")
         self._put(counts, 0)
 
     def _put(self, counts: DataFrame, level: int) -> None:
@@ -92,7 +87,7 @@ class LineStore:
 
     def _merge(self, levels: list[list[str]]) -> DataFrame:
         """Sum the counts of runs and put keys at the threshold into a new common run."""
-        merged = self._union([run for level in levels for run in level]).groupBy("key").agg(F.sum("documents").alias("documents"))
+        merged = self.spark.read.parquet(*(run for level in levels for run in level)).groupBy("key").agg(F.sum("documents").alias("documents"))
         self.common.append(self._save(merged.where(F.col("documents") >= self.least).select("key"), "common"))
         return merged
 
@@ -102,7 +97,7 @@ class LineStore:
             merged = self._merge(self.levels)
             self.levels = [[], []]
             self._put(merged.where(F.col("documents") < self.least), 1)
-        return self._union(self.common).distinct() if self.common else self.spark.createDataFrame([], "key bigint")
+        return self.spark.read.parquet(*self.common).distinct() if self.common else self.spark.createDataFrame([], "key bigint")
 
 
 def drop_lines(documents: DataFrame, lines: DataFrame, common: DataFrame) -> DataFrame:
