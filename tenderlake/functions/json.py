@@ -25,9 +25,20 @@ def field_path(name: str) -> str:
     return f"$['{escaped}']"
 
 
+#: Stands behind a body while it is parsed.
+END = "<end of body>"
+
+
 def parse(body: Column | str) -> Column:
-    """Parse JSON text into a variant; null for text that is not JSON."""
-    return F.try_parse_json(_col(body))
+    """Parse JSON text into a variant; null for text that is not exactly one JSON value.
+
+    The parser ignores what follows the first value. So the body is parsed as
+    the first of two array elements, the second being a mark that only stands
+    there if the body is a single value.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit(f',"{END}"]')))
+    whole = F.try_variant_get(both, "$[1]", "string") == END
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def field(v: Column | str, name: str) -> Column:

@@ -58,7 +58,7 @@ def supplier_name_variants(results: DataFrame) -> DataFrame:
 
 def title_normalization_collisions(notice_store: DataFrame) -> DataFrame:
     """Normal forms of notice titles held by two or more distinct raw titles."""
-    kept = notices(notice_store).where(F.col(NOTICE_KEY).isNotNull() & F.col("title").isNotNull())
+    kept = notices(notice_store, "title").where(F.col(NOTICE_KEY).isNotNull() & F.col("title").isNotNull())
     titles = kept.select(NOTICE_KEY, "title").withColumn("title_norm", fold_text("title", nfc=True))
     return (
         titles.groupBy("title_norm")
@@ -170,7 +170,7 @@ def notice_award_rollup(item_log: DataFrame, results: DataFrame) -> DataFrame:
 
 def pending_backlog_by_agency(notice_store: DataFrame) -> DataFrame:
     """Per agency: kept notices and those still waiting for items or file lists."""
-    kept = notices(notice_store).where(F.col(NOTICE_KEY).isNotNull())
+    kept = notices(notice_store, "orgao_cnpj", *NOTICE_FLAGS).where(F.col(NOTICE_KEY).isNotNull())
     items_flag, files_flag = NOTICE_FLAGS
     return kept.groupBy("orgao_cnpj").agg(
         F.count(F.lit(1)).alias("notices"),
@@ -220,7 +220,7 @@ def _cents(c):
 
 def upstream_edit_report(notice_store: DataFrame, hits: DataFrame) -> DataFrame:
     """Stored notices whose newest search copy has another status or value."""
-    stored = notices(notice_store).where(F.col(NOTICE_KEY).isNotNull()).select(
+    stored = notices(notice_store, "situacao_nome", "valor_global").where(F.col(NOTICE_KEY).isNotNull()).select(
         NOTICE_KEY, F.col("situacao_nome").alias("stored_situacao"),
         F.expr("try_cast(valor_global as double)").alias("stored_valor"),
     )

@@ -169,9 +169,10 @@ def latest_response_per_url(logs: dict[str, DataFrame]) -> DataFrame:
 
 def run_month_end(run_id: Column) -> Column:
     """The first instant (UTC) after the month a ``yyyymm`` run id names."""
-    start = F.make_timestamp(F.floor(run_id / 100).cast("int"), (run_id % 100).cast("int"), F.lit(1), F.lit(0),
-                             F.lit(0), F.lit(0), F.lit("UTC"))
-    return start + F.expr("INTERVAL 1 MONTH")
+    # Counted in months before a time zone is involved.
+    month = F.floor(run_id / 100) * 12 + run_id % 100
+    return F.make_timestamp(F.floor(month / 12).cast("int"), (month % 12 + 1).cast("int"), F.lit(1), F.lit(0),
+                            F.lit(0), F.lit(0), F.lit("UTC"))
 
 
 def late_responses_by_run(logs: dict[str, DataFrame]) -> DataFrame:

@@ -30,16 +30,22 @@ def keep_last(df: DataFrame, key: str | list[str], order: str = "line_no") -> Da
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in others]).select(*df.columns)
 
 
-def notices(store: DataFrame) -> DataFrame:
-    """Last saved row per notice key with both stage flags as booleans."""
-    return keep_last(store, NOTICE_KEY).withColumns({f: parse_flag(f) for f in NOTICE_FLAGS})
+def notices(store: DataFrame, *columns: str) -> DataFrame:
+    """Last saved row per notice key with the stage flags as booleans.
+
+    Given ``columns``, only these are read and shuffled besides the key and
+    ``line_no``; without any, all are.
+    """
+    if columns:
+        store = store.select(*dict.fromkeys([NOTICE_KEY, "line_no", *columns]))
+    return keep_last(store, NOTICE_KEY).withColumns({f: parse_flag(f) for f in NOTICE_FLAGS if f in store.columns})
 
 
 def load_notice_store(store: DataFrame) -> DataFrame:
     """Saved notices, last copy per key, with the main columns and both flags as booleans."""
     cols = [NOTICE_KEY, "orgao_cnpj", "ano", "numero_sequencial", "title", "situacao_nome", "valor_global",
             "line_no", *NOTICE_FLAGS]
-    return notices(store).select(*cols)
+    return notices(store, *cols).select(*cols)
 
 
 def load_item_store(store: DataFrame) -> DataFrame:

@@ -256,7 +256,8 @@ def results_append_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(base))
     back = spark.read.option("mergeSchema", "true").parquet(base)
-    return back.select("run_id", "numero_controle_pncp", "numero_item", "sequencialResultado", "niFornecedor",
+    # Folder names carry no type: run ids come back as the narrowest number.
+    return back.select(F.col("run_id").cast("bigint").alias("run_id"), "numero_controle_pncp", "numero_item", "sequencialResultado", "niFornecedor",
                        "valorTotalHomologado")
 
 

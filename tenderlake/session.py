@@ -9,8 +9,8 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-_OWN_WORK_ROOT: dict[int, str] = {}
-_SHIPPED: set[int] = set()
+_OWN_WORK_ROOT: dict[str, str] = {}
+_SHIPPED: set[str] = set()
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 
 
@@ -22,7 +22,7 @@ def ship_package(spark: SparkSession) -> None:
     zipped once per Spark context and distributed with ``addPyFile``.
     """
     sc = spark.sparkContext
-    key = id(sc)
+    key = sc.applicationId
     if key in _SHIPPED:
         return
     folder = tempfile.mkdtemp(prefix="tenderlake-code-")
@@ -61,7 +61,7 @@ def work_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    key = id(spark.sparkContext)
+    key = spark.sparkContext.applicationId
     if key not in _OWN_WORK_ROOT:
         folder = tempfile.mkdtemp(prefix="tenderlake-")
         spark.sparkContext.setCheckpointDir(folder)

@@ -163,7 +163,7 @@ def finish_item_ingest(spark: SparkSession, item_store: DataFrame, notice_store:
     """Build the item table and the notices' items flag from all batch outputs."""
     fresh = read_parts(spark, run.part("items"), ITEM_SCHEMA)
     done = read_parts(spark, run.part("done"), DONE_SCHEMA).distinct().withColumn("_done", F.lit(True))
-    notices = S.notices(notice_store).select(NOTICE_KEY, "detalhes_baixados")
+    notices = S.notices(notice_store, "detalhes_baixados").select(NOTICE_KEY, "detalhes_baixados")
     flags = P.mark_done(notices, done, [NOTICE_KEY], "detalhes_baixados")
     flags.write.mode("overwrite").parquet(run.part("notice_flags"))
     M.items_table(item_store, fresh).write.mode("overwrite").parquet(run.part("items_table"))
@@ -243,7 +243,7 @@ def finish_file_ingest(spark: SparkSession, file_store: DataFrame, notice_store:
     """Build the file table and the notices' file-list flag from all batch outputs."""
     fresh = read_parts(spark, run.part("files"), FILE_SCHEMA)
     done = read_parts(spark, run.part("done"), DONE_SCHEMA).distinct().withColumn("_done", F.lit(True))
-    notices = S.notices(notice_store).select(NOTICE_KEY, "documentos_baixados")
+    notices = S.notices(notice_store, "documentos_baixados").select(NOTICE_KEY, "documentos_baixados")
     P.mark_done(notices, done, [NOTICE_KEY], "documentos_baixados").write.mode("overwrite").parquet(
         run.part("notice_flags"))
     M.files_table_from_records(file_store, fresh).write.mode("overwrite").parquet(run.part("files_table"))
