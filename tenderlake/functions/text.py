@@ -5,10 +5,11 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 # Title suffixes that mark an attached file as an archive, and the kind each
 # one selects. '.7z' is deliberately not among them.
@@ -63,3 +64,23 @@ def member_extension(name: Column | str) -> Column:
     name = F.col(name) if isinstance(name, str) else name
     segment = F.substring_index(name, "/", -1)
     return F.when(F.instr(segment, ".") > 0, F.lower(F.substring_index(segment, ".", -1))).otherwise(F.lit(""))
+
+
+def parse_number(c: Column | str) -> Column:
+    """Text as a double; null unless it is a plain number or one with an exponent."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), c.try_cast("double"))
+
+
+def _terms(value: str) -> list[str]:
+    bare = regex.sub(r"\p{M}+", "", unicodedata.normalize("NFD", value)).casefold()
+    return sorted(set(regex.findall(r"[\p{L}\p{N}]+", bare)))
+
+
+def _all_terms(s: pd.Series) -> pd.Series:
+    return s.map(_terms, na_action="ignore")
+
+
+def terms(c: Column | str) -> Column:
+    """The distinct words of a text, without accents and case: runs of letters and numbers."""
+    return pandas_udf(_all_terms, ArrayType(StringType()))(c)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.functions.flags import parse_flag
-from tenderlake.functions.keys import NOTICE_KEY
+from tenderlake.functions.keys import NOTICE_KEY, URL_PARTS, is_missing
 from tenderlake.functions.text import archive_kind, member_extension
 from tenderlake.operators.stores import FILE_FLAG
 
@@ -40,6 +40,13 @@ def archive_candidates(file_store: DataFrame) -> DataFrame:
     return kinds.where(F.col("archive_kind").isNotNull() & ~F.col("_inspected")).drop("_inspected")
 
 
+def archive_requests(file_store: DataFrame) -> DataFrame:
+    """Downloads still to be made: one row per notice and address, with the keys of its first saved row."""
+    pending = file_store.where(archive_kind("titulo").isNotNull() & ~parse_flag(FILE_FLAG) & ~is_missing("url"))
+    first = F.min_by(F.struct(*URL_PARTS), F.col("line_no")).alias("_first")
+    return pending.groupBy(NOTICE_KEY, "url").agg(first).select(NOTICE_KEY, "_first.*", "url")
+
+
 def _zip_names(content: bytes) -> list[str]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         return archive.namelist()

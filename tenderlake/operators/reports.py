@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions import json as J
-from tenderlake.functions.text import archive_kind, fold_text, title_extension
+from tenderlake.functions.text import archive_kind, fold_text, parse_number, title_extension
 from tenderlake.functions.keys import NOTICE_KEY, PARENT_KEYS
 from tenderlake.operators.merge import first_per_group
 from tenderlake.operators.records import file_records, stamped_records
@@ -213,7 +213,7 @@ def approx_distinct_notices_by_run(search_log: DataFrame, rsd: float = 0.02) ->
     )
 
 
-def _cents(c):
+def cents(c):
     """A value rounded to the cent; null when it does not fit a decimal."""
     return F.round(c.try_cast("decimal(38,6)"), 2)
 
@@ -222,14 +222,14 @@ def upstream_edit_report(notice_store: DataFrame, hits: DataFrame) -> DataFrame:
     """Stored notices whose newest search copy has another status or value."""
     stored = notices(notice_store, "situacao_nome", "valor_global").where(F.col(NOTICE_KEY).isNotNull()).select(
         NOTICE_KEY, F.col("situacao_nome").alias("stored_situacao"),
-        F.expr("try_cast(valor_global as double)").alias("stored_valor"),
+        parse_number("valor_global").alias("stored_valor"),
     )
     latest = hits.where(F.col(NOTICE_KEY).isNotNull()).groupBy(NOTICE_KEY).agg(
         F.max_by(F.struct("situacao_nome", "valor_global"), F.struct("run_id", "request_seq", "pos")).alias("_h")
     ).select(NOTICE_KEY, F.col("_h.situacao_nome").alias("fresh_situacao"), F.col("_h.valor_global").alias("fresh_valor"))
     both = stored.join(latest, NOTICE_KEY)
-    differs = ~F.col("stored_situacao").eqNullSafe(F.col("fresh_situacao")) | ~_cents(F.col("stored_valor")).eqNullSafe(
-        _cents(F.col("fresh_valor")))
+    differs = ~F.col("stored_situacao").eqNullSafe(F.col("fresh_situacao")) | ~cents(F.col("stored_valor")).eqNullSafe(
+        cents(F.col("fresh_valor")))
     return both.where(differs).select(NOTICE_KEY, "stored_situacao", "fresh_situacao", "stored_valor", "fresh_valor")
 
 

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.operators import archives as A
+from tenderlake.operators import exports as E
+from tenderlake.operators import history as H
 from tenderlake.operators import merge as M
+from tenderlake.operators import paging as G
 from tenderlake.operators import progress as P
 from tenderlake.operators import records as R
 from tenderlake.operators import reports as X
@@ -20,6 +23,7 @@ from tenderlake.operators import responses as Q
 from tenderlake.operators import stores as S
 from tenderlake.session import new_location
 from tenderlake.sources import tsv
+from tenderlake.sources.fetch import search_grid
 from tenderlake.sources.recorded import STAGES, read_table, response_log
 
 
@@ -169,6 +173,29 @@ def pending_backlog_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.pending_backlog_by_agency(_table(spark, data_dir, "notice_store"))
 
 
+def notice_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each notice's status and value over all sweeps."""
+    return H.notice_versions(R.search_hits(_table(spark, data_dir, "search_responses")))
+
+
+def refresh_edited_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved notices brought up to date with the sweeps, edited ones reopened, written to a new folder."""
+    hits = R.search_hits(_table(spark, data_dir, "search_responses"))
+    return _written(spark, H.refresh_edited_notices(_table(spark, data_dir, "notice_store"), hits), "refreshed_notices")
+
+
+def notice_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested document per saved notice with its items, results and files."""
+    children = {name: _table(spark, data_dir, table) for name, table in (
+        ("items", "item_store"), ("results", "result_store"), ("files", "file_store"))}
+    return E.notice_documents(_table(spark, data_dir, "notice_store"), children)
+
+
+def notice_term_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word index over saved notices and the titles of their files."""
+    return E.notice_term_index(_table(spark, data_dir, "notice_store"), _table(spark, data_dir, "file_store"))
+
+
 def title_normalization_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved notice titles that collide once case, spacing and Unicode form are ignored."""
     return X.title_normalization_collisions(_table(spark, data_dir, "notice_store"))
@@ -230,6 +257,21 @@ def item_counts_per_notice(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.item_counts_per_notice(_table(spark, data_dir, "item_responses"))
 
 
+def _item_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First pages of item lists and the further pages recorded apart from them."""
+    return _table(spark, data_dir, "item_responses").unionByName(_table(spark, data_dir, "item_pages"))
+
+
+def full_item_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items of all recorded pages per notice, and whether a page is missing."""
+    return G.full_item_lists(_item_log(spark, data_dir))
+
+
+def next_item_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next page to request for notices whose item list misses one."""
+    return G.next_item_page_requests(_item_log(spark, data_dir))
+
+
 def parent_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item records whose own key fields disagree with the notice they were fetched for."""
     return R.parent_key_conflicts(_table(spark, data_dir, "item_responses"))
@@ -366,3 +408,13 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "files": files_table_frame(spark, data_dir),
     })
 
+
+def live_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that a live run would send for the saved state."""
+    return E.live_request_table(search_grid(spark, base_url=""), *[
+        _table(spark, data_dir, name) for name in ("notice_store", "item_store", "file_store")])
+
+
+def slice_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slices planned and done per resumable run and stage."""
+    return E.slice_progress_report(_table(spark, data_dir, "slice_log"))
