@@ -94,7 +94,11 @@ def text(v: Column | str, name: str) -> Column:
     """Payload field as text: strings as is, numbers by value (integral ones as
     digits), booleans ``true``/``false``, objects and arrays as canonical JSON,
     JSON null and absent fields as null."""
-    return F.try_variant_get(_col(v), field_path(name), "string")
+    value, number_ = (F.try_variant_get(_col(v), field_path(name), t) for t in ("string", "double"))
+    # Numbers written with an exponent are doubles, whose text has a fraction even if they are whole.
+    digits = number_.try_cast("decimal(38,0)")
+    whole = value.rlike(r"^-?\d+\.(0|\d+E\d+)$") & value_type(field(v, name)).isin("FLOAT", "DOUBLE") & (digits.cast("double") == number_)
+    return F.when(whole, digits.cast("string")).otherwise(value)
 
 
 def key_text(v: Column | str, name: str) -> Column:
@@ -102,7 +106,8 @@ def key_text(v: Column | str, name: str) -> Column:
     anything else null."""
     t = value_type(field(v, name))
     keep = (t == "STRING") | t.isin(*_INTEGRAL_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
-    return F.when(keep, text(v, name))
+    value = text(v, name)
+    return F.when(keep | (t.isin("FLOAT", "DOUBLE") & value.rlike(r"^-?\d+$")), value)
 
 
 def number(v: Column | str, name: str) -> Column:
@@ -137,9 +142,10 @@ def payload_identity(v: Column | str, exclude: tuple[str, ...] = ()) -> Column:
     """A string identifying an object record by the text of its fields.
 
     Fields named in ``exclude`` (parent keys stamped over the payload) do not
-    take part; values are compared as text, so ``1`` and ``"1"`` are equal.
+    take part; values are compared as text, so ``1`` and ``"1"`` are equal, and
+    a null field equals an absent one.
     """
-    m = text_map(v)
+    m = F.map_filter(text_map(v), lambda _, value: value.isNotNull())
     if exclude:
         names = F.array(*[F.lit(n) for n in exclude])
         m = F.map_filter(m, lambda k, _: ~F.array_contains(names, k))

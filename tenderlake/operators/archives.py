@@ -11,6 +11,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,15 +24,13 @@ from tenderlake.operators.stores import FILE_FLAG
 
 # Listing statuses that count as inspected; 'unsupported' (no reader for the
 # format) leaves the file pending.
-INSPECTED_STATUSES = ("ok", "empty", "corrupt", "failed", "too_large")
+INSPECTED_STATUSES = ("ok", "empty", "corrupt", "failed")
 
 LISTING_SCHEMA = (
     "download_id bigint, run_id bigint, numero_controle_pncp string, url string, titulo string, "
     "fetched_at timestamp, archive_kind string, bytes bigint, status string, members array<string>"
 )
 
-DEFAULT_MAX_BYTES = 1 << 30
-
 
 def archive_candidates(file_store: DataFrame) -> DataFrame:
     """Saved file records whose title names an archive and that were not inspected."""
@@ -47,22 +46,22 @@ def archive_requests(file_store: DataFrame) -> DataFrame:
     return pending.groupBy(NOTICE_KEY, "url").agg(first).select(NOTICE_KEY, "_first.*", "url")
 
 
-def _zip_names(content: bytes) -> list[str]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+def _zip_names(content: BinaryIO) -> list[str]:
+    with zipfile.ZipFile(content) as archive:
         return archive.namelist()
 
 
-def _rar_names(content: bytes) -> list[str]:
+def _rar_names(content: BinaryIO) -> list[str]:
     import rarfile
 
-    with rarfile.RarFile(io.BytesIO(content)) as archive:
+    with rarfile.RarFile(content) as archive:
         return archive.namelist()
 
 
-def _7z_names(content: bytes) -> list[str]:
+def _7z_names(content: BinaryIO) -> list[str]:
     import py7zr
 
-    with py7zr.SevenZipFile(io.BytesIO(content)) as archive:
+    with py7zr.SevenZipFile(content) as archive:
         return archive.getnames()
 
 
@@ -70,23 +69,20 @@ _READERS = {"zip": _zip_names, "rar": _rar_names, "7zip": _7z_names}
 KINDS = tuple(_READERS)
 
 
-def list_members(kind: str | None, content: bytes | None, max_bytes: int = DEFAULT_MAX_BYTES) -> tuple[str, list[str] | None]:
-    """Status and member names of one downloaded archive.
+def list_members(kind: str | None, content: bytes | BinaryIO | None) -> tuple[str, list[str] | None]:
+    """Status and member names of one downloaded archive, given as bytes or as an open file.
 
-    ``failed`` without content, ``too_large`` above ``max_bytes``,
-    ``unsupported`` without a reader for the format, ``corrupt`` when the
-    reader rejects the bytes, else ``ok`` (names in the archive's own order,
-    folders included) or ``empty``.
+    ``failed`` without content, ``unsupported`` without a reader for the
+    format, ``corrupt`` when the reader rejects the bytes, else ``ok`` (names
+    in the archive's own order, folders included) or ``empty``.
     """
     if content is None:
         return "failed", None
-    if len(content) > max_bytes:
-        return "too_large", None
     reader = _READERS.get(kind or "")
     if reader is None:
         return "unsupported", None
     try:
-        names = reader(bytes(content))
+        names = reader(io.BytesIO(content) if isinstance(content, (bytes, bytearray)) else content)
     except ImportError:
         return "unsupported", None
     except Exception:
@@ -94,39 +90,27 @@ def list_members(kind: str | None, content: bytes | None, max_bytes: int = DEFAU
     return ("ok", list(names)) if names else ("empty", [])
 
 
-def _listing_batches(max_bytes: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            results = [
-                ("too_large", None) if c is None and n == n and n is not None and n > max_bytes
-                else list_members(k, c, max_bytes)
-                for k, c, n in zip(pdf["archive_kind"], pdf["content"], pdf["bytes"])
-            ]
-            out = pdf.drop(columns=["content"])
-            out["status"] = [r[0] for r in results]
-            out["members"] = [r[1] for r in results]
-            yield out
-
-    return run
-
+def _listing_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        results = [list_members(k, c) for k, c in zip(pdf["archive_kind"], pdf["content"])]
+        out = pdf.drop(columns=["content"])
+        out["status"] = [r[0] for r in results]
+        out["members"] = [r[1] for r in results]
+        yield out
 
-def listing_rows(downloads: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
-    """One listing per download row (copies still present).
 
-    Bytes over ``max_bytes`` are dropped on the JVM side, so they never
-    travel to the Python worker; such rows list as ``too_large``."""
-    size = F.length("content").cast("bigint")
+def listing_rows(downloads: DataFrame) -> DataFrame:
+    """One listing per download row (copies still present)."""
     prepared = downloads.select(
         "download_id", "run_id", NOTICE_KEY, "url", "titulo", "fetched_at",
-        archive_kind("titulo").alias("archive_kind"), size.alias("bytes"),
-        F.when(size <= F.lit(max_bytes), F.col("content")).alias("content"),
+        archive_kind("titulo").alias("archive_kind"), F.length("content").cast("bigint").alias("bytes"), "content",
     )
-    return prepared.mapInPandas(_listing_batches(max_bytes), LISTING_SCHEMA)
+    return prepared.mapInPandas(_listing_batches, LISTING_SCHEMA)
 
 
-def archive_member_listing(downloads: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
+def archive_member_listing(downloads: DataFrame) -> DataFrame:
     """One listing per ``download_id``; repeats are removed after listing."""
-    return listing_rows(downloads, max_bytes).distinct()
+    return listing_rows(downloads).distinct()
 
 
 def zip_member_rows(listing: DataFrame) -> DataFrame:

@@ -131,12 +131,13 @@ def split_responses(logs: dict[str, DataFrame], prefix_chars: int = 200) -> tupl
 
     The usable side keeps every column of the log plus ``stage`` and
     ``status``; the quarantine has ``stage, request_id, run_id, http_status,
-    reason, body_prefix``. Each request appears once on one side.
+    reason, body_prefix``, each request once. The usable side keeps recorded
+    copies, which later steps remove from the records, so no body is shuffled.
     """
     good, bad = [], []
     for stage, log in logs.items():
         classified = with_status(log, stage).withColumn("stage", F.lit(stage))
-        good.append(classified.where(F.col("done")).distinct())
+        good.append(classified.where(F.col("done")))
         bad.append(
             classified.where(~F.col("done")).select(
                 "stage", "request_id", "run_id", "http_status", F.col("status").alias("reason"),

@@ -30,6 +30,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,9 +101,6 @@ def _text_columns(df: DataFrame, fields: tuple[str, ...]) -> list[Column]:
 
 
 CONTROL = ("line_no", ORD, *NOTICE_FLAGS, ITEM_FLAG, FILE_FLAG)
-# At most this many distinct payload field names per table; only the names
-# reach the driver.
-MAX_FIELDS = 1000
 
 
 def data_columns(df: DataFrame) -> list[str]:
@@ -117,13 +115,10 @@ def saved_fields(store: DataFrame, base: tuple[str, ...]) -> list[str]:
     return [*base, *[c for c in store.columns if c not in base and c not in CONTROL and c != "batch"]]
 
 
-def record_fields(recs: DataFrame, max_fields: int = MAX_FIELDS) -> list[str]:
+def record_fields(recs: DataFrame) -> list[str]:
     """Sorted distinct top-level field names of the object records in
-    ``rec``, found with a distributed distinct."""
-    names = (recs.select(F.explode(F.map_keys(J.text_map("rec"))).alias("k")).distinct()
-             .limit(max_fields + 1).collect())
-    if len(names) > max_fields:
-        raise ValueError(f"more than {max_fields} distinct record fields")
+    ``rec``, found with a distributed distinct; only names reach the driver."""
+    names = recs.select(F.explode(F.map_keys(J.text_map("rec"))).alias("k")).distinct().collect()
     return sorted(r.k for r in names)
 
 
@@ -244,10 +239,11 @@ class RecordedSource:
         wanted = parents.select(*[F.col(k if k != "numero_item" else "numeroItem").alias(k) for k in keys])
         return rows_with_keys(log, wanted, keys)
 
-    def downloads(self, candidates: DataFrame) -> DataFrame:
+    def listings(self, candidates: DataFrame) -> DataFrame:
+        """Member listings of the recorded downloads of the candidates."""
         if self.downloads_log is None:
             raise ValueError("no recorded downloads")
-        return rows_with_keys(self.downloads_log, candidates, [NOTICE_KEY, "url"])
+        return A.listing_rows(rows_with_keys(self.downloads_log, candidates, [NOTICE_KEY, "url"])).distinct()
 
 
 def recorded_source(spark: SparkSession, data_dir: str) -> RecordedSource:
@@ -266,9 +262,8 @@ class LiveSource:
 
     def __init__(self, run_id: int, transport=None, policy: FX.RetryPolicy = FX.RetryPolicy(),
                  base_url: str = FX.DEFAULT_BASE_URL, max_connections: int = 10, page_size: int = 20,
-                 search_grid: DataFrame | None = None, download_transport=None, max_pages: int = 1):
+                 search_grid: DataFrame | None = None, download_transport=None):
         self.run_id = run_id
-        self.max_pages = max_pages
         self.transport = transport
         self.download_transport = download_transport
         self.policy = policy
@@ -292,36 +287,44 @@ class LiveSource:
         return self._fetch(self.grid, "search")
 
     def responses(self, stage: str, parents: DataFrame) -> DataFrame:
-        """Page 1 for every parent; page ``p`` up to ``max_pages`` only for
-        parents whose page ``p - 1`` came back full."""
+        """All pages of every parent's children, each page for the parents whose
+        page before it was full.
+
+        ``last_page`` marks the answer that ends a list: one with fewer records
+        than were asked for, or the same body again from an address that has no
+        pages. A parent whose next page fails has no such answer and stays pending.
+        """
         if stage == "results":
             wanted = parents.select(*PARENT_KEYS, "numeroItem", F.col("numeroItem").alias("numero_item"))
         else:
             wanted = parents.select(*PARENT_KEYS)
         keys = LOG_PARENT[stage]
+        wanted = wanted.withColumn("_before", F.lit(None).cast("bigint"))
         pages = []
-        for page in range(1, self.max_pages + 1):
+        for page in count(1):
             url = child_url(stage, self.base_url, page=page, page_size=self.page_size)
             requests = wanted.select("*", url.alias("url")).where(F.col("url").isNotNull())
             got = self._fetch(requests.drop("numeroItem"), stage, page)
-            pages.append(got)
-            if page == self.max_pages:
-                break
-            records = J.records(J.parse("body"), stage)
-            full = got.where((F.col("http_status") == 200) & (F.size(records) >= self.page_size)).select(*keys)
-            if full.count() == 0:
-                break
-            wanted = rows_with_keys(wanted, full, keys)
-        return reduce(lambda a, b: a.unionByName(b), pages)
-
-    def downloads(self, candidates: DataFrame) -> DataFrame:
-        requests = candidates.select(NOTICE_KEY, "url", "titulo").where(F.col("url").isNotNull())
-        fetched = FX.fetch_binary(requests, self.download_transport, max_connections=self.max_connections)
+            n_records, body = F.size(J.records(J.parse("body"), stage)), F.xxhash64("body")
+            last = (n_records < self.page_size) | F.coalesce(body == F.col("_before"), F.lit(False))
+            got = got.withColumn("last_page", F.coalesce(last, F.lit(False)))
+            pages.append(got.drop("_before"))
+            full = got.where((F.col("http_status") == 200) & (n_records >= self.page_size) & ~F.col("last_page"))
+            full = full.select(*keys, body.alias("_before"))
+            if full.isEmpty():
+                return reduce(lambda a, b: a.unionByName(b), pages)
+            wanted = wanted.drop("_before").join(full, keys)
+
+    def listings(self, candidates: DataFrame) -> DataFrame:
+        """Download the candidates and list their members in the same task."""
+        requests = candidates.select(NOTICE_KEY, "url", "titulo", archive_kind("titulo").alias("archive_kind"))
+        fetched = FX.fetch_listings(requests.where(F.col("url").isNotNull()), self.download_transport,
+                                    max_connections=self.max_connections)
         tagged = fetched.withColumns({
             "download_id": F.xxhash64(F.lit("download"), F.lit(self.run_id), F.col("url")),
             "run_id": F.lit(self.run_id).cast("bigint"),
         })
-        return FX.record(tagged, "downloads")
+        return FX.record(tagged, "listings")
 
 
 # Stages
@@ -382,15 +385,17 @@ def parse_responses(responses: DataFrame, stage: str) -> DataFrame:
     One row per element of each completed response's records (``rec`` set
     for object elements, null for others) and one row with a null ``rec`` for
     every response without records; ``done`` marks completed responses
-    (``ok`` or ``empty``). Children and done parents are both read from this
+    (``ok`` or ``empty``), of lists in several pages only the last one. Children and done parents are both read from this
     table, so the bodies are not parsed a second time.
     """
     keys = LOG_PARENT[stage]
     ordering = ["request_id", "run_id", "request_seq"]
-    parsed = responses.select(*keys, *ordering, failed_request().alias("_failed"), J.parse("body").alias("_v"))
+    last = F.col("last_page") if "last_page" in responses.columns else F.lit(True)
+    parsed = responses.select(*keys, *ordering, failed_request().alias("_failed"), J.parse("body").alias("_v"),
+                              last.alias("_last"))
     recs = J.records("_v", stage)
     usable = ~F.col("_failed") & F.col("_v").isNotNull() & recs.isNotNull()
-    rows = parsed.select(*keys, *ordering, usable.alias("done"),
+    rows = parsed.select(*keys, *ordering, (usable & F.col("_last")).alias("done"),
                          F.posexplode_outer(F.when(usable, recs)).alias("pos", "rec"))
     rows = rows.withColumn("rec", F.when(J.is_object("rec"), F.col("rec")))
     return persist(rows, f"parsed_{stage}")
@@ -478,12 +483,11 @@ def archive_candidates(state: HarvestState) -> DataFrame:
                                                                                            "titulo")
 
 
-def inspect_archives(state: HarvestState, downloads: DataFrame) -> HarvestState:
-    """List the members of downloaded archives and write them back: members
+def inspect_archives(state: HarvestState, listing: DataFrame) -> HarvestState:
+    """Write the listings of downloaded archives back: members
     appended to the title and the file marked inspected, also when the
     download failed or the archive is corrupt. Unsupported formats stay
     pending."""
-    listing = A.listing_rows(downloads).distinct()
     files = A.apply_inspection(state.files, listing, kinds=A.KINDS)
     return replace(state, files=persist(files.select(*state.files.columns), "files"))
 
@@ -495,7 +499,7 @@ def run_stage(state: HarvestState, stage: str, source,
     if stage == "archives":
         parents = archive_candidates(state)
         before = state.files.where(F.col(FILE_FLAG)).select(NOTICE_KEY, "url")
-        new_state = inspect_archives(state, source.downloads(parents))
+        new_state = inspect_archives(state, source.listings(parents))
         after = new_state.files.where(F.col(FILE_FLAG)).select(NOTICE_KEY, "url")
         done = after.join(before, [NOTICE_KEY, "url"], "left_anti")
         return new_state, StageOutcome(stage, parents, done, _row_delta(new_state.files, state.files))
@@ -640,8 +644,7 @@ def reload_saved(spark: SparkSession, saved: SavedRun) -> HarvestState:
     )
 
 
-def rounds_until_no_pending(spark: SparkSession, state: HarvestState, source,
-                            max_rounds: int = 10) -> tuple[HarvestState, DataFrame]:
+def rounds_until_no_pending(spark: SparkSession, state: HarvestState, source) -> tuple[HarvestState, DataFrame]:
     """Repeat rounds over ``source``, each expanding what the one before
     added, until a round completes no parent and adds no row: then nothing
     is pending or only failures and unanswered requests remain.
@@ -650,7 +653,7 @@ def rounds_until_no_pending(spark: SparkSession, state: HarvestState, source,
     requested, parents completed, rows added and parents still pending.
     """
     report = new_location(spark, "rounds")
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         outcomes, deferred = [], {}
         for stage in CHILD_STAGES:
             state, outcome = run_stage(state, stage, source, deferred)
@@ -669,9 +672,8 @@ def rounds_until_no_pending(spark: SparkSession, state: HarvestState, source,
     return state, figures
 
 
-def harvest_until_no_pending(spark: SparkSession, data_dir: str, max_rounds: int = 10) -> DataFrame:
+def harvest_until_no_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounds over the saved state and the recorded child responses until
     nothing more can be done (:func:`rounds_until_no_pending`)."""
-    _, figures = rounds_until_no_pending(spark, load_saved_state(spark, data_dir), recorded_source(spark, data_dir),
-                                         max_rounds)
+    _, figures = rounds_until_no_pending(spark, load_saved_state(spark, data_dir), recorded_source(spark, data_dir))
     return figures

@@ -20,20 +20,25 @@ once to a new folder and reads them back, and consumers deduplicate by
 from __future__ import annotations
 
 import datetime as dt
+import io
 import math
 import random
+import shutil
+import tempfile
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tenderlake.operators.archives import list_members
 from tenderlake.session import new_location
 
 # Host of the public procurement portal whose API paths the request builders
@@ -66,35 +71,31 @@ class RetryPolicy:
         return self.backoff_base * 2 ** (attempt - 1) + rng.random() * self.jitter
 
 
-class ResponseTooLarge(IOError):
-    """A response body longer than the transport accepts."""
-
-
 class HttpTransport:
     """Plain HTTP GET with ``urllib``; error statuses return their body.
 
-    Bodies longer than ``max_bytes`` raise :class:`ResponseTooLarge`, which
-    counts as a failed attempt, so one oversized answer cannot exhaust a
-    worker's memory."""
+    With ``to_disk`` a good answer is returned as an open temporary file, which
+    is gone once closed, so that a long download needs no memory."""
 
-    def __init__(self, user_agent: str = "tenderlake", accept: str = "application/json",
-                 max_bytes: int = 64 << 20):
+    def __init__(self, user_agent: str = "tenderlake", accept: str = "application/json", to_disk: bool = False):
         self.headers = {"User-Agent": user_agent, "Accept": accept}
-        self.max_bytes = max_bytes
-
-    def _read(self, stream) -> bytes:
-        body = stream.read(self.max_bytes + 1)
-        if len(body) > self.max_bytes:
-            raise ResponseTooLarge(f"body over {self.max_bytes} bytes")
+        self.to_disk = to_disk
+
+    def _read(self, stream: BinaryIO) -> bytes | BinaryIO:
+        if not self.to_disk:
+            return stream.read()
+        body = tempfile.TemporaryFile()
+        shutil.copyfileobj(stream, body)
+        body.seek(0)
         return body
 
-    def __call__(self, request: dict, timeout: float) -> tuple[int | None, bytes | None]:
+    def __call__(self, request: dict, timeout: float) -> tuple[int | None, bytes | BinaryIO | None]:
         req = urllib.request.Request(request["url"], headers=self.headers)
         try:
             with urllib.request.urlopen(req, timeout=timeout) as resp:
                 return resp.status, self._read(resp)
         except urllib.error.HTTPError as err:
-            return err.code, self._read(err)
+            return err.code, err.read()
 
 
 class RecordedTransport:
@@ -140,7 +141,7 @@ def fetch_one(request: dict, transport: Callable, policy: RetryPolicy, sleep: Ca
             status, body = transport(request, policy.timeout)
             error = None if status == 200 else f"http {status}"
         except Exception as exc:
-            status, body, error = None, None, f"{type(exc).__name__}: {exc}"[:500]
+            status, body, error = None, None, f"{type(exc).__name__}: {exc}"
         if status == 200 or attempts > policy.retries:
             break
         pause = policy.wait(attempts, rng)
@@ -167,6 +168,12 @@ BINARY_OUTCOME = [
     T.StructField("fetched_at", T.TimestampType()),
 ]
 
+LISTING_OUTCOME = [f for f in BINARY_OUTCOME if f.name != "content"] + [
+    T.StructField("bytes", T.LongType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("members", T.ArrayType(T.StringType())),
+]
+
 
 def _run_rows(pdf: pd.DataFrame, work: Callable[[dict], dict], threads: int) -> pd.DataFrame:
     rows = pdf.to_dict("records")
@@ -179,14 +186,20 @@ def _run_rows(pdf: pd.DataFrame, work: Callable[[dict], dict], threads: int) ->
     return pd.concat([pdf, out], axis=1)
 
 
-def _json_batches(transport, policy, threads, sleep, seed, keep):
+def _batches(worker: Callable[[], Callable[[dict], dict]], threads: int, keep: list[str], outcome: list[T.StructField], rows: int):
+    """Work through requests ``rows`` at a time: a task holds no more answers than that.
+
+    ``worker`` is called once per task and returns the function for one request."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rng = random.Random(seed)
+        work = worker()
         for pdf in batches:
-            res = _run_rows(pdf, lambda r: fetch_one(r, transport, policy, sleep, rng), threads)
-            out = res[keep + [f.name for f in JSON_OUTCOME]]
-            out["http_status"] = out["http_status"].astype("Int32")
-            yield out
+            for start in range(0, len(pdf), rows):
+                res = _run_rows(pdf.iloc[start:start + rows], work, threads)
+                out = res[keep + [f.name for f in outcome]]
+                out["http_status"] = out["http_status"].astype("Int32")
+                if "bytes" in out:
+                    out["bytes"] = out["bytes"].astype("Int64")
+                yield out
 
     return run
 
@@ -206,7 +219,7 @@ def _fetch_partitions(requests: DataFrame, max_connections: int, threads: int) -
 
 def fetch_json(requests: DataFrame, transport: Callable | None = None, policy: RetryPolicy = RetryPolicy(),
                max_connections: int = 10, threads_per_task: int = 2, sleep: Callable[[float], None] = time.sleep,
-               seed: int | None = None) -> DataFrame:
+               seed: int | None = None, rows_per_batch: int = 64) -> DataFrame:
     """Each request row with ``http_status, attempts, body, error, fetched_at,
     waited_s``. At most ``max_connections`` requests are in flight over the
     whole cluster: the rows are placed in ``max_connections //
@@ -217,50 +230,62 @@ def fetch_json(requests: DataFrame, transport: Callable | None = None, policy: R
     keep = requests.columns
     schema = T.StructType(list(requests.schema.fields) + JSON_OUTCOME)
     placed, threads = _fetch_partitions(requests, max_connections, threads_per_task)
-    return placed.mapInPandas(_json_batches(transport, policy, threads, sleep, seed, keep), schema)
 
+    def worker() -> Callable[[dict], dict]:
+        rng = random.Random(seed)
+        return lambda request: fetch_one(request, transport, policy, sleep, rng)
+
+    return placed.mapInPandas(_batches(worker, threads, keep, JSON_OUTCOME, rows_per_batch), schema)
 
-def download_one(request: dict, transport: Callable, timeout: float, max_bytes: int) -> dict:
-    """One attempt, no retry; bytes only for a 200 answer within ``max_bytes``."""
+
+def download_one(request: dict, transport: Callable, timeout: float) -> dict:
+    """One attempt, no retry; a body only for a 200 answer."""
     try:
         status, body = transport(request, timeout)
+        error = None if status == 200 else f"http {status}"
     except Exception as exc:
-        return {"http_status": None, "content": None, "error": f"{type(exc).__name__}: {exc}"[:500],
-                "fetched_at": _now()}
-    if status != 200:
-        return {"http_status": status, "content": None, "error": f"http {status}", "fetched_at": _now()}
-    if body is not None and len(body) > max_bytes:
-        return {"http_status": status, "content": None, "error": "too_large", "fetched_at": _now()}
-    return {"http_status": status, "content": bytes(body) if body is not None else None, "error": None,
-            "fetched_at": _now()}
-
-
-def _binary_batches(transport, timeout, max_bytes, threads, keep, rows_per_batch):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            # Downloaded bytes leave the task in small batches.
-            for start in range(0, len(pdf), rows_per_batch):
-                chunk = pdf.iloc[start:start + rows_per_batch]
-                res = _run_rows(chunk, lambda r: download_one(r, transport, timeout, max_bytes), threads)
-                out = res[keep + [f.name for f in BINARY_OUTCOME]]
-                out["http_status"] = out["http_status"].astype("Int32")
-                yield out
-
-    return run
+        status, body, error = None, None, f"{type(exc).__name__}: {exc}"
+    return {"http_status": status, "content": body if status == 200 else None, "error": error, "fetched_at": _now()}
 
 
 def fetch_binary(requests: DataFrame, transport: Callable | None = None, timeout: float = 30.0,
-                 max_bytes: int = 256 << 20, max_connections: int = 10, threads_per_task: int = 2,
-                 rows_per_batch: int = 8) -> DataFrame:
+                 max_connections: int = 10, threads_per_task: int = 2, rows_per_batch: int = 2) -> DataFrame:
     """Download each request row once: ``http_status, content, error,
-    fetched_at``. A failure affects only its own row. Output batches hold
-    ``rows_per_batch`` rows because each row may carry up to ``max_bytes``."""
+    fetched_at``. A failure affects only its own row."""
     _guard_speculation(requests.sparkSession)
-    transport = transport or HttpTransport(accept="*/*", max_bytes=max_bytes)
-    keep = requests.columns
+    transport = transport or HttpTransport(accept="*/*")
     schema = T.StructType(list(requests.schema.fields) + BINARY_OUTCOME)
     placed, threads = _fetch_partitions(requests, max_connections, threads_per_task)
-    return placed.mapInPandas(_binary_batches(transport, timeout, max_bytes, threads, keep, rows_per_batch), schema)
+    worker = lambda: lambda request: download_one(request, transport, timeout)
+    return placed.mapInPandas(_batches(worker, threads, requests.columns, BINARY_OUTCOME, rows_per_batch), schema)
+
+
+def list_one(request: dict, transport: Callable, timeout: float) -> dict:
+    """Download one archive and list its members; its bytes are dropped here."""
+    got = download_one(request, transport, timeout)
+    content, size = got.pop("content"), None
+    if isinstance(content, (bytes, bytearray)):
+        content = io.BytesIO(content)
+    if content is not None:
+        size = content.seek(0, io.SEEK_END)
+        content.seek(0)
+    status, members = list_members(request["archive_kind"], content)
+    if content is not None:
+        content.close()
+    return got | {"bytes": size, "status": status, "members": members}
+
+
+def fetch_listings(requests: DataFrame, transport: Callable | None = None, timeout: float = 30.0,
+                   max_connections: int = 10, threads_per_task: int = 2, rows_per_batch: int = 64) -> DataFrame:
+    """Download the archive of each request row (with its ``archive_kind``) and
+    return its listing: ``http_status, error, fetched_at, bytes, status,
+    members``. Archives of any size are listed, since only names leave the task."""
+    _guard_speculation(requests.sparkSession)
+    transport = transport or HttpTransport(accept="*/*", to_disk=True)
+    schema = T.StructType(list(requests.schema.fields) + LISTING_OUTCOME)
+    placed, threads = _fetch_partitions(requests, max_connections, threads_per_task)
+    worker = lambda: lambda request: list_one(request, transport, timeout)
+    return placed.mapInPandas(_batches(worker, threads, requests.columns, LISTING_OUTCOME, rows_per_batch), schema)
 
 
 def record(df: DataFrame, name: str) -> DataFrame:

@@ -8,12 +8,11 @@ A data folder holds one table per name (``search_responses``,
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlake.session import prepare
+from tenderlake.sources.tsv import is_file, path_exists
 
 STAGES = ("search", "items", "results", "files")
 
@@ -25,19 +24,17 @@ LOG_TABLES = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Path of a named table in a data folder: ``<name>.parquet`` when present, else ``<name>``."""
     base = data_dir.rstrip("/")
     candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base}/{name}"
+    return candidate if path_exists(spark, candidate) else f"{base}/{name}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one recorded table; a missing or unreadable table raises."""
     prepare(spark)
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(table_path(spark, data_dir, name))
 
 
 def response_log(spark: SparkSession, data_dir: str, stage: str) -> DataFrame:
@@ -45,17 +42,19 @@ def response_log(spark: SparkSession, data_dir: str, stage: str) -> DataFrame:
     return read_table(spark, data_dir, LOG_TABLES[stage]).withColumn("stage", F.lit(stage))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a recorded table as a file stream.
 
     New Parquet files appearing in the table's folder become new micro-batches.
     A single-file table is read through its parent folder with a name filter.
     """
     prepare(spark)
-    path = table_path(data_dir, name)
+    path = table_path(spark, data_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        folder, file_name = os.path.split(path)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_file(spark, path):
+        folder, file_name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)

@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 READ_OPTIONS = {
     "sep": "\t", "header": "true", "quote": '"', "escape": '"', "multiLine": "true", "inferSchema": "false",
@@ -35,6 +36,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a single file rather than a folder."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.getFileStatus(hpath).isFile())
+
+
 def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sub-folders of a path, sorted; none when the path is absent."""
     fs, hpath = _fs(spark, path)
@@ -52,12 +59,19 @@ def tsv_scan(spark: SparkSession, path: str, columns: list[str] | None = None, l
     """
     if not path_exists(spark, path):
         cols = columns or []
-        schema = ", ".join(f"`{c}` string" for c in cols) or "value string"
-        empty = spark.createDataFrame([], schema)
+        schema = ", ".join(f"`{c}` string" for c in cols)
+        empty = spark.createDataFrame([], schema or StructType())
         return empty.withColumn(line_no, F.lit(None).cast("bigint")) if line_no else empty
     df = spark.read.options(**READ_OPTIONS).csv(path)
     if line_no:
-        df = df.withColumn(line_no, F.monotonically_increasing_id())
+        # Tasks take the longest files first, so the number starts with the file's place by name.
+        # A quoted file is read by one task, where the id's lower 33 bits count rows.
+        names = [(name.rsplit("/", 1)[-1], place) for place, name in enumerate(sorted(df.inputFiles()))]
+        places = spark.createDataFrame(names, "_file string, _place bigint")
+        row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+        numbered = df.withColumns({"_row": row, "_file": F.substring_index(F.input_file_name(), "/", -1)})
+        number = F.shiftleft("_place", 33) + F.col("_row")
+        df = numbered.join(places, "_file", "left").select(*df.columns, number.alias(line_no))
     return df
 
 

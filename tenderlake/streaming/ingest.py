@@ -132,7 +132,7 @@ def finish_search_merge(spark: SparkSession, notice_store: DataFrame, run: Strea
 
 
 def stream_search_merge(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
-                        max_files_per_trigger: int = 1, stop_after_batches: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, stop_after_batches: int | None = None) -> DataFrame:
     """Merge search pages into the saved notices as response files arrive."""
     run = run or StreamRun.create(spark, "stream_search_merge")
     run_stream(_source(spark, data_dir, "search_responses", max_files_per_trigger), search_merge_batch(run), run,
@@ -171,7 +171,7 @@ def finish_item_ingest(spark: SparkSession, item_store: DataFrame, notice_store:
 
 
 def stream_item_ingest(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
-                       max_files_per_trigger: int = 1, stop_after_batches: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, stop_after_batches: int | None = None) -> DataFrame:
     """Ingest item responses into the item table; notice flags are written
     beside it (``notice_flags``) for the notices processed."""
     run = run or StreamRun.create(spark, "stream_item_ingest")
@@ -212,7 +212,7 @@ def finish_result_ingest(spark: SparkSession, item_store: DataFrame, run: Stream
 
 
 def stream_result_ingest(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
-                         max_files_per_trigger: int = 1, stop_after_batches: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, stop_after_batches: int | None = None) -> DataFrame:
     """Ingest award-result responses; item flags are written beside the
     results (``item_flags``) for the items processed."""
     run = run or StreamRun.create(spark, "stream_result_ingest")
@@ -251,7 +251,7 @@ def finish_file_ingest(spark: SparkSession, file_store: DataFrame, notice_store:
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
-                       max_files_per_trigger: int = 1, stop_after_batches: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, stop_after_batches: int | None = None) -> DataFrame:
     """Ingest file-list responses into the file table; notice flags are
     written beside it (``notice_flags``)."""
     run = run or StreamRun.create(spark, "stream_file_ingest")
@@ -280,7 +280,7 @@ def finish_archive_listing(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 
 def stream_archive_listing(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
-                           max_files_per_trigger: int = 1, stop_after_batches: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None, stop_after_batches: int | None = None) -> DataFrame:
     """List archive members as downloads arrive. Listing happens where the
     bytes are read; only listings are written and deduplicated."""
     run = run or StreamRun.create(spark, "stream_archive_listing")

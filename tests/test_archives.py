@@ -53,11 +53,6 @@ def test_member_rows_keep_archive_order_and_mark_folders(spark):
         (0, "docs/", True), (1, "docs/termo, final.pdf", False), (2, "planilha ção.xlsx", False)]
 
 
-def test_size_cap_gives_too_large(spark):
-    listing = A.archive_member_listing(downloads(spark), max_bytes=10)
-    assert {r.download_id: r.status for r in listing.collect()}[1] == "too_large"
-
-
 def test_write_back_enriches_titles_and_sets_flags(spark):
     files = spark.createDataFrame(
         [("k1", "u1", "edital.zip", False), ("k2", "u2", "vazio.ZIP", False), ("k4", "u4", "falhou.zip", False),

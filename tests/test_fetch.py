@@ -95,15 +95,15 @@ def test_fetch_json_on_executors_and_status(spark):
     assert status == {"a": ("ok", 1), "b": ("empty", 2), "c": ("failed", 2), "d": ("malformed", 1)}
 
 
-def test_fetch_binary_one_attempt_and_size_cap(spark):
+def test_fetch_binary_makes_one_attempt(spark):
     script = {"ok": [(200, b"PK\x05\x06" + b"\x00" * 18)], "gone": [(404, b"")], "down": [ConnectionError],
               "big": [(200, b"x" * 100)]}
     requests = spark.createDataFrame([(k,) for k in script], "url string")
-    rows = {r.url: r for r in FX.fetch_binary(requests, Scripted(script), max_bytes=50).collect()}
+    rows = {r.url: r for r in FX.fetch_binary(requests, Scripted(script)).collect()}
     assert rows["ok"].http_status == 200 and len(rows["ok"].content) == 22
     assert rows["gone"].content is None and rows["gone"].error == "http 404"
     assert rows["down"].http_status is None and rows["down"].error.startswith("ConnectionError")
-    assert rows["big"].content is None and rows["big"].error == "too_large"
+    assert len(rows["big"].content) == 100
 
 
 def test_recorded_transport_replays_recorded_outcomes():
@@ -115,11 +115,10 @@ def test_recorded_transport_replays_recorded_outcomes():
         t({"recorded": False}, 1.0)
 
 
-def test_http_transport_caps_the_body():
-    t = FX.HttpTransport(max_bytes=4)
-    assert t._read(io.BytesIO(b"1234")) == b"1234"
-    with pytest.raises(FX.ResponseTooLarge):
-        t._read(io.BytesIO(b"12345"))
+def test_long_downloads_go_to_disk():
+    assert FX.HttpTransport()._read(io.BytesIO(b"12345")) == b"12345"
+    with FX.HttpTransport(to_disk=True)._read(io.BytesIO(b"12345")) as body:
+        assert body.fileno() and body.read() == b"12345"
 
 
 def test_fetch_time_is_the_current_instant_in_any_session_zone(spark):

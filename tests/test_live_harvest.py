@@ -145,13 +145,27 @@ def test_more_pages_only_for_parents_with_a_full_page(spark):
     grid = FX.search_grid(spark, orders=("data",), doc_types=("edital",), first_page=1, last_page=3, page_size=2,
                           base_url=BASE)
     source = H.LiveSource(run_id=202507, transport=PagedApi(), download_transport=PagedApi(), base_url=BASE,
-                          max_connections=4, search_grid=grid, page_size=2, max_pages=3)
+                          max_connections=4, search_grid=grid, page_size=2)
     state = H.merge_search(empty_state(spark), source.search())
     state, _ = H.run_stage(state, "items", source)
     items = sorted((r.numero_controle_pncp[-11:], r.numeroItem, r.descricao) for r in state.items.collect())
     assert items == [("000001/2025", "1", "Caneta"), ("000001/2025", "2", "Lápis"), ("000001/2025", "3", "Borracha")]
 
 
+def test_a_notice_stays_pending_until_its_last_page_came(spark):
+    api = PagedApi()
+    broken = api.pages.pop(f"{PREFIX}/1/itens?pagina=2&tamanhoPagina=2")
+    grid = FX.search_grid(spark, orders=("data",), doc_types=("edital",), first_page=1, last_page=3, page_size=2, base_url=BASE)
+    source = H.LiveSource(run_id=202507, transport=api, base_url=BASE, max_connections=4, search_grid=grid, page_size=2)
+    state, _ = H.run_stage(H.merge_search(empty_state(spark), source.search()), "items", source)
+    assert state.items.count() == 2
+    assert "11222333000144-1-000001/2025" in [r[0] for r in H.pending_parents(state, "items").collect()]
+    api.pages[f"{PREFIX}/1/itens?pagina=2&tamanhoPagina=2"] = broken
+    state, _ = H.run_stage(state, "items", source)
+    assert state.items.count() == 3
+    assert "11222333000144-1-000001/2025" not in [r[0] for r in H.pending_parents(state, "items").collect()]
+
+
 def test_live_sliced_run_resumes_after_stops(spark):
     from tenderlake.streaming import resume as RS
 

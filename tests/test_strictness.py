@@ -8,6 +8,7 @@ from tenderlake.functions import json
 from tenderlake.operators import stores
 from tenderlake.operators.responses import run_month_end
 from tenderlake.plans import jobs
+from tenderlake.sources import tsv
 
 
 def test_text_after_a_json_value_is_malformed(spark):
@@ -35,3 +36,21 @@ def test_backlog_does_not_read_descriptions(spark, sf0001):
 
 def test_appended_results_keep_the_type_of_run_ids(spark, sf0001):
     assert dict(jobs.results_append_by_batch(spark, sf0001).dtypes)["run_id"] == "bigint"
+
+
+def test_whole_numbers_are_digits_and_null_fields_are_absent(spark):
+    bodies = [('{"a":1e3}', "1000"), ('{"a":1000}', "1000"), ('{"a":"1000.0"}', "1000.0"), ('{"a":1.5e0}', "1.5"), ('{"a":-2E10}', "-20000000000"), ('{"a":null}', None)]
+    rows = spark.createDataFrame(bodies, "body string, want string").select("want", json.parse("body").alias("v")).select("want", json.text("v", "a").alias("got"), json.key_text("v", "a").alias("key")).collect()
+    assert [r["got"] for r in rows] == [r["want"] for r in rows]
+    assert rows[0]["key"] == "1000" and rows[3]["key"] is None
+    same = spark.createDataFrame([('{"a":1,"b":null}',), ('{"a":1}',)], "body string").select(json.payload_identity(json.parse("body")))
+    assert same.distinct().count() == 1
+
+
+def test_lines_are_numbered_in_the_order_of_files(spark, tmp_path):
+    (tmp_path / "t").mkdir()
+    for name, rows in (("a", ["1"]), ("b", ["2", "3"] + ["x" * 50] * 40), ("c", ["4"])):
+        (tmp_path / "t" / f"{name}.tsv").write_text("\n".join(["k", *rows]) + "\n")
+    rows = tsv.tsv_scan(spark, str(tmp_path / "t"), line_no="line_no").where("length(k) = 1").orderBy("line_no").collect()
+    assert [r["k"] for r in rows] == ["1", "2", "3", "4"]
+    assert tsv.tsv_scan(spark, str(tmp_path / "none"), line_no="line_no").columns == ["line_no"]
