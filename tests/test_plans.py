@@ -16,6 +16,7 @@ PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "PythonMapI
 NEEDS_PYTHON = {
     "archive_member_listing", "zip_member_rows", "enrich_file_titles", "archive_outcomes",
     "member_extension_counts", "title_normalization_collisions", "supplier_name_variants",
+    "notice_term_index",
 }
 JOBS = sorted(
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
