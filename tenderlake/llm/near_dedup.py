@@ -5,7 +5,8 @@ set. A number of independent trees branch the sets by their minwise tokens:
 sets that agree in the token chosen at a node go to the same child. Nodes with
 few sets are compared exhaustively, larger ones branch again. A tree finds a
 pair with about its similarity as probability; all trees together reach the
-target recall.
+target recall. Sets in large nodes also meet by every shingle that few of them
+hold, because a passage that very many share hides what two of them share.
 """
 
 from __future__ import annotations
@@ -161,19 +162,19 @@ def _in_blocks(large: DataFrame, name: str) -> DataFrame:
     return large.withColumn("block", F.explode(block)).withColumn(name, F.xxhash64(name, "block"))
 
 
-def _nodes(sets: DataFrame) -> DataFrame:
-    """Leaves of all trees with two sets or more: ``node``, ``set``, ``minwise``.
+def _nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Leaves of all trees with two sets or more (``node``, ``set``, ``minwise``), and each ``set`` with a large root child.
 
     The root of each tree takes a minwise token of its own. A node that is too
     large branches by the token that its path selects, and by a second one in a
     third of all nodes, so that a pair at the threshold has one common child on
     average. From level to level twice as many tokens make one step. Paths of
     many steps lose sets, so the sets of each large child of a root also meet in
-    blocks with shared hubs. What no token can split has met its hubs there.
+    blocks with shared hubs. So do those of a node that no token can split.
     """
     roots = sets.select("set", "n_shingles", F.posexplode(F.slice("minwise", 1, TREES)).alias("tree", "token"))
     rows = roots.select(F.xxhash64("tree", "token").alias("node"), "set", "n_shingles")
-    leaves, step = None, 1
+    leaves, crowded, step = None, None, 1
     while True:
         sizes = rows.groupBy("node").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("all")).where("sets > 1")
         met = rows.join(sizes, "node")
@@ -181,10 +182,15 @@ def _nodes(sets: DataFrame) -> DataFrame:
         small = (F.col("sets") <= NODE_SETS) & (F.col("all") <= NODE_SHINGLES) | (F.col("sets") == 2)
         leaf, large = rows.where(small).select("node", "set", "minwise"), rows.where(~small)
         leaves = leaf if leaves is None else leaves.unionAll(leaf)
-        if large.isEmpty() or step > SIGNATURE:
-            return leaves
+        if large.isEmpty():
+            return leaves, crowded
         if step == 1:
+            crowded = large.select("set").distinct()
+        if step == 1 or step > SIGNATURE:
             leaves = leaves.unionAll(_in_blocks(large, "node").select("node", "set", "minwise"))
+        if step > SIGNATURE:
+            return leaves, crowded
+
         def chosen(branch: int, step: int = step) -> Column:
             places = (F.pmod(F.hash("node", F.lit(branch), F.lit(k)), F.lit(SIGNATURE)) for k in range(step))
             return F.array(*(F.get("minwise", place) for place in places))
@@ -195,6 +201,28 @@ def _nodes(sets: DataFrame) -> DataFrame:
         step *= 2
 
 
+def _by_rare_shingles(rows: DataFrame, words: int) -> DataFrame:
+    """Nodes of the sets that hold a shingle, for all shingles that few sets hold: ``node``, ``set``.
+
+    ``rows`` has ``set`` and ``text``. Shingles with the same holders make one node.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = batch.column(0).to_numpy()
+            for row, end, hashes, at in shingles(batch.column(1), words):
+                values, at = distinct(hashes, at)
+                size = np.diff(at)
+                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(np.repeat(sets[row:end], size)), pa.array(np.repeat(size, size))], names=["shingle", "set", "size"])
+
+    held = map_batches(rows, run, "shingle bigint, set bigint, size bigint")
+    holders = held.groupBy("shingle").agg(F.count("*").alias("sets"), F.sum("size").alias("all"), F.bit_xor(F.xxhash64("set")).alias("holders"))
+    nodes = holders.where(F.col("sets").between(2, NODE_SETS)).groupBy("sets", "all", "holders").agg(F.min("shingle").alias("shingle"))
+    met = held.join(nodes, "shingle").select(F.xxhash64("shingle", F.lit("rare")).alias("node"), "set", "sets", "all")
+    small = (F.col("all") <= NODE_SHINGLES) | (F.col("sets") == 2)
+    return met.where(small).select("node", "set").unionAll(_in_blocks(met.where(~small), "node").select("node", "set"))
+
+
 def group(documents: DataFrame, similarity_percent: int = 75, words: int = 5) -> DataFrame:
     """Groups of near duplicates over all documents.
 
@@ -221,7 +249,16 @@ def group(documents: DataFrame, similarity_percent: int = 75, words: int = 5) ->
     sets = written(full.groupBy("set").agg(F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_key")).alias("sample"), F.first("n_shingles").alias("n_shingles"), F.first("minwise").alias("minwise")), "sets")
 
     # Likely groups first, from signatures alone.
-    leaves = _nodes(sets)
+    def with_texts(rows: DataFrame) -> DataFrame:
+        """Add the ``text`` of each row's ``sample``."""
+        wanted = rows.select("*", F.col("sample.doc_id").alias("sample_id"), F.col("sample.text_key").alias("sample_key")).drop("sample")
+        found = wanted.join(texts, (wanted["sample_key"] == texts["text_key"]) & wanted["sample_id"].eqNullSafe(texts["doc_id"]))
+        return found.select(*(c for c in rows.columns if c != "sample"), "text")
+
+    leaves, crowded = _nodes(sets)
+    if crowded is not None:
+        rare = written(_by_rare_shingles(with_texts(crowded.join(sets.select("set", "sample"), "set")), words), "rare")
+        leaves = leaves.unionAll(rare.join(sets.select("set", "minwise"), "set").select("node", "set", "minwise"))
     by_group = lambda rows: rows.repartition(rows.columns[0]).sortWithinPartitions(rows.columns[0])
     likely = connected(map_batches(by_group(leaves), _alike(similarity_percent / 100), "a bigint, b bigint"))
     likely = written(likely.unionAll(likely.select("component", "component").distinct()).select(F.col("member").alias("set"), "component").join(sets.select("set", "sample", "n_shingles"), "set"), "candidates")
@@ -235,9 +272,7 @@ def group(documents: DataFrame, similarity_percent: int = 75, words: int = 5) ->
     meetings = sized.where(small).select(F.col("component").alias("meeting"), "set", "sample")
     meetings = meetings.unionAll(leaves.select(F.col("node").alias("meeting"), "set").join(sized.where(~small).select("set", "sample"), "set").select("meeting", "set", "sample"))
     meetings = meetings.unionAll(_in_blocks(sized.where(~small), "component").select(F.col("component").alias("meeting"), "set", "sample"))
-    wanted = meetings.select("meeting", "set", F.col("sample.doc_id").alias("sample_id"), F.col("sample.text_key").alias("sample_key"))
-    met = wanted.join(texts, (wanted["sample_key"] == texts["text_key"]) & wanted["sample_id"].eqNullSafe(texts["doc_id"])).select("meeting", "set", "text")
-    links = connected(map_batches(by_group(met), _confirmed(similarity_percent, words), "a bigint, b bigint"))
+    links = connected(map_batches(by_group(with_texts(meetings)), _confirmed(similarity_percent, words), "a bigint, b bigint"))
 
     # The smallest id of each component.
     linked = links.unionAll(links.select("component", "component").distinct()).select(F.col("member").alias("set"), "component").join(sets.select("set", "least_id"), "set")
