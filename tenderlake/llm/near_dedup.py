@@ -28,8 +28,8 @@ SIGNATURE = 64
 TREES = 8
 #: Sets that a node may have, and shingles in all of them, to be compared exhaustively.
 NODE_SETS, NODE_SHINGLES = 1_000, 20_000_000
-#: How far the estimated similarity of a candidate may lie below the threshold: three deviations.
-MARGIN = 0.17
+#: How far the estimated similarity of a candidate may lie below the threshold. A pair at 0.75 falls lower about 5 times in a million.
+MARGIN = 0.25
 
 _SEEDS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**31, SIGNATURE, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
