@@ -86,9 +86,13 @@ def probability(model: ToxicityModel, column: pa.Array) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(odds - model.thresholds[tongue], -50, 50)))
 
 
-def fit(texts: list[str | None], toxic: np.ndarray, languages: list[str], rounds: int = 100) -> ToxicityModel:
-    """Train on labelled texts. Three texts in four teach the embeddings, the rest the filters."""
+def fit(texts: list[str | None], toxic: np.ndarray, languages: list[str], rounds: int = 100, stands_for: np.ndarray | None = None) -> ToxicityModel:
+    """Train on labelled texts. Three texts in four teach the embeddings, the rest the filters.
+
+    ``stands_for`` says how many labelled texts each one stands for, one by default.
+    """
     toxic = np.asarray(toxic, np.float64)
+    counts = np.ones(len(toxic)) if stands_for is None or not len(toxic) else np.asarray(stands_for, np.float64) / np.mean(stands_for)
     buckets, first = [], [np.zeros(1, np.int64)]
     for _, _, data, at in tokens.pieces(pa.array(texts, pa.string())):
         found, begin = _buckets(data, at)
@@ -107,10 +111,11 @@ def fit(texts: list[str | None], toxic: np.ndarray, languages: list[str], rounds
     for row, bucket in zip(table, buckets, strict=True):
         # Texts with the feature, not occurrences: toxic and other ones.
         pairs = np.unique(owner[teaches[owner]].astype(np.int64) * BUCKETS + bucket[teaches[owner]])
-        bad, all_ = np.bincount(pairs % BUCKETS, toxic[pairs // BUCKETS], BUCKETS), np.bincount(pairs % BUCKETS, minlength=BUCKETS)
-        share = (toxic[teaches].sum() + 1) / (teaches.sum() + 2)
+        of, bucket = pairs // BUCKETS, pairs % BUCKETS
+        bad, all_ = np.bincount(bucket, (counts * toxic)[of], BUCKETS), np.bincount(bucket, counts[of], BUCKETS)
+        share = ((counts * toxic)[teaches].sum() + 1) / (counts[teaches].sum() + 2)
         rate = (bad + 4 * share) / (all_ + 4)
-        row[:] = np.where(all_ >= 3, np.log(rate / (1 - rate)) - np.log(share / (1 - share)), 0)
+        row[:] = np.where(np.bincount(bucket, minlength=BUCKETS) >= 3, np.log(rate / (1 - rate)) - np.log(share / (1 - share)), 0)
 
     chance = np.random.default_rng(5)
     model = ToxicityModel(table, tongue, [], [], np.append(np.full(len(WIDTHS) * FILTERS, 0.1), -1.0), np.zeros(0))
@@ -128,7 +133,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, languages: list[str], rounds
         for turn in range(1, rounds + 1):
             best, place = _answers(model, embedded, begin)
             odds = best @ model.output[:-1] + model.output[-1]
-            error = (1 / (1 + np.exp(-np.clip(odds, -50, 50))) - toxic[learn]) / len(learn)
+            error = (1 / (1 + np.exp(-np.clip(odds, -50, 50))) - toxic[learn]) * counts[learn] / counts[learn].sum()
             steps = [np.append(error @ best, error.sum()) + 1e-4 * model.output]
             back = np.where((best > 0) & full[:, None], error[:, None] * model.output[:-1], 0)
             for k, size in enumerate(WIDTHS):
@@ -145,27 +150,30 @@ def fit(texts: list[str | None], toxic: np.ndarray, languages: list[str], rounds
     model.thresholds = np.zeros(max(len(names), 1))
     odds, told = _logits(model, pa.array([texts[i] for i in learn], pa.string()))
     for k in range(len(names)):
-        own, truth = odds[told == k], toxic[learn][told == k]
+        own, truth, count = odds[told == k], toxic[learn][told == k], counts[learn][told == k]
         if 5 <= truth.sum() <= len(truth) - 5:
             order = np.argsort(own)
-            wrong = np.cumsum(np.append(0, truth[order])) + np.append(np.cumsum((1 - truth[order])[::-1])[::-1], 0)
+            wrong = np.cumsum(np.append(0, (count * truth)[order])) + np.append(np.cumsum((count * (1 - truth))[order][::-1])[::-1], 0)
             cuts = np.concatenate([[own[order[0]] - 1], (own[order][1:] + own[order][:-1]) / 2, [own[order[-1]] + 1]])
-            model.thresholds[k] = np.median(cuts[wrong == wrong.min()])
+            model.thresholds[k] = np.median(cuts[np.isclose(wrong, wrong.min())])
     return model
 
 
 def train(documents: DataFrame, labels: DataFrame, sample_rows: int = 3_000) -> ToxicityModel:
     """Fit the classifier to labelled documents, at most ``sample_rows`` toxic and as many others.
 
-    Those with the lowest hash of their id are taken. Their whole texts are
-    what reaches the driver. Without labels the model answers below 0.5.
+    Those with the lowest hash of their id are taken. Each counts as the number
+    of labelled documents of its class that it stands for, so that a score means
+    the same whatever the number of labels. Their whole texts are what reaches
+    the driver. Without labels the model answers below 0.5.
     """
     known = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("double").alias("toxic"))
     by_hash = lambda rows: rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     chosen = by_hash(known.where("toxic = 1")).unionAll(by_hash(known.where("toxic = 0")))
+    labelled = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     rows = documents.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic", F.coalesce("lang", F.lit("")).alias("lang"))
     rows = sorted(rows.toLocalIterator(), key=lambda row: (row["doc_id"] * 2654435761 % 2**32, row["text"] or ""))
-    return fit([row["text"] for row in rows], np.array([row["toxic"] for row in rows]), [row["lang"] for row in rows])
+    return fit([row["text"] for row in rows], np.array([row["toxic"] for row in rows]), [row["lang"] for row in rows], stands_for=np.array([max(1, labelled[row["toxic"]] / sample_rows) for row in rows]))
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
