@@ -1,7 +1,7 @@
 """Main text of web pages by boosted trees over the nodes of the page.
 
 Every element is described by the size and density of its subtree, its tag and
-attribute words, its depth and its siblings. The trees say how likely it is part
+attribute words, its depth, its siblings and the element around it. The trees say how likely it is part
 of the article. Decoding goes from the root down: an element that is clearly no
 article text takes its whole subtree with it, so no descendant can contradict it.
 """
@@ -31,6 +31,8 @@ INLINE = frozenset("a abbr b bdi bdo br cite code data dfn em font i img kbd mar
 ARTICLE_WORDS = "article main content post entry body story text".split()
 OTHER_WORDS = "nav menu header footer aside sidebar ad ads advert banner promo sponsor cookie notice consent popup form comment comments reply related share social breadcrumb widget login subscribe newsletter".split()
 _VOCABULARY = {word: k for k, word in enumerate([*ARTICLE_WORDS, *OTHER_WORDS])}
+#: Features of the elements: numbers of words of both lists, whether the page marks its article, and the first word.
+_ARTICLE_COUNT, _OTHER_COUNT, _MARKED, _FIRST_WORD = 7, 8, 9, 13
 
 
 class Node:
@@ -119,20 +121,37 @@ def describe(root: Node) -> tuple[list[Node], np.ndarray]:
             own[marks] = 1
         seen[node] = own
         near = node.parent.children if node.parent is not None else [node]
-        rows.append([node.text / whole, np.log1p(node.text), node.linked / max(node.text, 1), node.text / node.elements, depth[node], len(near), node.text / max(node.parent.text if node.parent else whole, 1), own[: len(ARTICLE_WORDS)].sum(), own[len(ARTICLE_WORDS) :].sum(), *own])
-    return nodes, np.array(rows, np.float32)
+        around = node.parent or node
+        rows.append([node.text / whole, np.log1p(node.text), node.linked / max(node.text, 1), node.text / node.elements, depth[node], len(near), node.text / max(node.parent.text if node.parent else whole, 1), own[: len(ARTICLE_WORDS)].sum(), own[len(ARTICLE_WORDS) :].sum(), 0, around.text / whole, around.linked / max(around.text, 1), around.text / around.elements, *own])
+    rows = np.array(rows, np.float32)
+    rows[:, _MARKED] = _in_article(rows).any()
+    return nodes, rows
+
+
+def _in_article(rows: np.ndarray) -> np.ndarray:
+    """Whether each element is, or is in, one that is marked as ``article`` or ``main``."""
+    return rows[:, [_FIRST_WORD + _VOCABULARY["article"], _FIRST_WORD + _VOCABULARY["main"]]].any(1)
 
 
 def examples(page: str) -> tuple[np.ndarray, np.ndarray]:
     """Features of a page's elements and whether each is article text, if the page marks its article.
 
     Pages with an ``article`` or ``main`` element teach the trees: what is in it is
-    text, unless an element in between is named as something else.
+    text, unless an element in between is named as something else. They teach it
+    again as if they had no words typical of articles, and as if they had no known
+    words at all, so that articles in plain elements are found by their text.
     """
-    nodes, rows = describe(parse(page))
-    first = len(rows[0]) - len(_VOCABULARY)
-    marked = np.array([rows[k][first + _VOCABULARY["article"]] + rows[k][first + _VOCABULARY["main"]] > 0 for k in range(len(nodes))])
-    return rows, (marked & (rows[:, 8] == 0)).astype(np.float64) if marked.any() else np.full(len(rows), np.nan)
+    _, rows = describe(parse(page))
+    marked = _in_article(rows)
+    if not marked.any():
+        return rows, np.full(len(rows), np.nan)
+    unmarked = rows.copy()
+    unmarked[:, [_ARTICLE_COUNT, _MARKED]] = 0
+    unmarked[:, _FIRST_WORD : _FIRST_WORD + len(ARTICLE_WORDS)] = 0
+    plain = unmarked.copy()
+    plain[:, _OTHER_COUNT] = 0
+    plain[:, _FIRST_WORD:] = 0
+    return np.concatenate([rows, unmarked, plain]), np.tile((marked & (rows[:, _OTHER_COUNT] == 0)).astype(np.float64), 3)
 
 
 def extract(page: str | None, model: boosting.BoostedTrees) -> str:
