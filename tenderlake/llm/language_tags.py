@@ -13,14 +13,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.llm import tokens
 from tenderlake.llm.batches import add_numbers
 
 BUCKETS = 1 << 17
-#: Words of each training sequence, half of them from one text and half from another.
+#: Most words of a training sequence, half of them from one text and half from another.
 SEQUENCE = 40
 
 
@@ -72,39 +72,45 @@ def forward_backward(scores: np.ndarray, first: np.ndarray, moves: np.ndarray) -
 def fit(texts: list[str], labels: list[str], rounds: int = 12, rate: float = 0.5) -> Tagger:
     """Maximise the likelihood of labelled word sequences by gradient steps.
 
-    Every word of a text has the text's label. Each sequence joins words of two
-    texts, which is how changes of language are learnt.
+    Every word of a text has the text's label. Whole texts are cut into stretches,
+    the last or only one of which may be short. Each sequence joins stretches of
+    two texts, which is how changes of language are learnt.
     """
     names = sorted(set(labels))
     truth = np.array([names.index(x) for x in labels], np.int64)
-    half, rows, owner = SEQUENCE // 2, [], []
+    half, words, starts, sizes, owner = SEQUENCE // 2, [], [], [], []
     done = 0
-    for _, _, data, at in tokens.pieces(pa.array(texts, pa.string())):
+    for row, end, data, at in tokens.pieces(pa.array(texts, pa.string())):
         found, first = features(data, at)
-        for a, b in zip(first[:-1], first[1:], strict=True):
-            for low in range(a, min(b, a + 4 * half) - half + 1, half):
-                rows.append(found[low : low + half])
-                owner.append(truth[done])
-            done += 1
+        stretches = -(-np.diff(first) // half)
+        of = np.repeat(np.arange(end - row), stretches)
+        start = first[of] + half * (np.arange(len(of)) - np.repeat(np.cumsum(stretches) - stretches, stretches))
+        words.append(found)
+        starts.append(start + done)
+        sizes.append(np.minimum(half, first[of + 1] - start))
+        owner.append(truth[row:end][of])
+        done += len(found)
     model = Tagger(names, np.zeros((BUCKETS, len(names)), np.float32), np.zeros((len(names), len(names)), np.float32))
-    if len(names) < 2 or len(rows) < 2:
+    if len(names) < 2 or sum(map(len, owner)) < 2:
         return model
     chance = np.random.default_rng(3)
-    rows, owner = np.stack(rows), np.array(owner)
+    words, starts, sizes, owner = map(np.concatenate, (words, starts, sizes, owner))
     for _ in range(rounds):
-        turn = chance.permutation(len(rows))
+        turn = chance.permutation(len(owner))
         for some in np.array_split(turn[: len(turn) // 2 * 2], max(1, len(turn) // 400)):
             some = some[: len(some) // 2 * 2]
             if not len(some):
                 continue
-            buckets = rows[some].reshape(-1, rows.shape[2])
-            gold = np.repeat(owner[some], half)
-            first = np.arange(0, len(buckets) + 1, SEQUENCE)
+            ends = np.cumsum(sizes[some])
+            buckets = words[np.arange(ends[-1]) + np.repeat(starts[some] - ends + sizes[some], sizes[some])]
+            gold = np.repeat(owner[some], sizes[some])
+            first = np.append(0, ends[1::2])
             found = forward_backward(model.weights[buckets].sum(1), first, model.moves)
             error = (np.eye(len(names), dtype=np.float32)[gold] - found) * rate
             for k in range(len(names)):
                 model.weights[:, k] += np.bincount(buckets.ravel(), np.repeat(error[:, k], buckets.shape[1]), BUCKETS).astype(np.float32) / np.sqrt(1 + np.bincount(buckets.ravel(), minlength=BUCKETS))
-            inside = np.arange(len(buckets)) % SEQUENCE != 0
+            inside = np.ones(len(buckets), bool)
+            inside[first[:-1]] = False
             real = np.zeros_like(model.moves)
             np.add.at(real, (gold[:-1][inside[1:]], gold[1:][inside[1:]]), 1)
             # Expected moves, from the labels' probabilities at both ends.
@@ -131,10 +137,14 @@ def tag(model: Tagger, column: pa.Array) -> dict[str, pa.Array]:
     }
 
 
-def train(documents: DataFrame, sample_rows: int = 4_000) -> Tagger:
-    """Learn from at most ``sample_rows`` documents with a ``lang``, those with the lowest hash of id and language."""
-    rows = documents.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("doc_id", "lang").alias("turn")).orderBy("turn", "text").limit(sample_rows)
-    found = rows.select("text", "lang").collect()
+def train(documents: DataFrame, sample_rows: int = 1_000) -> Tagger:
+    """Learn from at most ``sample_rows`` documents of each ``lang``, those with the lowest hash."""
+    rows = documents.where("lang is not null and text is not null").select("text", "lang", F.shiftrightunsigned(F.xxhash64("doc_id", "lang", "text"), 2).alias("turn"))
+    # About twice the sample lies below this hash, so that no task sorts a whole language.
+    lowest = rows.groupBy("lang").agg((F.lit(2.0**63) * sample_rows / F.count("*")).alias("below"))
+    rows = rows.join(F.broadcast(lowest), "lang").where("turn <= below")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("turn", "text"))
+    found = rows.withColumn("place", place).where(F.col("place") <= sample_rows).orderBy("turn", "text").select("text", "lang").collect()
     model = fit([row["text"] for row in found], [row["lang"] for row in found])
     return model if model.labels else Tagger(["und"], np.zeros((BUCKETS, 1), np.float32), np.zeros((1, 1), np.float32))
 
