@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 #: Documents of one source that are put in order within one task.
 STRETCH_ROWS = 5_000
-_SPACE = r"[\x20\x09-\x0D]"
 _NOT_SPACE = r"[^\x20\x09-\x0D]"
 
 
@@ -91,17 +90,14 @@ def words_taken(epoch: Column | int) -> Column:
 def mixture(scheduled: DataFrame, epochs: int = 2) -> DataFrame:
     """The mix itself: documents in the order of their virtual finish times, repeated as scheduled.
 
-    All columns are as in the documents. A text taken in part is cut after its
-    last word taken. Documents without words are not in the mix.
+    All columns are as in the documents. The document at which a source reaches
+    its target is in the mix as a whole. Documents without words are not in it.
     """
     copies = scheduled.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1)))).withColumn("taken", words_taken(F.col("epoch")))
-    finish = (F.col("source_size") * F.col("epoch") + F.col("before") + F.col("taken")) / F.col("weight")
-    # Each piece is a word with the white space before it.
-    pieces = F.split(F.col("row.text"), f"(?<={_NOT_SPACE})(?={_SPACE})")
-    text = F.when(F.col("taken") == F.col("size"), F.col("row.text")).otherwise(F.array_join(F.slice(pieces, 1, F.col("taken").cast("int")), ""))
+    finish = (F.col("source_size") * F.col("epoch") + F.col("before") + F.col("size")) / F.col("weight")
     return (
         copies.where("taken > 0")
-        .select(F.col("row").withField("text", text).alias("row"), finish.alias("finish"))
+        .select("row", finish.alias("finish"))
         .repartitionByRange("finish")
         .sortWithinPartitions("finish")
         .select("row.*")

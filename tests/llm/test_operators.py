@@ -92,7 +92,8 @@ def test_phrases_are_found_exactly_and_nearby(spark):
 def test_mix_meets_the_targets(documents, nothing):
     scheduled = mixing.schedule(documents, F.lit(1.0) + F.col("rank"))
     taken = (mixing.words_taken(0) + mixing.words_taken(1)).alias("taken")
-    rows = scheduled.select("row.doc_id", "row.source", "size", "source_size", "target", taken).collect()
+    copies = sum((mixing.words_taken(k) > 0).cast("int") for k in (0, 1)).alias("copies")
+    rows = scheduled.select("row.doc_id", "row.source", "size", "source_size", "target", taken, copies).collect()
     assert {r["doc_id"]: r["size"] for r in rows} == {k: len(words(t)) for k, t in enumerate(odd_texts())}
     assert all(r["taken"] <= 2 * r["size"] for r in rows)
     for source in {r["source"] for r in rows}:
@@ -100,7 +101,8 @@ def test_mix_meets_the_targets(documents, nothing):
         assert abs(sum(r["taken"] for r in own) - own[0]["target"]) < 1 and own[0]["target"] <= 2 * own[0]["source_size"]
     mixed = mixing.mixture(scheduled)
     assert mixed.columns == documents.columns
-    assert sum(len(words(r["text"])) for r in mixed.collect()) == sum(r["taken"] for r in rows)
+    whole = collections.Counter((r["doc_id"], odd_texts()[r["doc_id"]]) for r in rows for _ in range(r["copies"]))
+    assert collections.Counter((r["doc_id"], r["text"]) for r in mixed.collect()) == whole
     assert mixing.mixture(mixing.schedule(nothing, F.lit(1.0))).count() == 0
 
 
