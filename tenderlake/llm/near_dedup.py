@@ -283,6 +283,11 @@ def group(documents: DataFrame, similarity_percent: int = 75, words: int = 5) ->
 
 
 def keep_one(documents: DataFrame, **options) -> DataFrame:
-    """The documents without those that have a near duplicate of smaller id, all columns unchanged."""
-    gone = group(documents, **options).where(~F.col("kept")).select(F.col("doc_id").alias("gone_id")).distinct()
-    return documents.join(gone, documents["doc_id"] == gone["gone_id"], "left_anti")
+    """The documents without those that have a near duplicate of smaller id, all columns unchanged.
+
+    Of rows that share an id one is kept; rows without an id come after all others.
+    """
+    rows = written(documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place")), "rows")
+    key = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("id"), "place")
+    gone = group(rows.select(key.alias("doc_id"), "row.text"), **options).where(~F.col("kept")).select(F.col("doc_id.place").alias("gone"))
+    return rows.join(gone, rows["place"] == gone["gone"], "left_anti").select("row.*")

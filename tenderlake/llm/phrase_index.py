@@ -206,7 +206,8 @@ def contaminated(words_per_hit: int = 20) -> Column:
 def keep_clean(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that are not contaminated, all their columns unchanged.
 
-    Documents are told apart by ``doc_id``; one without an id is kept.
+    Documents are told apart by their texts, so their ids may be null or repeated.
     """
-    found = search(build(documents), benchmark, **options).where(contaminated()).select(F.col("doc_id").alias("found_id")).distinct()
-    return documents.join(found, documents["doc_id"] == found["found_id"], "left_anti")
+    key = F.md5(F.col("text").cast("binary"))
+    found = search(build(documents.select(key.alias("doc_id"), "text")), benchmark, **options).where(contaminated()).select(F.col("doc_id").alias("found_key")).distinct()
+    return documents.join(found, key == F.col("found_key"), "left_anti")
