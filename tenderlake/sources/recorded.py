@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tenderlake.session import prepare
 from tenderlake.sources.tsv import is_file, path_exists
 
+#: Input of one micro-batch of a stream.
+BATCH_BYTES = "64g"
+
 STAGES = ("search", "items", "results", "files")
 
 LOG_TABLES = {
@@ -45,8 +48,11 @@ def response_log(spark: SparkSession, data_dir: str, stage: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a recorded table as a file stream.
 
-    New Parquet files appearing in the table's folder become new micro-batches.
-    A single-file table is read through its parent folder with a name filter.
+    New Parquet files appearing in the table's folder become new micro-batches
+    of at most ``BATCH_BYTES`` (one file at least), so that a restarted stream
+    repeats one of them and not its whole input. ``max_files_per_trigger``
+    bounds them by files instead. A single-file table is read through its
+    parent folder with a name filter.
     """
     prepare(spark)
     path = table_path(spark, data_dir, name)
@@ -54,6 +60,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if is_file(spark, path):
         folder, file_name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", file_name).parquet(folder)

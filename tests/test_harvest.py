@@ -110,8 +110,8 @@ def test_item_stream_with_stops_equals_batch(spark, small):
     folder = split_copy(spark, small, ["item_responses", "item_store", "notice_store"], 3)
     run = ingest.StreamRun.create(spark, "test_items")
     with pytest.raises(ingest.StopRequested):
-        ingest.stream_item_ingest(spark, folder, run=run, stop_after_batches=1)
-    streamed = ingest.stream_item_ingest(spark, folder, run=run)
+        ingest.stream_item_ingest(spark, folder, run=run, max_files_per_trigger=1, stop_after_batches=1)
+    streamed = ingest.stream_item_ingest(spark, folder, run=run, max_files_per_trigger=1)
     assert rows(streamed) == rows(jobs.items_table_frame(spark, folder))
     flags = spark.read.parquet(run.part("notice_flags")).select("numero_controle_pncp", "detalhes_baixados")
     batch = jobs.mark_notices_items_done(spark, folder).select("numero_controle_pncp", "detalhes_baixados")
@@ -122,6 +122,6 @@ def test_search_stream_equals_batch_merge(spark, small):
     folder = split_copy(spark, small, ["search_responses", "notice_store"], 3)
     run = ingest.StreamRun.create(spark, "test_search")
     with pytest.raises(ingest.StopRequested):
-        ingest.stream_search_merge(spark, folder, run=run, stop_after_batches=1)
-    streamed = ingest.stream_search_merge(spark, folder, run=run)
+        ingest.stream_search_merge(spark, folder, run=run, max_files_per_trigger=1, stop_after_batches=1)
+    streamed = ingest.stream_search_merge(spark, folder, run=run, max_files_per_trigger=1)
     assert rows(streamed) == rows(jobs.merged_notices(spark, folder))
