@@ -2,8 +2,10 @@
 
 Every element is described by the size and density of its subtree, its tag and
 attribute words, its depth, its siblings and the element around it. The trees say how likely it is part
-of the article. Decoding goes from the root down: an element that is clearly no
-article text takes its whole subtree with it, so no descendant can contradict it.
+of the article. Decoding goes from the root down. Elements that only surround the article, such as
+the body, are passed through; an article begins at the first element on a path that the
+trees accept. Below it, an element that they reject takes its whole subtree with it,
+so that no descendant can contradict it.
 """
 
 from __future__ import annotations
@@ -24,7 +26,9 @@ _WORD = re.compile(r"[a-z]+")
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is not text of the page.
-RAW = frozenset("script style noscript template textarea title svg iframe select option button".split())
+RAW = frozenset("script style noscript template textarea title svg iframe select datalist button".split())
+#: Where their content ends: at the next end tag of the same name, whatever is in between.
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.I) for tag in RAW}
 #: Elements within a line of text.
 INLINE = frozenset("a abbr b bdi bdo br cite code data dfn em font i img kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Tags and attribute words that are features; the first list is typical of articles.
@@ -49,25 +53,29 @@ class Node:
 def parse(page: str) -> Node:
     """Read a page into elements; what is left open or closed twice does no harm."""
     root = here = Node("html", frozenset(), None)
-    skipped = None
-    for match in _TOKEN.finditer(page):
+    at, endless = 0, set()
+    while match := _TOKEN.match(page, at):
+        at = match.end()
         close, tag, attributes = match.group(1), match.group(2), match.group(3)
         if tag is None:
             text = match.group()
-            if skipped is None and (text[0] != "<" or text == "<"):
+            if text[0] != "<" or text == "<":
                 here.children.append(text)
             continue
         tag = tag.lower()
-        if skipped is not None:
-            skipped = None if close and tag == skipped else skipped
-        elif close:
+        if close:
             node = here
             while node is not None and node.tag != tag:
                 node = node.parent
             if node is not None and node.parent is not None:
                 here = node.parent
         elif tag in RAW:
-            skipped = None if attributes.endswith("/") else tag
+            if not attributes.endswith("/"):
+                end = None if tag in endless else _RAW_END[tag].search(page, at)
+                if end is None:
+                    endless.add(tag)
+                # Scripts and styles without an end tag last to the end of the page; of others only the tag is left out.
+                at = end.end() if end else len(page) if tag in ("script", "style") else at
         elif tag in VOID:
             here.children.append(" ")
         elif tag not in ("html", "body", "head"):
@@ -183,8 +191,14 @@ def extract(page: str | None, model: boosting.BoostedTrees) -> str:
 
 
 def train(pages: DataFrame, sample_rows: int = 300) -> boosting.BoostedTrees:
-    """Fit trees to the elements of at most ``sample_rows`` pages, those with the lowest hash."""
-    found = pages.where("html is not null").select("html").orderBy(F.xxhash64("html"), "html").limit(sample_rows).collect()
+    """Fit trees to the elements of at most ``sample_rows`` pages, those whose ids have the lowest hashes.
+
+    The hashes are ranked without the pages themselves, so that only pages of
+    the sample leave the tasks.
+    """
+    ranked = pages.where("html is not null").select(F.xxhash64("page_id", "url").alias("turn"))
+    last = ranked.orderBy("turn").limit(sample_rows).agg(F.max("turn")).first()[0]
+    found = pages.where("html is not null").where(F.xxhash64("page_id", "url") <= F.lit(last)).select("html").limit(sample_rows).collect()
     made = [examples(row["html"]) for row in found]
     rows = np.concatenate([x for x, _ in made]) if made else np.zeros((0, 1), np.float32)
     truth = np.concatenate([y for _, y in made]) if made else np.zeros(0)
