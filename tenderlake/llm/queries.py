@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm import html_text, language_tags, line_dedup, mixing, near_dedup, phrase_index, quality_model, quality_rules, token_files, toxicity
+from tenderlake.llm import html_text, language_tags, line_dedup, mixing, near_dedup, phrase_index, quality_model, quality_rules, token_files, toxicity, vector_codes
 from tenderlake.sources.recorded import read_table
 
 #: Batches in which the files of a table are added to the line store.
@@ -102,3 +102,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = read_table(spark, data_dir, "pages")
     return html_text.page_texts(pages, html_text.train(pages)).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, from codebooks of 256 entries after four rounds."""
+    return vector_codes.encode(read_table(spark, data_dir, "embeddings"), parts=4, entries=256, rounds=4)
