@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm import html_text, language_tags, line_dedup, mixing, near_dedup, phrase_index, quality_model, quality_rules, token_files, toxicity, vector_codes
+from tenderlake.llm import html_text, language_tags, line_dedup, mixing, near_dedup, phrase_index, quality_model, quality_rules, repeated_passages, token_files, toxicity, vector_codes
 from tenderlake.sources.recorded import read_table
 
 #: Batches in which the files of a table are added to the line store.
@@ -107,3 +107,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-byte codes of all embeddings, from codebooks of 256 entries after four rounds."""
     return vector_codes.encode(read_table(spark, data_dir, "embeddings"), parts=4, entries=256, rounds=4)
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 13 words or more that a document with a smaller id has too."""
+    kept = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"), size=13)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
