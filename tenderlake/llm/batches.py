@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -75,3 +76,13 @@ def written(rows: DataFrame, name: str) -> DataFrame:
     path = new_location(spark, name)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    It deletes them once the driver's memory manager has dropped their plans,
+    which can take half an hour where the driver has little to do.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

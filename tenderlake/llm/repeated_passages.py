@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.llm import tokens
-from tenderlake.llm.batches import map_batches, written
+from tenderlake.llm.batches import free_shuffles, map_batches, written
 
 #: Rounds in which pairs are named. Later names depend on more words than most windows have.
 ROUNDS = 4
@@ -93,41 +93,61 @@ def filed_windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
     return document, place, np.where(name == 0, window, name), np.where(name == 0, np.uint64(0), window)
 
 
-def _file(size: int):
-    """Rows of neighbouring windows that are filed under the same name."""
+def _segments(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Neighbouring windows of a document filed under the same name: row, place of the first, name, offsets, hashes."""
+    for row, _, data, at in tokens.pieces(column):
+        words = tokens.split_words(data, at)
+        document, place, name, window = filed_windows(tokens.word_hashes(words), words.first, size)
+        if len(name):
+            begin = np.flatnonzero(np.concatenate([[True], (name[1:] != name[:-1]) | (document[1:] != document[:-1])]))
+            yield document[begin] + row, place[begin], name[begin], np.append(begin, len(name)), window
+
+
+def shared_names(documents: DataFrame, size: int) -> DataFrame:
+    """For every ``doc_id``, the names that other ones also have windows under."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, data, at in tokens.pieces(batch.column(2)):
-                words = tokens.split_words(data, at)
-                document, place, name, window = filed_windows(tokens.word_hashes(words), words.first, size)
-                if not len(name):
-                    continue
-                begin = np.flatnonzero(np.concatenate([[True], (name[1:] != name[:-1]) | (document[1:] != document[:-1])]))
-                rows = pa.array(document[begin] + row)
-                lists = pa.ListArray.from_arrays(pa.array(np.append(begin, len(name)), pa.int32()), pa.array(window.view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(name[begin].view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows), pa.array(place[begin], pa.int32()), lists],
-                    names=["name", "doc_id", "text_key", "place", "windows"],
-                )
+            for row, _, name, _, _ in _segments(batch.column(1), size):
+                yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), batch.column(0).take(pa.array(row))], names=["name", "doc_id"])
 
-    return run
+    every = Window.partitionBy("name")
+    names = map_batches(documents.select("doc_id", "text"), run, f"name bigint, doc_id {documents.schema['doc_id'].dataType.simpleString()}")
+    met = names.withColumns({"least": F.min("doc_id").over(every), "most": F.max("doc_id").over(every)}).where("least < most")
+    return met.groupBy("doc_id").agg(F.collect_set("name").alias("names"))
 
 
 def repeated_windows(documents: DataFrame, size: int = 13) -> DataFrame:
     """For every document with windows that also start in one with a smaller id, the places of these windows.
 
-    Returns ``doc_id``, ``text_key`` (the hash of the text) and ``places``.
-    All rows filed under one name meet in one task, where they are sorted and
-    not held in memory; a name holds at most a small part of a document.
+    Returns ``doc_id``, ``text_key`` (the hash of the text) and ``places``. Names
+    are compared first, as there are fewer of them than windows. What is filed
+    under one name meets in one task, where it is sorted and not held in memory.
     """
-    texts = documents.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    texts = documents.where("doc_id is not null and text is not null")
+    shared = written(shared_names(texts, size), "shared-names")
+    free_shuffles(documents.sparkSession)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of = lambda name, row: tokens.mixed(name + row.astype(np.uint64) * _RUN)
+        for batch in batches:
+            names = batch.column(3)
+            wanted = of(names.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(names)), names.value_lengths().to_numpy(zero_copy_only=False)))
+            for row, place, name, at, window in _segments(batch.column(2), size):
+                hit = np.isin(of(name, row), wanted)
+                n = np.diff(at)
+                rows = pa.array(row[hit])
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n[hit])]), pa.int32()), pa.array(window[np.repeat(hit, n)].view(np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(name[hit].view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows), pa.array(place[hit], pa.int32()), lists],
+                    names=["name", "doc_id", "text_key", "place", "windows"],
+                )
+
     ids = documents.schema["doc_id"].dataType.simpleString()
-    filed = map_batches(texts, _file(size), f"name bigint, doc_id {ids}, text_key bigint, place int, windows array<bigint>")
-    same_name, same_window = Window.partitionBy("name"), Window.partitionBy("name", "window")
-    shared = filed.withColumns({"least": F.min("doc_id").over(same_name), "most": F.max("doc_id").over(same_name)}).where("least < most")
-    each = shared.select("name", "doc_id", "text_key", "place", F.posexplode("windows").alias("next", "window"))
-    later = each.withColumn("least", F.min("doc_id").over(same_window)).where("least < doc_id")
+    met = texts.select("doc_id", F.xxhash64("text").alias("text_key"), "text").join(shared, "doc_id")
+    filed = map_batches(met, run, f"name bigint, doc_id {ids}, text_key bigint, place int, windows array<bigint>").repartition("name")
+    each = filed.select("name", "doc_id", "text_key", "place", F.posexplode("windows").alias("next", "window"))
+    later = each.withColumn("least", F.min("doc_id").over(Window.partitionBy("name", "window"))).where("least < doc_id")
     return later.groupBy("doc_id", "text_key").agg(F.collect_list(F.col("place") + F.col("next")).alias("places"))
 
 
@@ -145,6 +165,7 @@ def remove_repeats(documents: DataFrame, size: int = 13) -> DataFrame:
     not looked at.
     """
     found = written(repeated_windows(documents, size), "repeated-windows").select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), "places")
+    free_shuffles(documents.sparkSession)
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     joined = rows.join(found, (rows["doc_id"] == found["found_id"]) & (rows["text_key"] == found["found_key"]), "left")
 
