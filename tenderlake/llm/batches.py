@@ -81,8 +81,10 @@ def written(rows: DataFrame, name: str) -> DataFrame:
 def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now.
 
-    It deletes them once the driver's memory manager has dropped their plans,
-    which can take half an hour where the driver has little to do.
+    It deletes them once the driver's JVM has collected their plans, which can
+    take half an hour where the driver has little to do. The plan of the last
+    job is held until another one has run.
     """
+    spark.range(1).count()
     gc.collect()
     spark.sparkContext._jvm.System.gc()

@@ -132,9 +132,10 @@ def repeated_windows(documents: DataFrame, size: int = 13) -> DataFrame:
         of = lambda name, row: tokens.mixed(name + row.astype(np.uint64) * _RUN)
         for batch in batches:
             names = batch.column(3)
-            wanted = of(names.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(names)), names.value_lengths().to_numpy(zero_copy_only=False)))
+            wanted = np.sort(of(names.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(names)), names.value_lengths().to_numpy(zero_copy_only=False))))
             for row, place, name, at, window in _segments(batch.column(2), size):
-                hit = np.isin(of(name, row), wanted)
+                own = of(name, row)
+                hit = wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)] == own
                 n = np.diff(at)
                 rows = pa.array(row[hit])
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n[hit])]), pa.int32()), pa.array(window[np.repeat(hit, n)].view(np.int64)))
