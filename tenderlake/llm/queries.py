@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm import html_text, language_tags, line_dedup, mixing, near_dedup, phrase_index, quality_model, quality_rules, repeated_passages, token_files, toxicity, vector_codes
+from tenderlake.llm import html_text, language_tags, line_dedup, mixing, near_dedup, phrase_index, quality_model, quality_rules, repeated_passages, token_files, token_links, toxicity, vector_codes
 from tenderlake.sources.recorded import read_table
 
 #: Batches in which the files of a table are added to the line store.
@@ -113,3 +113,10 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every passage of 13 words or more that a document with a smaller id has too."""
     kept = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"), size=13)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of tokens that two tokenizers agree on in every document, and how common their links are."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    scored = token_links.score(token_links.align(read_table(spark, data_dir, "documents"), *files))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
