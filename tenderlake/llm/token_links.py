@@ -39,7 +39,7 @@ RANGE_BYTES = 1 << 18
 #: Neighbouring fragments that are added in one task.
 FAN_IN = 8
 #: Characters of different words whose groups a worker remembers before it starts anew.
-REMEMBERED = 1 << 24
+REMEMBERED = 5_000_000
 #: Groups with more links than this are counted by their different ids.
 LARGE_GROUP = 64
 #: Bytes of text worked on at once.
