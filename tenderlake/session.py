@@ -6,11 +6,14 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _OWN_WORK_ROOT: dict[str, str] = {}
 _SHIPPED: set[str] = set()
+_RECORDS: list[list[str]] = []
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 
 
@@ -72,4 +75,26 @@ def work_root(spark: SparkSession) -> str:
 
 def new_location(spark: SparkSession, name: str) -> str:
     """A folder path that no earlier write used, under the work root."""
-    return f"{work_root(spark)}/tenderlake/{name}/{uuid.uuid4().hex}"
+    path = f"{work_root(spark)}/tenderlake/{name}/{uuid.uuid4().hex}"
+    for made in _RECORDS:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def recorded_locations() -> Iterator[list[str]]:
+    """A list that fills with the new locations given out meanwhile."""
+    made: list[str] = []
+    _RECORDS.append(made)
+    try:
+        yield made
+    finally:
+        _RECORDS[:] = [record for record in _RECORDS if record is not made]
+
+
+def discard(spark: SparkSession, locations: list[str]) -> None:
+    """Remove folders from :func:`new_location` that nothing reads any more, and empty the list."""
+    for path in locations:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    locations.clear()
