@@ -13,7 +13,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.llm import grammar, tokens
@@ -126,8 +126,10 @@ def _encoder(tokenizer_json: str, end_id: int) -> WordEncoder:
     return WordEncoder(tokenizer_json, end_id)
 
 
-def write(documents: DataFrame, tokenizer_file: str, end_id: int, path: str | None = None) -> str:
-    """Write the ids of every whole text, in ascending ``doc_id`` order, and return the folder.
+def write(documents: DataFrame, tokenizer_file: str, end_id: int, path: str | None = None, order: Column | None = None) -> str:
+    """Write the ids of every whole text in ``order`` and return the folder.
+
+    Without an order, documents come in ascending ``doc_id`` order.
 
     Each document's ids end with ``end_id``; a null text has that id alone.
     Rows without a ``doc_id`` come first. Equal ids are ordered by the hash of
@@ -159,7 +161,10 @@ def write(documents: DataFrame, tokenizer_file: str, end_id: int, path: str | No
                 )
                 block += 1
 
-    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+    if order is None:
+        ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+    else:
+        ordered = documents.select("doc_id", "text", order.alias("turn")).repartitionByRange("turn").sortWithinPartitions("turn").select("doc_id", "text")
     path = path or new_location(spark, "token-files")
     map_batches(ordered, run, _BLOCK.format(id=documents.schema["doc_id"].dataType.simpleString())).write.parquet(path)
     return path
