@@ -24,7 +24,8 @@ WRITE_OPTIONS = {
 }
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path on it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -32,19 +33,19 @@ def _fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its file system (local, HDFS or object store)."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path is a single file rather than a folder."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.getFileStatus(hpath).isFile())
 
 
 def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sub-folders of a path, sorted; none when the path is absent."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory())
