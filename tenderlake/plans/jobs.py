@@ -290,17 +290,22 @@ def unnest_result_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.unnest_result_responses(_table(spark, data_dir, "result_responses"))
 
 
-def results_append_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One folder per run, replaced when the run is written again, read back by name."""
-    log = _table(spark, data_dir, "result_responses")
+def append_results(log: DataFrame, base: str) -> DataFrame:
+    """Write the award results of each run in a log to a folder of its own below
+    ``base``, and return those of all runs, matched by column name.
+
+    A run that is written again replaces what it had left; other runs stay."""
     rows = R.result_rows(log).select("run_id", *R.RESULT_COLUMNS).distinct()
-    base = new_location(spark, "results")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(base))
-    back = spark.read.option("mergeSchema", "true").parquet(base)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(base)
+    back = log.sparkSession.read.option("mergeSchema", "true").parquet(base)
     # Folder names carry no type: run ids come back as the narrowest number.
-    return back.select(F.col("run_id").cast("bigint").alias("run_id"), "numero_controle_pncp", "numero_item", "sequencialResultado", "niFornecedor",
-                       "valorTotalHomologado")
+    return back.withColumn("run_id", F.col("run_id").cast("bigint"))
+
+
+def results_append_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One folder of award results per run, replaced when the run is written again, read back by name."""
+    results = append_results(_table(spark, data_dir, "result_responses"), new_location(spark, "results"))
+    return results.select("run_id", "numero_controle_pncp", "numero_item", "sequencialResultado", "niFornecedor", "valorTotalHomologado")
 
 
 def mark_items_results_done(spark: SparkSession, data_dir: str) -> DataFrame:

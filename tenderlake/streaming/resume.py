@@ -218,9 +218,8 @@ def sliced_expansion(spark: SparkSession, state: H.HarvestState, source, run: Re
     """Expand items, results and files in slices of about ``slice_rows``
     parents, at most ``max_slices`` per stage, so the number of micro-batches
     stays bounded however many parents are pending (larger inputs get larger
-    slices). Each micro-batch has a fixed scheduling cost, so slices are
-    larger by default than the 500 rows the original tool saved after;
-    ``slice_rows=500`` gives that interval. ``source`` is a :class:`~tenderlake.plans.harvest.RecordedSource`
+    slices). Each micro-batch has a fixed scheduling cost, which speaks against
+    small ones. ``source`` is a :class:`~tenderlake.plans.harvest.RecordedSource`
     or a :class:`~tenderlake.plans.harvest.LiveSource`.
 
     ``stop_after_slices`` stops the run (with :class:`StopAfterSlices`) once

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tenderlake.plans import replay
+from tenderlake.plans import jobs, replay
 from tenderlake.session import new_location
 from tenderlake.sources.publication import Publication
 from tenderlake.sources.recorded import read_table
@@ -109,3 +109,15 @@ def test_readers_see_the_last_whole_run(spark):
     assert {name: df.count() for name, df in runs.read().items()} == {"one": 5, "two": 3}
     assert runs.read(1)["one"].count() == 2 and list(runs.manifests()) == [1, 2]
     assert os.path.isdir(f"{runs.base}/runs")
+
+
+def test_results_of_a_run_written_again_replace_it(spark, folder):
+    results = read_table(spark, folder, "result_responses")
+    runs = [r["run_id"] for r in results.select("run_id").distinct().orderBy("run_id").limit(3).collect()]
+    base = new_location(spark, "test-results")
+    some = lambda *ids: results.where(F.col("run_id").isin(*ids))
+    first = sorted(map(str, jobs.append_results(some(*runs[:2]), base).collect()))
+    assert sorted(map(str, jobs.append_results(some(runs[0]), base).collect())) == first
+    after = jobs.append_results(some(runs[2]), base)
+    assert sorted(map(str, after.where(F.col("run_id") != runs[2]).collect())) == first
+    assert after.where(F.col("run_id") == runs[2]).count() > 0
