@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tenderlake.session import prepare
 from tenderlake.sources.tsv import is_file, path_exists
 
-#: Input of one micro-batch of a stream.
-BATCH_BYTES = "64g"
+#: Bytes of input for one micro-batch of a stream.
+BATCH_BYTES = 64 << 30
 
 STAGES = ("search", "items", "results", "files")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tenderlake.plans import harvest as H
 from tenderlake.plans import jobs
+from tenderlake.sources import recorded
 from tenderlake.streaming import ingest
 from tenderlake.streaming import resume as RS
 
@@ -125,3 +126,13 @@ def test_search_stream_equals_batch_merge(spark, small):
         ingest.stream_search_merge(spark, folder, run=run, max_files_per_trigger=1, stop_after_batches=1)
     streamed = ingest.stream_search_merge(spark, folder, run=run, max_files_per_trigger=1)
     assert rows(streamed) == rows(jobs.merged_notices(spark, folder))
+
+
+def test_micro_batches_are_bounded_by_bytes_unless_told_otherwise(spark, small, monkeypatch):
+    folder = split_copy(spark, small, ["file_responses", "file_store", "notice_store"], 3)
+    whole = rows(ingest.stream_file_ingest(spark, folder))
+    monkeypatch.setattr(recorded, "BATCH_BYTES", 1)
+    run = ingest.StreamRun.create(spark, "test_bytes")
+    with pytest.raises(ingest.StopRequested):
+        ingest.stream_file_ingest(spark, folder, run=run, stop_after_batches=1)
+    assert rows(ingest.stream_file_ingest(spark, folder, run=run)) == whole
