@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import json
 import os
 import zlib
@@ -23,9 +22,13 @@ from tenderlake.session import new_location
 #: Bytes of text whose ids make one block of a file; a longer document is a block of its own.
 BLOCK_BYTES = 1 << 21
 #: Different words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 2_000_000
 #: What may follow a word without becoming part of it.
 STOPS = ".,;:!?*#$%&|"
+#: Bytes that are part of a word; the tokenizer itself deals with other white space.
+_IN_WORD = (np.arange(256) != 0x20) & (np.arange(256) != 0x0A)
+_STOP = np.isin(np.arange(256), list(STOPS.encode()))
+_LETTER = tokens.ALPHANUMERIC & (np.arange(256) > 0x39) & (np.arange(256) < 0x80)
 
 _BLOCK = "part int, block int, doc_ids array<{id}>, base int, rules binary, lengths binary, symbols binary, at binary, n_tokens bigint"
 
@@ -55,69 +58,98 @@ class WordEncoder:
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _word_ids(self, words: list[str]) -> list[list[int]]:
-        """Ids of plain words, encoded many to a text, which is quicker than one by one."""
-        if not self.last.any():
-            return self._ids(words)
-        found: list[list[int]] = []
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of plain words and how many each has, encoded many to a text, which is quicker than one by one."""
+        flat, counts = [], []
         for low in range(0, len(words), 500):
             some = words[low : low + 500]
-            whole = self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0]
-            ids = whole.ids
-            ends = (np.flatnonzero(self.last[ids]) + 1).tolist()
+            ids = np.array(self._ids([" ".join(some)])[0], np.uint32)
+            ends = np.flatnonzero(self.last[ids]) + 1
             if len(ends) != len(some):
-                found += self._ids(some)
-                continue
-            found += [ids[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
-        return found
+                single = self._ids(some)
+                ids, ends = np.fromiter(chain.from_iterable(single), np.uint32), np.cumsum([len(x) for x in single])
+            flat.append(ids)
+            counts.append(np.diff(ends, prepend=0))
+        return np.concatenate([np.zeros(0, np.uint32), *flat]), np.concatenate([np.zeros(0, np.int64), *counts])
 
     def _forget(self) -> None:
-        self.parts: dict[str, list[int]] = {"": []}
-        # None stands for the end of a text.
-        self.number: dict[str | None, int] = {"": 0, None: 1}
-        self.at = np.array([0, 0, 1])
+        # Known words by ascending hash, and the number of each; number 0 is the end of a text.
+        self.known = np.full(1, np.iinfo(np.uint64).max)
+        self.number = np.zeros(1, np.int32)
+        self.at = np.array([0, 1], np.int32)
         self.flat = np.array([self.end_id], np.uint32)
 
-    def _learn(self, words: list[str]) -> None:
-        split = []
-        for word in words:
-            stem = word.rstrip(STOPS)
-            split.append((stem.lower(), word[len(stem) :]) if stem.isascii() and stem.isalpha() else (word, ""))
-        new = list({part for pair in split for part in pair} - self.parts.keys())
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Remember the ids of new words, given by ascending hash."""
         # Letters before U+0130 stay single letters in lower case.
-        plain = [part for part in new if part.isalpha() and max(part) < "\u0130"]
-        other = list(set(new).difference(plain))
-        self.parts.update(zip(plain, self._word_ids(plain), strict=True))
-        self.parts.update(zip(other, self._ids(other), strict=True))
-        ids = [self.parts[stem] + self.parts[stops] if stops else self.parts[stem] for stem, stops in split]
-        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words)), strict=True))
-        self.at = np.concatenate([self.at, np.cumsum([len(x) for x in ids]) + self.at[-1]])
-        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.uint32)])
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by the end id, and the offsets of the texts."""
+        plain = np.fromiter((word.isalpha() and max(word) < "\u0130" for word in words), bool, len(words))
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        flat, counts = self._word_ids([words[k] for k in order[: plain.sum()]])
+        other = self._ids([words[k] for k in order[plain.sum() :]])
+        number = np.empty(len(words), np.int32)
+        number[order] = np.arange(len(words)) + len(self.at) - 1
+        place = np.searchsorted(self.known, hashes)
+        self.number = np.insert(self.number, place, number)
+        self.known = np.insert(self.known, place, hashes)
+        self.at = np.concatenate([self.at, np.cumsum([*counts, *map(len, other)], dtype=np.int32) + self.at[-1]])
+        self.flat = np.concatenate([self.flat, flat, np.fromiter(chain.from_iterable(other), np.uint32)])
+
+    def _numbers(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each known word, and which words are not known."""
+        place = np.searchsorted(self.known, hashes)
+        return self.number[place], self.known[place] != hashes
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by the end id, and the offsets of the texts.
+
+        Words are told apart by 64-bit hashes of their bytes in lower case.
+        """
         if not self.by_word:
-            ids = [[*x, self.end_id] for x in self._ids([text or "" for text in texts])]
-            return np.array([i for x in ids for i in x], np.uint32), np.concatenate([[0], np.cumsum([len(x) for x in ids])])
-        if len(self.number) > REMEMBERED_WORDS:
+            ids = [[*x, self.end_id] for x in self._ids([text or "" for text in texts.to_pylist()])]
+            return np.fromiter(chain.from_iterable(ids), np.uint32), np.cumsum([0, *map(len, ids)])
+        if len(self.known) > REMEMBERED_WORDS:
             self._forget()
-        words, ends = [], []
-        for text in texts:
-            words += (text or "").replace("\n", " ").split(" ")
-            words.append(None)
-            ends.append(len(words))
-        number = list(map(self.number.get, words))
-        if None in number:
-            # The many remembered lists hold no cycles; looking for some takes a third of the time.
-            gc.disable()
-            self._learn(list({word for word, known in zip(words, number, strict=True) if known is None}))
-            gc.enable()
-            number = list(map(self.number.get, words))
-        number = np.array(number)
+        data, text_at = tokens.utf8_bytes(texts)
+        found = []
+        for row, _, piece, at in tokens.pieces(texts):
+            lowered = tokens.lowered(piece)
+            start, end, counts = split_stops(tokens.split_words(lowered, at, _IN_WORD))
+            found.append((tokens.span_hashes(lowered, start, end), start + text_at[row], end - start, counts))
+        if not found:
+            return np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        hashes, start, size, counts = map(np.concatenate, zip(*found, strict=True))
+        number, new = self._numbers(hashes)
+        if new.any():
+            some, where = np.unique(hashes[new], return_index=True)
+            where = np.flatnonzero(new)[where]
+            raw = data.tobytes()
+            self._learn(some, [raw[a : a + n].decode() for a, n in zip(start[where].tolist(), size[where].tolist(), strict=True)])
+            number[new], _ = self._numbers(hashes[new])
+        ends = np.cumsum(counts)
+        number = np.insert(number, ends, 0)
         begin = self.at[number]
         n = self.at[number + 1] - begin
-        total = np.cumsum(n)
-        return self.flat[np.repeat(begin - total + n, n) + np.arange(total[-1])], np.concatenate([[0], total[np.array(ends) - 1]])
+        total = np.cumsum(n, dtype=np.int64)
+        ids = self.flat[np.repeat(begin - total + n, n) + np.arange(total[-1])]
+        return ids, np.append(0, total[ends + np.arange(len(ends))])
+
+
+def split_stops(words: tokens.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut the stops off the ends of words that else have ASCII letters only.
+
+    Returns where the parts begin and end, and how many each text has.
+    """
+    place = np.arange(1, len(words.data) + 1, dtype=np.int32)
+    no_stop = np.maximum.accumulate(np.where(tokens.looked_up(words.data, _STOP).view(bool), 0, place)) if len(place) else place
+    others = np.append(0, np.cumsum(tokens.looked_up(words.data, ~_LETTER), dtype=np.int32))
+    stem_end = np.maximum(no_stop[words.end - 1], words.start)
+    cut = (stem_end > words.start) & (stem_end < words.end) & (others[stem_end] == others[words.start])
+    parts = 1 + cut
+    start, end = np.repeat(words.start, parts), np.repeat(words.end, parts)
+    after = np.append(0, np.cumsum(parts))
+    stops = after[1:][cut] - 1
+    start[stops] = end[stops - 1] = stem_end[cut]
+    return start, end, np.diff(after[words.first])
 
 
 @lru_cache(maxsize=1)
@@ -144,7 +176,7 @@ def write(documents: DataFrame, tokenizer_file: str, end_id: int, path: str | No
         encoder, part, block = _encoder(shared.value, end_id), TaskContext.get().partitionId(), 0
         for batch in batches:
             for row, end, _, _ in tokens.pieces(batch.column(1), BLOCK_BYTES):
-                ids, at = encoder.encode(batch.column(1).slice(row, end - row).to_pylist())
+                ids, at = encoder.encode(batch.column(1).slice(row, end - row))
                 packed = grammar.pack(ids, at, encoder.size)
                 yield pa.RecordBatch.from_pydict(
                     {
