@@ -9,6 +9,7 @@ list misses a page stays pending.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,6 +26,7 @@ from tenderlake.operators.lookup import keyed_join, rows_with_keys
 from tenderlake.operators.paging import page_progress
 from tenderlake.operators.responses import valid_responses
 from tenderlake.session import new_location
+from tenderlake.sources.bucketed import BucketedPublication
 from tenderlake.sources.publication import Publication
 from tenderlake.sources.recorded import read_table
 
@@ -44,6 +46,10 @@ FILLED = {
     "results": tuple(RESULT_ROW[1:]),
     "files": ("url", "titulo", S.FILE_FLAG),
 }
+#: Runs of a history whose tables are computed at the same time.
+RUNS_AT_ONCE = 4
+#: What tells the rows of each table apart, for tables kept in buckets.
+TABLE_KEYS = {"notices": [NOTICE_KEY], "items": ITEM_KEY, "results": ITEM_KEY, "files": [NOTICE_KEY, "url"]}
 
 
 @dataclass(frozen=True)
@@ -63,10 +69,21 @@ class Recorded:
         logs |= {"results": table("result_responses"), "files": table("file_responses")}
         return cls(saved, logs, table("archive_downloads").unionByName(table("archive_backfill")))
 
+    def _run_ids(self) -> DataFrame:
+        return reduce(DataFrame.unionAll, (log.select("run_id") for log in [*self.logs.values(), self.downloads]))
+
     def latest_run(self) -> int:
         """The highest run id of any log."""
-        runs = reduce(DataFrame.unionAll, (log.select("run_id") for log in [*self.logs.values(), self.downloads]))
-        return runs.agg(F.max("run_id")).first()[0] or 0
+        return self._run_ids().agg(F.max("run_id")).first()[0] or 0
+
+    def runs(self) -> list[int]:
+        """All run ids in ascending order; a harvest has one a month or so."""
+        return [row[0] for row in self._run_ids().where("run_id is not null").distinct().orderBy("run_id").collect()]
+
+    def up_to(self, run_id: int) -> Recorded:
+        """What was recorded by the end of a run."""
+        early = lambda log: log.where(F.col("run_id") <= run_id)
+        return Recorded(self.saved, {stage: early(log) for stage, log in self.logs.items()}, early(self.downloads))
 
 
 def _flagged(parents: DataFrame, done: DataFrame, keys: list[str], flag: str, asked: Column) -> DataFrame:
@@ -90,9 +107,13 @@ def award_results(saved: DataFrame, log: DataFrame) -> DataFrame:
     return stored.unionByName(fetched).groupBy(*RESULT_ROW).agg(F.max("source").alias("source"))
 
 
+def _awaits_inspection() -> Column:
+    return F.coalesce(archive_kind("titulo").isNotNull() & ~F.col(S.FILE_FLAG), F.lit(False))
+
+
 def inspected(files: DataFrame, downloads: DataFrame) -> DataFrame:
     """The file table after the archives in it that were not inspected yet have been listed."""
-    waits = F.coalesce(archive_kind("titulo").isNotNull() & ~F.col(S.FILE_FLAG), F.lit(False))
+    waits = _awaits_inspection()
     candidates = files.where(waits)
     listing = A.listing_rows(rows_with_keys(downloads, candidates, [NOTICE_KEY, "url"]))
     return A.apply_inspection(candidates, listing).select(*files.columns).unionByName(files.where(~waits))
@@ -142,3 +163,38 @@ def harvest_run_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = Publication(spark, new_location(spark, "harvest-runs"))
     runs.publish(recorded.latest_run(), run_tables(recorded))
     return in_one_layout(runs.read())
+
+
+def publish_history(recorded: Recorded, runs: BucketedPublication) -> dict[int, dict[str, int]]:
+    """Publish the tables after each recorded run, and return their numbers of rows by run.
+
+    Run 0 has the saved tables before any run. Runs published already are not
+    computed again, so a history that stopped goes on with the next run. Some
+    runs are computed at a time, but they are published in order.
+    """
+    known = {run_id: manifest["rows"] for run_id, manifest in runs.manifests().items()}
+    missing = [run_id for run_id in [0, *recorded.runs()] if run_id not in known]
+    with ThreadPoolExecutor(RUNS_AT_ONCE) as pool:
+        for run_id, tables in zip(missing, pool.map(lambda run_id: run_tables(recorded.up_to(run_id)), missing), strict=True):
+            known[run_id] = runs.publish(run_id, tables)
+    return dict(sorted(known.items()))
+
+
+def pending_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """How many rows of each table wait for a request: ``table_name`` and ``pending``, null for results."""
+    undone = lambda *flags: reduce(Column.__or__, (~F.coalesce(F.col(flag), F.lit(False)) for flag in flags))
+    waits = {"notices": undone(*S.NOTICE_FLAGS), "items": undone(S.ITEM_FLAG), "results": F.lit(None), "files": _awaits_inspection()}
+    counts = (tables[name].agg(F.lit(name).alias("table_name"), F.count_if(test.cast("boolean")).alias("pending")) for name, test in waits.items())
+    return reduce(DataFrame.unionAll, counts).withColumn("pending", F.when(F.col("table_name") != "results", F.col("pending")))
+
+
+def harvest_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each recorded run added to the four tables, and what it left to be fetched."""
+    runs = BucketedPublication(spark, new_location(spark, "harvest-history"), TABLE_KEYS, buckets=16)
+    rows = publish_history(Recorded.of_folder(spark, data_dir), runs)
+    found = []
+    with ThreadPoolExecutor(RUNS_AT_ONCE) as pool:
+        waiting = pool.map(lambda run_id: pending_rows(runs.read(run_id)).collect(), [run_id for run_id in rows if run_id])
+        for (run_id, now), earlier, counts in zip(list(rows.items())[1:], rows.values(), waiting):
+            found += [(run_id, name, now[name] - earlier[name], now[name], pending) for name, pending in counts]
+    return spark.createDataFrame(found, "run_id bigint, table_name string, rows_added bigint, rows_total bigint, pending bigint")

@@ -62,10 +62,14 @@ class Publication:
         if not fs.rename(draft, target):
             raise RuntimeError(f"run {run_id} was published by another writer at the same time")
 
-    def read(self, run_id: int | None = None) -> dict[str, DataFrame]:
-        """The tables of one run, the latest published one by default."""
+    def _manifest(self, run_id: int | None) -> dict:
+        """The manifest of one run, of the latest one by default."""
         found = self.manifests()
         if not found:
             raise LookupError(f"no run is published in {self.base}")
-        manifest = found[max(found) if run_id is None else run_id]
+        return found[max(found) if run_id is None else run_id]
+
+    def read(self, run_id: int | None = None) -> dict[str, DataFrame]:
+        """The tables of one run, the latest published one by default."""
+        manifest = self._manifest(run_id)
         return {name: self.spark.read.parquet(f"{manifest['folder']}/{name}") for name in manifest["rows"]}
