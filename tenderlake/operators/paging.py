@@ -10,21 +10,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions import json as J
-from tenderlake.functions.keys import API_PREFIX, NOTICE_KEY, URL_PARTS
+from tenderlake.functions.keys import API_PREFIX, NOTICE_KEY, PARENT_KEYS, URL_PARTS
 from tenderlake.operators.responses import response_records, with_status
 
 LIST_FIELDS = ("numeroItem", "descricao", "materialOuServico", "unidadeMedida")
 
 
-def page_progress(log: DataFrame) -> DataFrame:
-    """One row per requested notice: ``next_page`` (the first page without an
+def answered_pages(log: DataFrame) -> DataFrame:
+    """Every request of an item page with its outcome, without the body."""
+    return with_status(log, "items").select("run_id", "request_id", *PARENT_KEYS, "pagina", "tamanho_pagina", "done", "n_records")
+
+
+def page_progress(answered: DataFrame) -> DataFrame:
+    """One row per notice of :func:`answered_pages`: ``next_page`` (the first page without an
     answer), ``complete``, ``requested`` (``next_page`` was asked for) and the
     address parts of the latest request.
 
     Pages are summed up before they are put in order, so a page requested many
     times counts as one row.
     """
-    answered = with_status(log, "items")
     latest = F.max(F.struct("run_id", "request_id", *URL_PARTS)).alias("latest")
     pages = answered.groupBy(NOTICE_KEY, "pagina").agg(
         F.max(F.col("done") & (F.col("pagina") >= 1)).alias("valid"),
@@ -53,13 +57,13 @@ def full_item_lists(log: DataFrame) -> DataFrame:
     """The distinct items of all answered pages of each notice, and whether its list is complete."""
     items = response_records(log, "items").select(
         NOTICE_KEY, *[J.text("rec", f).alias(f) for f in LIST_FIELDS]).distinct()
-    lists = page_progress(log).select(F.col(NOTICE_KEY).alias("_key"), "complete")
+    lists = page_progress(answered_pages(log)).select(F.col(NOTICE_KEY).alias("_key"), "complete")
     return items.join(lists, items[NOTICE_KEY].eqNullSafe(lists["_key"])).select(NOTICE_KEY, *LIST_FIELDS, "complete")
 
 
 def next_item_page_requests(log: DataFrame, base_url: str = "", page_size: int = 20) -> DataFrame:
     """The next page to ask for, per notice whose item list still misses one."""
-    missing = page_progress(log).where(~F.col("complete"))
+    missing = page_progress(answered_pages(log)).where(~F.col("complete"))
     url = F.concat(
         F.lit(base_url + API_PREFIX), "orgao_cnpj", F.lit("/compras/"), "ano", F.lit("/"), "numero_sequencial",
         F.lit("/itens?pagina="), F.col("next_page").cast("string"), F.lit(f"&tamanhoPagina={page_size}"),

@@ -22,10 +22,9 @@ from tenderlake.operators import archives as A
 from tenderlake.operators import merge as M
 from tenderlake.operators import records as R
 from tenderlake.operators import stores as S
-from tenderlake.operators.lookup import keyed_join, rows_with_keys
-from tenderlake.operators.paging import page_progress
+from tenderlake.operators.paging import answered_pages, page_progress
 from tenderlake.operators.responses import valid_responses
-from tenderlake.session import new_location
+from tenderlake.session import discard, new_location
 from tenderlake.sources.bucketed import BucketedPublication
 from tenderlake.sources.publication import Publication
 from tenderlake.sources.recorded import read_table
@@ -80,30 +79,53 @@ class Recorded:
         """All run ids in ascending order; a harvest has one a month or so."""
         return [row[0] for row in self._run_ids().where("run_id is not null").distinct().orderBy("run_id").collect()]
 
-    def up_to(self, run_id: int) -> Recorded:
-        """What was recorded by the end of a run."""
-        early = lambda log: log.where(F.col("run_id") <= run_id)
-        return Recorded(self.saved, {stage: early(log) for stage, log in self.logs.items()}, early(self.downloads))
 
-
-def _flagged(parents: DataFrame, done: DataFrame, keys: list[str], flag: str, asked: Column) -> DataFrame:
+def _flagged(parents: DataFrame, done: DataFrame, keys: list[str], flag: str, asked: str) -> DataFrame:
     """Set the flag of those parents that were asked for and whose keys are in ``done``."""
-    hit = done.select(*keys).distinct().withColumn("_hit", F.lit(True))
-    answered = asked & F.coalesce(F.col("_hit"), F.lit(False))
-    return keyed_join(parents, hit, keys, "left").withColumn(flag, F.col(flag) | answered).drop("_hit")
+    hit = done.select(*keys).distinct().withColumn("_hit", F.lit(True)).hint("merge")
+    answered = F.col(asked) & F.coalesce(F.col("_hit"), F.lit(False))
+    return parents.join(hit, keys, "left").withColumn(flag, F.col(flag) | answered).drop("_hit")
+
 
+def _of_parents(rows: DataFrame, parents: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows that were fetched for one of these parents; there may be too many parents to broadcast."""
+    return rows.join(parents.select(*keys).hint("merge"), keys, "left_semi")
 
-def _kept(table: DataFrame, name: str) -> DataFrame:
-    """Write a table that several later steps read."""
+
+def _kept(table: DataFrame, name: str, made: list[str]) -> DataFrame:
+    """Write a table that several later steps read, and note its folder."""
     path = new_location(table.sparkSession, f"replay-{name}")
+    made.append(path)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def award_results(saved: DataFrame, log: DataFrame) -> DataFrame:
+def answers(recorded: Recorded, made: list[str]) -> dict[str, DataFrame]:
+    """What all answers in the logs hold, and which of them were valid, with the run of each.
+
+    Bodies and archives are read here once. The tables are narrow, so that
+    looking up the answers of many parents never moves a body.
+    """
+    logs = recorded.logs
+    valid = lambda stage, *keys: valid_responses(logs[stage], stage).select("run_id", *keys)
+    tables = {
+        "hits": R.search_hits(logs["search"]),
+        "items": M.fetched_items(logs["items"]).select("run_id", *M.ITEM_IDENTITY),
+        "item pages": answered_pages(logs["items"]),
+        "results": R.unnest_result_responses(logs["results"], "run_id").withColumnRenamed("numero_item", "numeroItem"),
+        "answered items": valid("results", NOTICE_KEY, F.col("numero_item").alias("numeroItem")),
+        "files": R.file_records(logs["files"]),
+        "answered files": valid("files", NOTICE_KEY),
+        "archives": A.listing_rows(recorded.downloads),
+    }
+    with ThreadPoolExecutor(RUNS_AT_ONCE) as pool:
+        return dict(zip(tables, pool.map(lambda name: _kept(tables[name], name.replace(" ", "-"), made), tables), strict=True))
+
+
+def award_results(saved: DataFrame, fetched: DataFrame) -> DataFrame:
     """Saved award results and fetched ones, equal rows once; the saved row wins."""
     stored = saved.select(*RESULT_ROW[:-1], parse_number(RESULT_ROW[-1]).alias(RESULT_ROW[-1]), F.lit("saved").alias("source"))
-    fetched = R.unnest_result_responses(log).withColumnRenamed("numero_item", "numeroItem").select(*RESULT_ROW, F.lit("fetched").alias("source"))
+    fetched = fetched.select(*RESULT_ROW, F.lit("fetched").alias("source"))
     return stored.unionByName(fetched).groupBy(*RESULT_ROW).agg(F.max("source").alias("source"))
 
 
@@ -111,42 +133,44 @@ def _awaits_inspection() -> Column:
     return F.coalesce(archive_kind("titulo").isNotNull() & ~F.col(S.FILE_FLAG), F.lit(False))
 
 
-def inspected(files: DataFrame, downloads: DataFrame) -> DataFrame:
+def inspected(files: DataFrame, listing: DataFrame) -> DataFrame:
     """The file table after the archives in it that were not inspected yet have been listed."""
     waits = _awaits_inspection()
     candidates = files.where(waits)
-    listing = A.listing_rows(rows_with_keys(downloads, candidates, [NOTICE_KEY, "url"]))
     return A.apply_inspection(candidates, listing).select(*files.columns).unionByName(files.where(~waits))
 
 
-def run_tables(recorded: Recorded) -> dict[str, DataFrame]:
-    """The notice, item, result and file tables after one run over what is recorded.
+def tables_after(saved: dict[str, DataFrame], found: dict[str, DataFrame], made: list[str]) -> dict[str, DataFrame]:
+    """The notice, item, result and file tables after one run that gets the given :func:`answers`.
 
     A parent is expanded if its flag is false and none of its keys is missing.
     Its flag is set by a valid answer, for item lists by all pages up to the last.
     """
-    saved, logs = recorded.saved, recorded.logs
-    notices = _kept(M.merge_search_into_store(S.notices(saved["notices"]), R.search_hits(logs["search"])), "notices")
-    keyed = complete(PARENT_KEYS)
-    pending = {stage: notices.where(~F.col(flag) & keyed) for stage, flag in zip(("items", "files"), S.NOTICE_FLAGS, strict=True)}
-    item_log, file_log = (rows_with_keys(logs[stage], pending[stage], [NOTICE_KEY]) for stage in pending)
-
-    items = _kept(M.items_table(saved["items"], M.fetched_items(item_log)), "items")
-    asked = ~F.col(S.ITEM_FLAG) & complete([*PARENT_KEYS, "numeroItem"])
-    wanted = items.where(asked).select(NOTICE_KEY, F.col("numeroItem").alias("numero_item"))
-    result_log = rows_with_keys(logs["results"], wanted, [NOTICE_KEY, "numero_item"])
-    answered = valid_responses(result_log, "results").select(NOTICE_KEY, F.col("numero_item").alias("numeroItem"))
-
-    whole_lists = page_progress(item_log).where("complete")
-    listed = _flagged(notices, whole_lists, [NOTICE_KEY], S.NOTICE_FLAGS[0], keyed)
+    stored = S.notices(saved["notices"], *PARENT_KEYS, "situacao_nome", *S.NOTICE_FLAGS)
+    merged = M.merge_search_into_store(stored, found["hits"])
+    merged = merged.withColumns({f"_{flag}": ~F.col(flag) & complete(PARENT_KEYS) for flag in S.NOTICE_FLAGS})
+    listed, filed = S.NOTICE_FLAGS
+    merged = _flagged(merged, page_progress(found["item pages"]).where("complete"), [NOTICE_KEY], listed, f"_{listed}")
+    notices = _kept(_flagged(merged, found["answered files"], [NOTICE_KEY], filed, f"_{filed}"), "notices", made)
+
+    fresh = _of_parents(found["items"], notices.where(f"_{listed}"), [NOTICE_KEY])
+    items = M.items_table(saved["items"], fresh).withColumn("_asked", ~F.col(S.ITEM_FLAG) & complete([*PARENT_KEYS, "numeroItem"]))
+    items = _kept(_flagged(items, found["answered items"], ITEM_KEY, S.ITEM_FLAG, "_asked"), "items", made)
+    records = _of_parents(found["files"], notices.where(f"_{filed}"), [NOTICE_KEY])
+    files = _kept(M.files_table_from_records(saved["files"], records), "files", made)
     return {
-        "notices": _flagged(listed, valid_responses(file_log, "files"), [NOTICE_KEY], S.NOTICE_FLAGS[1], keyed),
-        "items": _flagged(items, answered, ITEM_KEY, S.ITEM_FLAG, asked),
-        "results": award_results(saved["results"], result_log),
-        "files": inspected(_kept(M.files_table(saved["files"], file_log), "files"), recorded.downloads),
+        "notices": notices.drop(f"_{listed}", f"_{filed}"),
+        "items": items.drop("_asked"),
+        "results": award_results(saved["results"], _of_parents(found["results"], items.where("_asked"), ITEM_KEY)),
+        "files": inspected(files, found["archives"]),
     }
 
 
+def run_tables(recorded: Recorded) -> dict[str, DataFrame]:
+    """The four tables after one run over everything recorded (see :func:`tables_after`)."""
+    return tables_after(recorded.saved, answers(recorded, []), [])
+
+
 def in_one_layout(tables: dict[str, DataFrame]) -> DataFrame:
     """All rows of the four tables in one, with the columns that a table lacks as nulls."""
     source = F.when(F.col("source").isin("saved", "stored"), "saved").otherwise("fetched")
@@ -174,9 +198,20 @@ def publish_history(recorded: Recorded, runs: BucketedPublication) -> dict[int,
     """
     known = {run_id: manifest["rows"] for run_id, manifest in runs.manifests().items()}
     missing = [run_id for run_id in [0, *recorded.runs()] if run_id not in known]
+    if not missing:
+        return dict(sorted(known.items()))
+    read: list[str] = []
+    found = answers(recorded, read)
+
+    def after(run_id: int) -> tuple[dict[str, DataFrame], list[str]]:
+        early, made = {name: table.where(F.col("run_id") <= run_id) for name, table in found.items()}, []
+        return tables_after(recorded.saved, early, made), made
+
     with ThreadPoolExecutor(RUNS_AT_ONCE) as pool:
-        for run_id, tables in zip(missing, pool.map(lambda run_id: run_tables(recorded.up_to(run_id)), missing), strict=True):
+        for run_id, (tables, made) in zip(missing, pool.map(after, missing), strict=True):
             known[run_id] = runs.publish(run_id, tables)
+            discard(runs.spark, made)
+    discard(runs.spark, read)
     return dict(sorted(known.items()))
 
 

@@ -70,6 +70,13 @@ def test_a_stopped_run_leaves_the_run_before(spark, runs):
     assert list(runs.manifests()) == [1] and runs.read()["one"].count() == len(ROWS)
 
 
+def test_answers_of_many_parents_are_not_looked_up_through_the_driver(spark, sf0001):
+    tables = replay.run_tables(replay.Recorded.of_folder(spark, sf0001))
+    plan = tables["results"]._jdf.queryExecution().executedPlan().toString()
+    # The fetched results are narrow rows by now, joined with their items by a shuffle.
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan and "body" not in plan
+
+
 def test_history_ends_with_the_tables_of_the_whole_run(spark, sf0001):
     recorded = replay.Recorded.of_folder(spark, sf0001)
     ids = recorded.runs()
