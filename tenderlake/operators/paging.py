@@ -54,10 +54,14 @@ def page_progress(answered: DataFrame) -> DataFrame:
 
 
 def full_item_lists(log: DataFrame) -> DataFrame:
-    """The distinct items of all answered pages of each notice, and whether its list is complete."""
+    """The distinct items of all answered pages of each notice, and whether its list is complete.
+
+    A body holds many items, so Spark takes the items for far smaller than they
+    are. Both sides are therefore shuffled, whatever their estimated size.
+    """
     items = response_records(log, "items").select(
         NOTICE_KEY, *[J.text("rec", f).alias(f) for f in LIST_FIELDS]).distinct()
-    lists = page_progress(answered_pages(log)).select(F.col(NOTICE_KEY).alias("_key"), "complete")
+    lists = page_progress(answered_pages(log)).select(F.col(NOTICE_KEY).alias("_key"), "complete").hint("merge")
     return items.join(lists, items[NOTICE_KEY].eqNullSafe(lists["_key"])).select(NOTICE_KEY, *LIST_FIELDS, "complete")
 
 

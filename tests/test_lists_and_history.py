@@ -29,6 +29,12 @@ def test_lists_are_complete_only_without_a_missing_page(spark):
         ("whole", "1", True), ("whole", "2", True), ("whole", "3", True)]
 
 
+def test_item_lists_are_never_broadcast(spark, tmp_path):
+    item_log(spark).write.parquet(f"{tmp_path}/log")
+    plan = paging.full_item_lists(spark.read.parquet(f"{tmp_path}/log"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_next_page_is_the_first_one_without_an_answer(spark):
     rows = paging.next_item_page_requests(item_log(spark)).collect()
     assert {r["numero_controle_pncp"]: (r["pagina"], r["reason"]) for r in rows} == {
