@@ -429,6 +429,10 @@ def align(documents: DataFrame, byte_level_file: str, piece_file: str) -> DataFr
     return written(short.unionAll(map_batches(fragments.drop("place"), finished, schema)), "token-links")
 
 
+#: Rows of a few numbers each that are few enough to broadcast.
+NUMBERS_TO_BROADCAST = 2_000_000
+
+
 def link_counts(aligned: DataFrame) -> DataFrame:
     """In how many documents each ``link`` occurs, and whether no other link of its first id is in more."""
     counts = aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("documents"))
@@ -447,5 +451,5 @@ def score(aligned: DataFrame) -> DataFrame:
     free_shuffles(aligned.sparkSession)
     links = aligned.select("document", F.explode(F.arrays_zip("links", "times")).alias("x")).select("document", F.col("x.links").alias("link"), F.col("x.times").alias("times"))
     sums = {"n_links": F.col("times"), "n_best": F.when(F.col("best"), F.col("times")).otherwise(0), "count_sum": F.col("times") * F.col("documents")}
-    found = keyed_join(links, counts, ["link"], "inner").groupBy("document").agg(*(F.sum(x).alias(name) for name, x in sums.items()))
+    found = keyed_join(links, counts, ["link"], "inner", max_broadcast_rows=NUMBERS_TO_BROADCAST).groupBy("document").agg(*(F.sum(x).alias(name) for name, x in sums.items()))
     return aligned.drop("links", "times").join(found, "document", "left").fillna(0, [*sums])

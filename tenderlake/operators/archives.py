@@ -142,9 +142,10 @@ def apply_inspection(files: DataFrame, listing: DataFrame, flag: str = FILE_FLAG
     ``ok`` and the flag set for every inspected status; other rows unchanged.
     Only listings of the given archive kinds are applied.
 
-    ``files`` must hold ``flag`` as a boolean.
+    ``files`` must hold ``flag`` as a boolean. Member lists can be long, so
+    they are never broadcast.
     """
-    latest = latest_listing(listing, kinds)
+    latest = latest_listing(listing, kinds).hint("merge")
     joined = files.join(latest, on=[NOTICE_KEY, "url"], how="left")
     ok = F.col("status") == "ok"
     return (

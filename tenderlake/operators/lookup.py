@@ -2,8 +2,9 @@
 
 The key side is counted first. When it has at most ``max_broadcast_rows``
 rows it is broadcast, so the large side is filtered where it is read and
-never shuffled; above that bound both sides are shuffled on the keys as
-usual (adaptive execution still splits skewed partitions).
+never shuffled; above that bound both sides are shuffled on the keys
+(adaptive execution still splits skewed partitions), also if Spark takes the
+keys for small: its estimates start from the compressed size of files.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# About 100 MB of broadcast for keys of some tens of bytes.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# About 100 MB of broadcast, which the driver has to hold, for keys of two strings.
+DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
 
 def keyed_join(big: DataFrame, keys: DataFrame, on: list[str], how: str,
@@ -21,9 +22,8 @@ def keyed_join(big: DataFrame, keys: DataFrame, on: list[str], how: str,
     most ``max_broadcast_rows`` rows: ``rows`` when the caller knows an upper
     bound, else counted. ``keys`` should be cheap to compute twice (read from
     a written table) or already small."""
-    if (rows if rows is not None else keys.count()) <= max_broadcast_rows:
-        keys = F.broadcast(keys)
-    return big.join(keys, on, how)
+    few = (rows if rows is not None else keys.count()) <= max_broadcast_rows
+    return big.join(F.broadcast(keys) if few else keys.hint("merge"), on, how)
 
 
 def rows_with_keys(big: DataFrame, keys: DataFrame, on: list[str],

@@ -36,9 +36,10 @@ def merge_keep_first(stored: DataFrame, fresh: DataFrame, key: str = NOTICE_KEY,
     (null keys match null keys) with its flags false and ``source`` 'new'.
 
     ``fresh`` must already hold one row per key. Stored rows keep their
-    values and flags, so merging the same input twice changes nothing.
+    values and flags, so merging the same input twice changes nothing. Both
+    sides grow with the harvest, so neither is broadcast.
     """
-    stored_keys = stored.select(F.col(key).alias("_stored_key"))
+    stored_keys = stored.select(F.col(key).alias("_stored_key")).hint("merge")
     new = fresh.join(stored_keys, fresh[key].eqNullSafe(stored_keys["_stored_key"]), "left_anti")
     new = new.withColumns({f: F.lit(False) for f in flags}).withColumn("source", F.lit("new"))
     return stored.withColumn("source", F.lit("stored")).unionByName(new, allowMissingColumns=True)
