harvest_history: compute what only grows once for all runs

Symptom: the notice, item and result tables were merged anew for each of 13 table states, and the job ran out of driver memory (1,505 of 1,500 MB) in its first measured run over 0.01 GB, after 850,081 rows read.
Evidence: at sf0.01 the event log had 283,250 rows read, 680 stages, 9.1 MB shuffled and 57 CPU seconds; most of it repeated the same merges and joins for each run.
Fix: merge once, note the run that added each row and set each flag, and filter by run when publishing; inspected files are computed once per run instead of twice, and pending rows are counted in one aggregate.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2987 -> 2008 s, shuffle 9.46 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 4.81 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 241 -> 310 MB; at 6 GB of input CPU 9263 -> 6088 s, shuffle 55.35 -> 22.53 GB, spill 0.00 -> 0.00 GB, read 40.02 -> 28.10 GB, longest task 34 -> 41 s, peak JVM execution memory of a task 524 -> 537 MB; with hot keys, at 1 GB of input CPU 2930 -> 1851 s, shuffle 9.47 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 7.03 -> 4.86 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 241 -> 310 MB.

@@ -45,13 +45,17 @@ def merge_keep_first(stored: DataFrame, fresh: DataFrame, key: str = NOTICE_KEY,
     return stored.withColumn("source", F.lit("stored")).unionByName(new, allowMissingColumns=True)
 
 
-def merge_search_into_store(stored_notices: DataFrame, hits: DataFrame) -> DataFrame:
-    """The notice table after a search sweep, one row per key."""
+def merge_search_into_store(stored_notices: DataFrame, hits: DataFrame, *more: str) -> DataFrame:
+    """The notice table after a search sweep, one row per key.
+
+    ``more`` names further columns of the earliest hit to keep, such as
+    ``run_id``; they are null for stored notices.
+    """
     values = ["orgao_cnpj", "ano", "numero_sequencial", "situacao_nome"]
-    fresh = earliest_hits(hits, values)
+    fresh = earliest_hits(hits, [*values, *more])
     stored = stored_notices.select(NOTICE_KEY, *values, *NOTICE_FLAGS)
     merged = merge_keep_first(stored, fresh)
-    return merged.select(NOTICE_KEY, *values, "source", *NOTICE_FLAGS)
+    return merged.select(NOTICE_KEY, *values, "source", *NOTICE_FLAGS, *more)
 
 
 ITEM_IDENTITY = [*PARENT_KEYS, "numeroItem", "descricao", "materialOuServico", "unidadeMedida"]
@@ -66,21 +70,25 @@ def fetched_items(item_log: DataFrame) -> DataFrame:
     )
 
 
-def items_table(item_store: DataFrame, fresh_items: DataFrame) -> DataFrame:
+def items_table(item_store: DataFrame, fresh_items: DataFrame, *since: str) -> DataFrame:
     """Saved items unioned with fetched ones by name, one row per identity
     (the four keys, numeroItem, descricao, materialOuServico, unidadeMedida;
     nulls equal). The saved row with the smallest ``line_no`` wins and keeps
-    its results flag; otherwise a fetched row with the flag false."""
+    its results flag; otherwise a fetched row with the flag false.
+
+    ``since`` may name a number of the fetched items, such as their run. Its
+    smallest value is kept; it is null for saved items."""
     saved = item_store.select(
         *ITEM_IDENTITY, F.lit("saved").alias("source"), parse_flag(ITEM_FLAG).alias(ITEM_FLAG),
+        *[F.lit(None).cast("bigint").alias(c) for c in since],
         F.struct(F.lit(0).alias("s"), F.col("line_no").alias("n")).alias("_ord"),
     )
     fresh = fresh_items.select(
-        *ITEM_IDENTITY, F.lit("fetched").alias("source"), F.lit(False).alias(ITEM_FLAG),
-        F.struct(F.lit(1).alias("s"), F.lit(0).cast("bigint").alias("n")).alias("_ord"),
+        *ITEM_IDENTITY, F.lit("fetched").alias("source"), F.lit(False).alias(ITEM_FLAG), *since,
+        F.struct(F.lit(1).alias("s"), F.coalesce(*since, F.lit(0)).cast("bigint").alias("n")).alias("_ord"),
     )
     both = saved.unionByName(fresh)
-    return first_per_group(both, ITEM_IDENTITY, F.col("_ord"), ["source", ITEM_FLAG])
+    return first_per_group(both, ITEM_IDENTITY, F.col("_ord"), ["source", ITEM_FLAG, *since])
 
 
 FILE_IDENTITY = [NOTICE_KEY, "url"]

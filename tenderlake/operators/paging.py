@@ -23,31 +23,36 @@ def answered_pages(log: DataFrame) -> DataFrame:
 
 def page_progress(answered: DataFrame) -> DataFrame:
     """One row per notice of :func:`answered_pages`: ``next_page`` (the first page without an
-    answer), ``complete``, ``requested`` (``next_page`` was asked for) and the
-    address parts of the latest request.
+    answer), ``complete``, ``complete_run`` (the first run after which it was),
+    ``requested`` (``next_page`` was asked for) and the address parts of the latest request.
 
     Pages are summed up before they are put in order, so a page requested many
     times counts as one row.
     """
     latest = F.max(F.struct("run_id", "request_id", *URL_PARTS)).alias("latest")
+    valid = F.col("done") & (F.col("pagina") >= 1)
+    short = F.coalesce(F.col("done") & (F.col("n_records") < F.col("tamanho_pagina")), F.lit(False))
     pages = answered.groupBy(NOTICE_KEY, "pagina").agg(
-        F.max(F.col("done") & (F.col("pagina") >= 1)).alias("valid"),
-        F.max(F.coalesce(F.col("done") & (F.col("n_records") < F.col("tamanho_pagina")), F.lit(False))).alias("short"),
+        F.max(valid).alias("valid"), F.min(F.when(valid, F.col("run_id"))).alias("valid_run"),
+        F.max(short).alias("short"), F.min(F.when(short, F.col("run_id"))).alias("short_run"),
         latest,
     )
     so_far = Window.partitionBy(NOTICE_KEY).orderBy("pagina").rowsBetween(Window.unboundedPreceding, 0)
     page = F.col("pagina")
-    counted = pages.withColumn("n_valid", F.count(F.when(F.col("valid"), 1)).over(so_far))
+    counted = pages.withColumns({
+        "n_valid": F.count(F.when(F.col("valid"), 1)).over(so_far), "reached_run": F.max("valid_run").over(so_far)})
+    whole = F.col("valid") & F.col("short") & (F.col("n_valid") == page)
     notices = counted.groupBy(NOTICE_KEY).agg(
         F.coalesce(F.max(F.when(F.col("valid") & (F.col("n_valid") == page), page)), F.lit(0)).alias("unbroken"),
         F.min(F.when(F.col("valid") & F.col("short"), page)).alias("last_page"),
         F.min(F.when(~F.col("valid") & (page >= 1), page)).alias("first_failed"),
+        F.min(F.when(whole, F.greatest("reached_run", "short_run"))).alias("complete_run"),
         F.max("latest").alias("latest"),
     )
     next_page = (F.col("unbroken") + 1).cast("int")
     return notices.select(
         NOTICE_KEY, next_page.alias("next_page"),
-        F.coalesce(F.col("last_page") <= F.col("unbroken"), F.lit(False)).alias("complete"),
+        F.coalesce(F.col("last_page") <= F.col("unbroken"), F.lit(False)).alias("complete"), "complete_run",
         F.coalesce(F.col("first_failed") == next_page, F.lit(False)).alias("requested"),
         *[F.col(f"latest.{part}").alias(part) for part in URL_PARTS],
     )

@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlake.functions.keys import NOTICE_KEY, PARENT_KEYS, complete
@@ -81,15 +81,23 @@ class Recorded:
 
 
 def _flagged(parents: DataFrame, done: DataFrame, keys: list[str], flag: str, asked: str) -> DataFrame:
-    """Set the flag of those parents that were asked for and whose keys are in ``done``."""
-    hit = done.select(*keys).distinct().withColumn("_hit", F.lit(True)).hint("merge")
+    """Set the flag of those parents that were asked for and whose keys are in ``done``.
+
+    ``<flag>_since`` is the first run that answered; it is null where the flag stays as it was.
+    """
+    hit = done.groupBy(*keys).agg(F.min("run_id").alias("_run")).withColumn("_hit", F.lit(True)).hint("merge")
     answered = F.col(asked) & F.coalesce(F.col("_hit"), F.lit(False))
-    return parents.join(hit, keys, "left").withColumn(flag, F.col(flag) | answered).drop("_hit")
+    flags = {flag: F.col(flag) | answered, f"{flag}_since": F.when(answered, F.col("_run"))}
+    return parents.join(hit, keys, "left").withColumns(flags).drop("_hit", "_run")
 
 
 def _of_parents(rows: DataFrame, parents: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows that were fetched for one of these parents; there may be too many parents to broadcast."""
-    return rows.join(parents.select(*keys).hint("merge"), keys, "left_semi")
+    """The rows that were fetched for one of these parents, with the first run that knows both as ``since``.
+
+    There may be too many parents to broadcast. Each has a row of its own.
+    """
+    found = parents.select(*keys, F.col("since").alias("_found")).hint("merge")
+    return rows.join(found, keys).withColumn("since", F.greatest("run_id", "_found")).drop("_found")
 
 
 def _kept(table: DataFrame, name: str, made: list[str]) -> DataFrame:
@@ -123,10 +131,15 @@ def answers(recorded: Recorded, made: list[str]) -> dict[str, DataFrame]:
 
 
 def award_results(saved: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Saved award results and fetched ones, equal rows once; the saved row wins."""
+    """Saved award results and fetched ones, equal rows once; the saved row wins.
+
+    ``since`` is the smallest one of equal fetched rows, and null for saved rows.
+    """
     stored = saved.select(*RESULT_ROW[:-1], parse_number(RESULT_ROW[-1]).alias(RESULT_ROW[-1]), F.lit("saved").alias("source"))
-    fetched = fetched.select(*RESULT_ROW, F.lit("fetched").alias("source"))
-    return stored.unionByName(fetched).groupBy(*RESULT_ROW).agg(F.max("source").alias("source"))
+    fetched = fetched.select(*RESULT_ROW, F.lit("fetched").alias("source"), "since")
+    source = F.max("source")
+    return stored.unionByName(fetched, allowMissingColumns=True).groupBy(*RESULT_ROW).agg(
+        source.alias("source"), F.when(source == "fetched", F.min("since")).alias("since"))
 
 
 def _awaits_inspection() -> Column:
@@ -140,35 +153,63 @@ def inspected(files: DataFrame, listing: DataFrame) -> DataFrame:
     return A.apply_inspection(candidates, listing).select(*files.columns).unionByName(files.where(~waits))
 
 
-def tables_after(saved: dict[str, DataFrame], found: dict[str, DataFrame], made: list[str]) -> dict[str, DataFrame]:
-    """The notice, item, result and file tables after one run that gets the given :func:`answers`.
+def grown_tables(saved: dict[str, DataFrame], found: dict[str, DataFrame], made: list[str]) -> dict[str, DataFrame]:
+    """Notices, items, award results and fetched file records once all given :func:`answers` are in.
 
     A parent is expanded if its flag is false and none of its keys is missing.
     Its flag is set by a valid answer, for item lists by all pages up to the last.
+
+    Rows that a run adds stay, and so do flags that it sets. So these tables
+    hold those after every earlier run too (see :func:`tables_after`): ``since``
+    is the run that added a row and ``<flag>_since`` the one that set a flag,
+    both null for what was saved before.
     """
     stored = S.notices(saved["notices"], *PARENT_KEYS, "situacao_nome", *S.NOTICE_FLAGS)
-    merged = M.merge_search_into_store(stored, found["hits"])
+    merged = M.merge_search_into_store(stored, found["hits"], "run_id").withColumnRenamed("run_id", "since")
     merged = merged.withColumns({f"_{flag}": ~F.col(flag) & complete(PARENT_KEYS) for flag in S.NOTICE_FLAGS})
     listed, filed = S.NOTICE_FLAGS
-    merged = _flagged(merged, page_progress(found["item pages"]).where("complete"), [NOTICE_KEY], listed, f"_{listed}")
+    whole = page_progress(found["item pages"]).where("complete").withColumnRenamed("complete_run", "run_id")
+    merged = _flagged(merged, whole, [NOTICE_KEY], listed, f"_{listed}")
     notices = _kept(_flagged(merged, found["answered files"], [NOTICE_KEY], filed, f"_{filed}"), "notices", made)
 
     fresh = _of_parents(found["items"], notices.where(f"_{listed}"), [NOTICE_KEY])
-    items = M.items_table(saved["items"], fresh).withColumn("_asked", ~F.col(S.ITEM_FLAG) & complete([*PARENT_KEYS, "numeroItem"]))
-    items = _kept(_flagged(items, found["answered items"], ITEM_KEY, S.ITEM_FLAG, "_asked"), "items", made)
-    records = _of_parents(found["files"], notices.where(f"_{filed}"), [NOTICE_KEY])
-    files = _kept(M.files_table_from_records(saved["files"], records), "files", made)
+    items = M.items_table(saved["items"], fresh, "since").withColumn("_asked", ~F.col(S.ITEM_FLAG) & complete([*PARENT_KEYS, "numeroItem"]))
+    items = _flagged(items, found["answered items"], ITEM_KEY, S.ITEM_FLAG, "_asked")
+    # Items of one number may differ in their text. Their results are asked for once, when the first of them is known.
+    asked = F.row_number().over(Window.partitionBy(*ITEM_KEY, "_asked").orderBy(F.col("since").asc_nulls_first()))
+    items = _kept(items.withColumn("_asked", F.col("_asked") & (asked == 1)), "items", made)
     return {
         "notices": notices.drop(f"_{listed}", f"_{filed}"),
         "items": items.drop("_asked"),
         "results": award_results(saved["results"], _of_parents(found["results"], items.where("_asked"), ITEM_KEY)),
-        "files": inspected(files, found["archives"]),
+        "files": _of_parents(found["files"], notices.where(f"_{filed}"), [NOTICE_KEY]),
     }
 
 
+def _known(table: DataFrame, run_id: int | None) -> DataFrame:
+    """The rows and flags of a grown table that one run knows, or all of them."""
+    by_then = lambda since: F.lit(True) if run_id is None else F.coalesce(F.col(since) <= run_id, F.lit(True))
+    flags = [name.removesuffix("_since") for name in table.columns if name.endswith("_since")]
+    known = table.where(by_then("since")).withColumns({flag: F.col(flag) & by_then(f"{flag}_since") for flag in flags})
+    return known.drop("since", *(f"{flag}_since" for flag in flags))
+
+
+def tables_after(saved: dict[str, DataFrame], grown: dict[str, DataFrame], archives: DataFrame, made: list[str],
+                 run_id: int | None = None) -> dict[str, DataFrame]:
+    """The notice, item, result and file tables after one run, the latest by default, from the :func:`grown_tables`.
+
+    A file's record and its archive may be replaced by those of later runs, so the file table is put together for each run.
+    """
+    known = {name: _known(table, run_id) for name, table in grown.items()}
+    listed = archives if run_id is None else archives.where(F.col("run_id") <= run_id)
+    files = _kept(M.files_table_from_records(saved["files"], known["files"]), "files", made)
+    return known | {"files": inspected(files, listed)}
+
+
 def run_tables(recorded: Recorded) -> dict[str, DataFrame]:
-    """The four tables after one run over everything recorded (see :func:`tables_after`)."""
-    return tables_after(recorded.saved, answers(recorded, []), [])
+    """The four tables after one run over everything recorded (see :func:`grown_tables`)."""
+    found = answers(recorded, [])
+    return tables_after(recorded.saved, grown_tables(recorded.saved, found, []), found["archives"], [])
 
 
 def in_one_layout(tables: dict[str, DataFrame]) -> DataFrame:
@@ -193,19 +234,23 @@ def publish_history(recorded: Recorded, runs: BucketedPublication) -> dict[int,
     """Publish the tables after each recorded run, and return their numbers of rows by run.
 
     Run 0 has the saved tables before any run. Runs published already are not
-    computed again, so a history that stopped goes on with the next run. Some
-    runs are computed at a time, but they are published in order.
+    computed again, so a history that stopped goes on with the next run. What
+    only grows is computed once for all runs. Some runs are put together at a
+    time, but they are published in order.
     """
     known = {run_id: manifest["rows"] for run_id, manifest in runs.manifests().items()}
     missing = [run_id for run_id in [0, *recorded.runs()] if run_id not in known]
     if not missing:
         return dict(sorted(known.items()))
     read: list[str] = []
-    found = answers(recorded, read)
+    found = {name: table.where("run_id is not null") for name, table in answers(recorded, read).items()}
+    grown = grown_tables(recorded.saved, found, read)
+    grown |= {name: _kept(grown[name], f"grown-{name}", read) for name in ("results", "files")}
 
     def after(run_id: int) -> tuple[dict[str, DataFrame], list[str]]:
-        early, made = {name: table.where(F.col("run_id") <= run_id) for name, table in found.items()}, []
-        return tables_after(recorded.saved, early, made), made
+        made: list[str] = []
+        tables = tables_after(recorded.saved, grown, found["archives"], made, run_id)
+        return tables | {"files": _kept(tables["files"], "inspected", made)}, made
 
     with ThreadPoolExecutor(RUNS_AT_ONCE) as pool:
         for run_id, (tables, made) in zip(missing, pool.map(after, missing), strict=True):
@@ -219,8 +264,10 @@ def pending_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """How many rows of each table wait for a request: ``table_name`` and ``pending``, null for results."""
     undone = lambda *flags: reduce(Column.__or__, (~F.coalesce(F.col(flag), F.lit(False)) for flag in flags))
     waits = {"notices": undone(*S.NOTICE_FLAGS), "items": undone(S.ITEM_FLAG), "results": F.lit(None), "files": _awaits_inspection()}
-    counts = (tables[name].agg(F.lit(name).alias("table_name"), F.count_if(test.cast("boolean")).alias("pending")) for name, test in waits.items())
-    return reduce(DataFrame.unionAll, counts).withColumn("pending", F.when(F.col("table_name") != "results", F.col("pending")))
+    rows = (tables[name].select(F.lit(name).alias("name"), test.cast("boolean").alias("waits")) for name, test in waits.items())
+    count = lambda name: F.count_if(F.col("waits") & (F.col("name") == name)) if name != "results" else F.lit(None).cast("bigint")
+    counts = F.array(*(F.struct(F.lit(name).alias("table_name"), count(name).alias("pending")) for name in waits))
+    return reduce(DataFrame.unionAll, rows).agg(counts.alias("counts")).select(F.inline("counts"))
 
 
 def harvest_history(spark: SparkSession, data_dir: str) -> DataFrame:

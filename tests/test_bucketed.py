@@ -5,6 +5,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
+from tenderlake.operators.paging import page_progress
 from tenderlake.plans import replay
 from tenderlake.session import new_location
 from tenderlake.sources.bucketed import BucketedPublication
@@ -92,3 +93,37 @@ def test_history_ends_with_the_tables_of_the_whole_run(spark, sf0001):
     pending = {row["table_name"]: row["pending"] for row in replay.pending_rows(runs.read()).collect()}
     items = runs.read()["items"]
     assert pending["results"] is None and pending["items"] == items.where(~F.col("resultados_verificados")).count()
+
+
+def test_each_run_has_the_tables_of_what_was_recorded_by_then(spark, sf0001, monkeypatch):
+    recorded = replay.Recorded.of_folder(spark, sf0001)
+    # Two runs in which parents and their answers come in any order, some rows twice and some without a run.
+    run = F.when(F.hash("fetched_at") % 9 != 0, F.abs(F.hash("fetched_at")) % 2 + 1).cast("bigint")
+    mixed = lambda log: log.unionAll(log.where(F.hash("fetched_at") % 5 == 0)).withColumn("run_id", run)
+    recorded = replay.Recorded(recorded.saved, {stage: mixed(log) for stage, log in recorded.logs.items()}, mixed(recorded.downloads))
+    merged, merge = [], replay.M.items_table
+    monkeypatch.setattr(replay.M, "items_table", lambda *tables: merged.append(1) or merge(*tables))
+    runs = BucketedPublication(spark, new_location(spark, "test-history"), replay.TABLE_KEYS, buckets=4)
+    known = replay.publish_history(recorded, runs)
+    # All runs share one merge of the items.
+    assert list(known) == [0, 1, 2] and len(merged) == 1
+    by_then = lambda log: log.where("run_id <= 1")
+    early = replay.Recorded(recorded.saved, {stage: by_then(log) for stage, log in recorded.logs.items()}, by_then(recorded.downloads))
+    for name, table in replay.run_tables(early).items():
+        assert rows(runs.read(1)[name]) == rows(table), name
+    assert known[0]["items"] < known[1]["items"] < known[2]["items"]
+
+
+def test_an_item_list_is_complete_from_the_run_of_its_last_missing_page(spark):
+    # Two elements a page; (notice, page, run, answered, elements).
+    pages = [("a", 1, 1, True, 2), ("a", 3, 1, True, 0), ("a", 2, 3, True, 2), ("a", 2, 2, False, None), ("a", 2, 4, True, 1),
+             ("b", 1, 5, True, 1), ("b", 1, 2, True, 2), ("b", 0, 1, True, 0), ("b", None, 1, True, 0),
+             ("c", 2, 1, True, 0), (None, 1, 7, True, 0)]
+    fields = "numero_controle_pncp string, pagina int, run_id bigint, done boolean, n_records bigint"
+    answered = spark.createDataFrame(pages, fields).selectExpr(
+        "*", "1L as request_id", "2 as tamanho_pagina", "'' as orgao_cnpj", "'' as ano", "'' as numero_sequencial")
+    found = {row[0]: row["complete_run"] for row in page_progress(answered).collect()}
+    assert found == {"a": 3, "b": 5, "c": None, None: 7}
+    for run_id in range(1, 8):
+        early = page_progress(answered.where(F.col("run_id") <= run_id)).where("complete").collect()
+        assert {row[0] for row in early} == {key for key, run in found.items() if run and run <= run_id}
