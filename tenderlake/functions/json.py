payload_field_inventory: shuffle records, not their fields

Symptom: 127 MB were shuffled for 0.04 GB of response logs, one row for each field of each record.
Evidence: the check counted 7,565,024 shuffled rows from 251,503 requests; copies of a request were only removed after its records had been spread over rows for their fields.
Fix: a record travels as one row with its field names and types; copies are removed and records with equal fields counted together before fields get rows. The JSON type of a value is looked up once instead of compared name by name.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 648 -> 495 s, shuffle 1.40 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 537 -> 34 MB; at 6 GB of input CPU 3874 -> 1904 s, shuffle 4.39 -> 1.10 GB, spill 1.77 -> 0.84 GB, read 2.18 -> 2.18 GB, longest task 96 -> 40 s, peak JVM execution memory of a task 1107 -> 34 MB; with hot keys, at 1 GB of input CPU 624 -> 479 s, shuffle 1.40 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 537 -> 34 MB.

@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+#: JSON types of variant values that are no numbers.
+_TYPE_NAMES = {"VOID": "null", "OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean"}
 
 
 def _col(c: Column | str) -> Column:
@@ -78,16 +80,14 @@ def value_type(x: Column) -> Column:
 
 def json_type(x: Column) -> Column:
     """JSON type of a variant value: null, object, array, string, boolean or number."""
-    t = value_type(x)
-    return (
-        F.when(x.isNull(), F.lit(None))
-        .when(t == "VOID", "null")
-        .when(t.startswith("OBJECT"), "object")
-        .when(t.startswith("ARRAY"), "array")
-        .when(t == "STRING", "string")
-        .when(t == "BOOLEAN", "boolean")
-        .otherwise("number")
-    )
+    names = F.create_map(*(F.lit(part) for pair in _TYPE_NAMES.items() for part in pair))
+    return F.coalesce(F.try_element_at(names, F.substring_index(value_type(x), "<", 1)), F.when(x.isNotNull(), "number"))
+
+
+def field_types(v: Column | str) -> Column:
+    """The fields of an object in the order of their names, each with its :func:`json_type`: ``array<struct<field,t>>``."""
+    fields = F.map_entries(F.try_variant_get(_col(v), "$", "map<string,variant>"))
+    return F.transform(fields, lambda e: F.struct(e["key"].alias("field"), json_type(e["value"]).alias("t")))
 
 
 def text(v: Column | str, name: str) -> Column:

@@ -152,19 +152,23 @@ def search_hit_fields_long(log: DataFrame) -> DataFrame:
 
 
 def payload_field_inventory(logs: dict[str, DataFrame]) -> DataFrame:
-    """Per (stage, field): records carrying it, non-null ones and JSON types."""
+    """Per (stage, field): records carrying it, non-null ones and JSON types.
+
+    A record is shuffled as one row with its field names and types. Its fields
+    get rows of their own once copies are removed and records with the same
+    fields are counted together.
+    """
     frames = []
     for stage, log in logs.items():
         recs = response_records(log, stage)
-        entries = recs.select(
-            F.lit(stage).alias("stage"), "request_id", "pos",
-            F.explode(F.try_variant_get("rec", "$", "map<string,variant>")).alias("field", "v"),
-        )
-        frames.append(entries.select("stage", "request_id", "pos", "field", J.json_type(F.col("v")).alias("t")))
-    once = union_all(frames).distinct()
-    return once.groupBy("stage", "field").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("t") != "null", F.lit(1))).alias("non_null"),
+        frames.append(recs.select(F.lit(stage).alias("stage"), "request_id", "pos", J.field_types("rec").alias("fields")))
+    # Copies have equal fields; should they differ, the record has the fields of all.
+    once = union_all(frames).groupBy("stage", "request_id", "pos").agg(
+        F.array_distinct(F.flatten(F.collect_set("fields"))).alias("fields"))
+    alike = once.groupBy("stage", "fields").agg(F.count(F.lit(1)).alias("n"))
+    return alike.select("stage", "n", F.inline("fields")).groupBy("stage", "field").agg(
+        F.sum("n").alias("records"),
+        F.coalesce(F.sum(F.when(F.col("t") != "null", F.col("n"))), F.lit(0)).alias("non_null"),
         F.array_sort(F.collect_set(F.when(F.col("t") != "null", F.col("t")))).alias("json_types"),
     )
 

@@ -196,3 +196,22 @@ def test_union_distinct_aligns_by_name_and_keeps_stored_row(spark):
     fresh = spark.createDataFrame([("1", "k", 1), ("2", "k", 2)], "item string, key string, ord int")
     got = {r.item: r.extra for r in M.union_distinct(stored, fresh, ["key", "item"], "ord").collect()}
     assert got == {"1": "old", "2": None}
+
+
+def test_fields_are_counted_once_per_record_of_a_request(spark):
+    # Made-up answers: copies, a request id with two bodies or none, empty and odd records.
+    first = '[{"a": 1, "b": null, "c": {"d": []}}, 7, {}, {"a": "x", "b": [2], "a b": 1.5}]'
+    items = [(1, 200, first, "k"), (1, 200, first, "k"), (2, 200, '{"items": [{"a": true}]}', None), (3, 500, first, "k"),
+             (4, 200, '[{"a": 1, "b": 2}]', "k"), (4, 200, '[{"a": 1, "b": "y", "e": null}]', "k"), (4, 200, None, "k"),
+             (None, 200, '[{"a": null}]', "k"), (None, 200, '[{"a": null}]', "k"), (5, 200, "[", "k"), (6, 200, "[]", "k")]
+    logs = {"search": log(spark, [(1, 200, '{"items": [{"a": 1e2}]}', None), (2, 200, '[{"a": 1}]', None)]), "items": log(spark, items)}
+    found = R.payload_field_inventory(logs)
+    assert {(r.stage, r.field): (r.records, r.non_null, r.json_types) for r in found.collect()} == {
+        ("search", "a"): (1, 1, ["number"]), ("items", "a"): (5, 4, ["boolean", "number", "string"]),
+        ("items", "b"): (4, 3, ["array", "number", "string"]), ("items", "c"): (1, 1, ["object"]),
+        ("items", "a b"): (1, 1, ["number"]), ("items", "e"): (1, 0, []),
+    }
+    # Copies are removed from whole records, not from a row for each of their fields.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    merges = [line for line in plan.splitlines() if "Aggregate" in line and "request_id#" in line]
+    assert merges and not any(" field#" in line for line in merges)
