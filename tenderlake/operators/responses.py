stream_item_ingest: parse item answers once per micro-batch

Symptom: every answer was parsed twice, once for its items and once to see whether its notice is done, and each micro-batch shuffled both outputs: 1,312 CPU seconds a GB and 49 MB shuffled over 0.02 GB.
Evidence: two stages of 31 and 32 CPU seconds in the event log went over the same 34,406 persisted bodies.
Fix: bodies are parsed before the batch is persisted, and repeats are left to the final merge, which removes those of all batches anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 565 -> 356 s, shuffle 0.52 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 1.04 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 2335 -> 1035 s, shuffle 3.12 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 20.68 -> 6.28 GB, longest task 52 -> 29 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 616 -> 404 s, shuffle 0.52 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 1.05 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from tenderlake.functions import json as J
 
@@ -30,6 +31,19 @@ def failed_request() -> Column:
     return F.col("http_status").isNull() | (F.col("http_status") != 200) | F.col("body").isNull()
 
 
+def with_parsed_bodies(log: DataFrame) -> DataFrame:
+    """The log with its bodies as variants, for steps that read a persisted log more than once.
+
+    A body that is not JSON becomes null, so its request counts as failed instead of malformed.
+    """
+    return log.withColumn("body", J.parse("body"))
+
+
+def _body(log: DataFrame) -> Column:
+    """The bodies of a log as variants, parsed unless they are already."""
+    return F.col("body") if isinstance(log.schema["body"].dataType, VariantType) else J.parse("body")
+
+
 def with_status(log: DataFrame, stage: str) -> DataFrame:
     """Add ``status``, ``n_records`` and ``done`` to each recorded request.
 
@@ -39,7 +53,7 @@ def with_status(log: DataFrame, stage: str) -> DataFrame:
     of an object. ``ok`` with at least one record, ``empty`` with none,
     ``unexpected_shape`` for any other JSON value. ``done`` for ok and empty.
     """
-    parsed = log.withColumn("_v", J.parse("body"))
+    parsed = log.withColumn("_v", _body(log))
     parsed = parsed.withColumn("_recs", J.records("_v", stage))
     status = (
         F.when(failed_request(), F.lit("failed"))
@@ -74,7 +88,7 @@ def response_records(log: DataFrame, stage: str) -> DataFrame:
     """
     ok = log.where((F.col("http_status") == 200) & F.col("body").isNotNull())
     keep = [c for c in ok.columns if c != "body"]
-    exploded = ok.select(*keep, F.posexplode(J.records(J.parse("body"), stage)).alias("pos", "rec"))
+    exploded = ok.select(*keep, F.posexplode(J.records(_body(ok), stage)).alias("pos", "rec"))
     return exploded.where(J.is_object("rec"))
 
 

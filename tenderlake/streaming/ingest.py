@@ -24,7 +24,7 @@ from tenderlake.operators import merge as M
 from tenderlake.operators import progress as P
 from tenderlake.operators import records as R
 from tenderlake.operators import stores as S
-from tenderlake.operators.responses import valid_responses
+from tenderlake.operators.responses import valid_responses, with_parsed_bodies
 from tenderlake.session import new_location
 from tenderlake.sources.recorded import read_table, stream_table
 
@@ -149,11 +149,15 @@ DONE_SCHEMA = "numero_controle_pncp string"
 
 
 def item_batch(run: StreamRun) -> Callable[[DataFrame, int], None]:
-    """Per micro-batch: fetched item rows and the notices whose item request completed."""
+    """Per micro-batch: fetched item rows and the notices whose item request completed.
+
+    Bodies are parsed once for both. Repeats stay in the outputs, so that a
+    batch needs no shuffle: :func:`finish_item_ingest` merges those of all batches.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(M.fetched_items(batch).distinct(), run.part("items"), batch_id)
-        write_batch(valid_responses(batch, "items").select(NOTICE_KEY).distinct(), run.part("done"), batch_id)
+        batch = with_parsed_bodies(batch).persist()
+        write_batch(M.fetched_items(batch), run.part("items"), batch_id)
+        write_batch(valid_responses(batch, "items").select(NOTICE_KEY), run.part("done"), batch_id)
         batch.unpersist()
 
     return handle

@@ -13,6 +13,7 @@ from tenderlake.operators import progress as P
 from tenderlake.operators import records as R
 from tenderlake.operators import responses as Q
 from tenderlake.operators import stores as S
+from tenderlake.streaming import ingest
 
 LOG_SCHEMA = ("request_id bigint, run_id bigint, request_seq bigint, url string, http_status int, attempts int, "
               "body string, numero_controle_pncp string, orgao_cnpj string, ano string, numero_sequencial string")
@@ -215,3 +216,29 @@ def test_fields_are_counted_once_per_record_of_a_request(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     merges = [line for line in plan.splitlines() if "Aggregate" in line and "request_id#" in line]
     assert merges and not any(" field#" in line for line in merges)
+
+
+def test_streamed_item_answers_are_parsed_once_and_end_as_the_batch_jobs_do(spark, monkeypatch):
+    # Made-up answers: copies, equal items in two answers, null keys, and bodies that are missing, broken or of another shape.
+    items = '[{"numeroItem": 1, "descricao": "a"}, 5, {}, {"numeroItem": 2, "descricao": null}]'
+    answers = log(spark, [(1, 200, items, "k"), (1, 200, items, "k"), (2, 200, items, "k"), (3, 200, '{"items": []}', "e"),
+                          (4, 200, "[1", "m"), (5, 200, '"x"', "s"), (6, 500, items, "f"), (7, 200, None, "n"), (8, 200, items, None)])
+    keys = "'1' as orgao_cnpj", "'2024' as ano", "'7' as numero_sequencial"
+    notices = spark.createDataFrame([(i, key) for i, key in enumerate(["k", "e", "m", "s", "f", "n", None])], "line_no bigint, numero_controle_pncp string")
+    notices = notices.selectExpr("*", *keys, "'False' as detalhes_baixados")
+    saved = spark.createDataFrame([(1, "k", "1", "a", "True"), (2, "k", "1", "a", "False")],
+                                  "line_no bigint, numero_controle_pncp string, numeroItem string, descricao string, resultados_verificados string")
+    saved = saved.selectExpr("*", *keys, "string(null) as materialOuServico", "string(null) as unidadeMedida")
+    run, parse, parsed = ingest.StreamRun.create(spark, "test_parsed_once"), J.parse, []
+    with monkeypatch.context() as patch:
+        patch.setattr(J, "parse", lambda body: parsed.append(body) or parse(body))
+        ingest.item_batch(run)(answers, 0)
+        ingest.item_batch(run)(answers, 0)  # a repeated micro-batch replaces itself
+        ingest.item_batch(run)(answers.where("request_id < 3"), 1)
+    assert len(parsed) == 3
+    rows = lambda df: sorted(map(str, df.collect()))
+    table = ingest.finish_item_ingest(spark, saved, notices, run)
+    assert rows(table) == rows(M.items_table(saved, M.fetched_items(answers))) and table.count() == 6
+    flags = spark.read.parquet(run.part("notice_flags")).select("numero_controle_pncp", "detalhes_baixados", "changed")
+    assert rows(flags) == rows(P.mark_notices_done(notices, answers, "items"))
+    assert {r[0] for r in flags.where("changed").collect()} == {"k", "e"}
